@@ -9,8 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.plans import analytics, ingest, warehouse
+from encore import runs
+from encore.plans import (
+    analytics,
+    approximate,
+    collaboration,
+    daily,
+    ingest,
+    listening,
+    quality,
+    top_lists,
+    warehouse,
+)
 from encore.sources import landed
+from encore.store import Store, initialise_staging, shared_dir
+from encore.streaming import landing
 
 # Load time of the first warehouse load over the staging table (the start of the landed history).
 INITIAL_LOAD_TS = "2025-07-01T00:00:00Z"
@@ -198,3 +211,125 @@ def shared_track_names(spark: SparkSession, root: str) -> DataFrame:
 
 def artist_track_counts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.artist_track_counts(warehouse_of(spark, root))
+
+
+# Top-track snapshots -----------------------------------------------------------------------------
+
+
+def ingest_top_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return top_lists.snapshot_rows(landed.top_track_pages(spark, root))
+
+
+def top_track_rank_history(spark: SparkSession, root: str) -> DataFrame:
+    return top_lists.rank_history(landed.top_track_pages(spark, root))
+
+
+def top_track_churn(spark: SparkSession, root: str) -> DataFrame:
+    return top_lists.churn(landed.top_track_pages(spark, root))
+
+
+def top_list_vs_plays(spark: SparkSession, root: str) -> DataFrame:
+    return top_lists.top_list_vs_plays(landed.top_track_pages(spark, root), landed.staged_plays(spark, root))
+
+
+# Quality and history -----------------------------------------------------------------------------
+
+
+def validate_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_warehouse(warehouse_of(spark, root))
+
+
+def orphans(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphans(warehouse_of(spark, root))
+
+
+def track_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.track_name_variants(warehouse.parse_payloads(landed.staged_plays(spark, root)))
+
+
+def dim_track_history(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dim_track_history(warehouse.parse_payloads(landed.staged_plays(spark, root)))
+
+
+def daily_run(spark: SparkSession, root: str) -> DataFrame:
+    return daily.daily_fact(
+        landed.play_pages(spark, root), landed.top_track_pages(spark, root), landed.staged_plays(spark, root),
+        INITIAL_LOAD_TS,
+    )
+
+
+def staging_fact_context_diffs(spark: SparkSession, root: str) -> DataFrame:
+    return quality.context_diffs(ingest_recently_played(spark, root), daily_run(spark, root))
+
+
+# Listening behaviour and estimates ---------------------------------------------------------------
+
+
+def listening_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return listening.listening_sessions(warehouse_of(spark, root).fact_play)
+
+
+def repeat_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return listening.repeat_streaks(warehouse_of(spark, root).fact_play)
+
+
+def approx_play_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return listening.play_gap_quantiles(warehouse_of(spark, root).fact_play)
+
+
+def approx_distinct_tracks_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.distinct_tracks_per_day(landed.staged_plays(spark, root))
+
+
+def approx_top_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.top_track_names(warehouse_of(spark, root), 20)
+
+
+def hype_score(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.hype_scores(warehouse_of(spark, root))
+
+
+def artist_collab_components(spark: SparkSession, root: str) -> DataFrame:
+    return collaboration.artist_components(warehouse_of(spark, root))
+
+
+# Jobs that write tables (under the session's shared checkpoint folder) ---------------------------
+
+
+def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    store, _ = landing.scratch_store(spark, shared_dir(spark), "load")
+    initialise_staging(store, landed.staged_plays(spark, root))
+    return runs.load_warehouse(spark, store, INITIAL_LOAD_TS)
+
+
+def _streamed_store(spark: SparkSession, root: str, name: str) -> tuple[Store, str]:
+    store, checkpoint = landing.scratch_store(spark, shared_dir(spark), name)
+    initialise_staging(store, landed.staged_plays(spark, root))
+    runs.load_warehouse(spark, store, INITIAL_LOAD_TS)
+    return store, checkpoint
+
+
+def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    store, checkpoint = _streamed_store(spark, root, "ingest-stream")
+    landing.ingest_stream(spark, landing.landed_stream(spark, root, "play_pages.parquet"), store, checkpoint)
+    return store.read("staged_plays")
+
+
+def stream_plays_per_day(spark: SparkSession, root: str) -> DataFrame:
+    store, checkpoint = _streamed_store(spark, root, "plays-per-day")
+    landing.plays_per_day_stream(spark, landing.landed_stream(spark, root, "play_pages.parquet"), store, checkpoint)
+    return landing.read_plays_per_day(spark, store)
+
+
+def stream_top_tracks(spark: SparkSession, root: str) -> DataFrame:
+    store, checkpoint = _streamed_store(spark, root, "top-tracks")
+    landing.top_tracks_stream(spark, landing.landed_stream(spark, root, "play_pages.parquet"), store, checkpoint)
+    return landing.read_top_tracks(spark, store, 20)
+
+
+def ingest_top_tracks_stream(spark: SparkSession, root: str) -> DataFrame:
+    store, checkpoint = landing.scratch_store(spark, shared_dir(spark), "top-stream")
+    landing.ingest_top_tracks_stream(
+        spark, landing.landed_stream(spark, root, "top_track_pages.parquet"), store, checkpoint
+    )
+    return store.read("top_track_snapshots")

@@ -53,11 +53,18 @@ def artist_name_totals(w: Warehouse) -> DataFrame:
 
 def top_track_names(w: Warehouse, n: int = 20) -> DataFrame:
     """The n most-played track names; ties by name (code-point order)."""
+    per_track = w.fact_play.groupBy("track_id").agg(F.count("*").alias("plays"))
+    return top_names_from_counts(per_track, w.dim_track, n)
+
+
+def top_names_from_counts(per_track: DataFrame, dim_track: DataFrame, n: int = 20) -> DataFrame:
+    """Top n track names from play counts per track id (`track_id`, `plays`)."""
     return (
-        track_name_totals(w)
+        per_track.join(dim_track.select("track_id", "track_name"), "track_id")
+        .groupBy("track_name")
+        .agg(F.sum("plays").cast("bigint").alias("total_plays"))
         .orderBy(F.desc("total_plays"), F.asc("track_name"))
         .limit(n)
-        .select("track_name", "total_plays")
     )
 
 
@@ -287,3 +294,22 @@ def artist_track_counts(w: Warehouse) -> DataFrame:
             .alias("lead_plays"),
         )
     )
+
+
+def hype_scores(w: Warehouse, half_life_days: float = 14.0, recent_days: int = 30) -> DataFrame:
+    """Per played track: a hype score that weighs every play by how recent it is.
+
+    Each play counts 0.5 ** (age / half_life_days), where age is measured in days back from the
+    latest play of the whole history, so the score is volume and recency in one number. Also
+    reports total plays, plays within the last `recent_days` and a rank by score (then track id).
+    """
+    end = w.fact_play.agg(F.max("played_at")).scalar()
+    age_days = (F.unix_micros(end) - F.unix_micros("played_at")) / F.lit(86_400_000_000.0)
+    per = w.fact_play.groupBy("track_id").agg(
+        F.count("*").alias("total_plays"),
+        F.count_if(age_days < recent_days).alias("recent_plays"),
+        F.max("played_at").alias("last_played_at"),
+        F.sum(F.pow(F.lit(0.5), age_days / half_life_days)).alias("hype_score"),
+    )
+    scored = per.join(w.dim_track.select("track_id", "track_name"), "track_id")
+    return global_rank(scored, [F.desc("hype_score"), F.asc("track_id")], "hype_rank")

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore import schemas
@@ -69,7 +69,10 @@ def parse_plays(plays: DataFrame) -> DataFrame:
     )
 
 
-def _ts(run_ts: datetime | str) -> F.Column:
+def _ts(run_ts: datetime | str | Column) -> Column:
+    """Load time as a column: an ISO-8601 instant text, a timestamp column or a datetime."""
+    if isinstance(run_ts, Column):
+        return run_ts.cast("timestamp")
     return F.lit(run_ts).cast("timestamp") if isinstance(run_ts, str) else F.lit(run_ts)
 
 
@@ -152,7 +155,11 @@ def new_fact_plays(existing_fact: DataFrame, plays: DataFrame, run_ts: datetime
 
 def build_warehouse(staged: DataFrame, run_ts: datetime | str) -> Warehouse:
     """The warehouse a first load of `staged` produces, with `run_ts` as the load time."""
-    plays = parse_payloads(staged)
+    return build_warehouse_from_plays(parse_payloads(staged), run_ts)
+
+
+def build_warehouse_from_plays(plays: DataFrame, run_ts: datetime | str) -> Warehouse:
+    """All five tables from parsed payloads (see `parse_payloads`); the fact holds every play."""
     credits = artist_credits(plays)
     return Warehouse(
         dim_album=dim_album(plays, run_ts),
