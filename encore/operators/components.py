@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.session import checkpoint_dir
+
 
 def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
     """Edges linking every member of a group to the group's least member.
@@ -30,6 +32,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     `nodes` has column `id`; `edges` has `src`, `dst` (undirected). Nodes without edges are their own
     component.
     """
+    checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
     labels = nodes.select("id", F.col("id").alias("component")).distinct().checkpoint()

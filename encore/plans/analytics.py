@@ -313,3 +313,165 @@ def hype_scores(w: Warehouse, half_life_days: float = 14.0, recent_days: int = 3
     )
     scored = per.join(w.dim_track.select("track_id", "track_name"), "track_id")
     return global_rank(scored, [F.desc("hype_score"), F.asc("track_id")], "hype_rank")
+
+
+# Reference SQL (DuckDB), appended to `encore.plans.warehouse.WAREHOUSE_SQL`; a query that needs
+# more common table expressions continues that list with a leading comma.
+TOP_TRACK_NAMES_SQL = """
+SELECT t.track_name, count(*) AS total_plays
+FROM fact_play f JOIN dim_track t ON f.track_id = t.track_id
+GROUP BY t.track_name
+ORDER BY total_plays DESC, t.track_name
+LIMIT 20
+"""
+
+TOP_ARTIST_NAMES_SQL = """
+SELECT a.artist_name, count(*) AS total_plays
+FROM fact_play f
+JOIN bridge_track_artist b ON f.track_id = b.track_id
+JOIN dim_artist a ON b.artist_id = a.artist_id
+GROUP BY a.artist_name
+ORDER BY total_plays DESC, a.artist_name
+LIMIT 10
+"""
+
+PLAYS_PER_DAY_SQL = """
+SELECT CAST(played_at AS DATE) AS play_date, count(*) AS total_plays
+FROM fact_play GROUP BY 1 ORDER BY play_date DESC
+"""
+
+PLAYS_PER_LOCAL_DAY_SQL = """
+SELECT CAST(timezone('America/Sao_Paulo', timezone('UTC', played_at)) AS DATE) AS play_date,
+       count(*) AS total_plays
+FROM fact_play GROUP BY 1 ORDER BY play_date DESC
+"""
+
+TRACK_PREFERENCES_SQL = """
+SELECT f.track_id, t.track_name, count(*) AS total_plays, max(f.played_at) AS last_played_at
+FROM fact_play f JOIN dim_track t ON f.track_id = t.track_id
+GROUP BY f.track_id, t.track_name
+ORDER BY total_plays DESC, last_played_at DESC, f.track_id
+"""
+
+PERSONAL_RANKING_SQL = """
+SELECT *, row_number() OVER (ORDER BY total_plays DESC, last_played_at DESC, track_id) AS personal_rank
+FROM (
+    SELECT f.track_id, t.track_name, count(*) AS total_plays, max(f.played_at) AS last_played_at
+    FROM fact_play f JOIN dim_track t ON f.track_id = t.track_id
+    GROUP BY f.track_id, t.track_name
+)
+"""
+
+ARTIST_RANKING_SQL = """
+SELECT *, row_number() OVER (ORDER BY total_plays DESC, artist_name) AS artist_rank
+FROM (
+    SELECT a.artist_name, count(*) AS total_plays
+    FROM fact_play f
+    JOIN bridge_track_artist b ON f.track_id = b.track_id
+    JOIN dim_artist a ON b.artist_id = a.artist_id
+    GROUP BY a.artist_name
+)
+"""
+
+PERSONAL_RANKING_BY_NAME_SQL = """
+SELECT track_name, total_plays,
+       row_number() OVER (ORDER BY total_plays DESC, last_played_at DESC, track_name) AS personal_rank
+FROM (
+    SELECT t.track_name, count(*) AS total_plays, max(f.played_at) AS last_played_at
+    FROM fact_play f JOIN dim_track t ON f.track_id = t.track_id
+    GROUP BY t.track_name
+)
+"""
+
+ALBUM_PLAYS_SQL = """
+SELECT al.album_id, al.album_name, al.release_date, count(*) AS total_plays,
+       count(DISTINCT f.track_id) AS distinct_tracks
+FROM fact_play f JOIN dim_track t ON f.track_id = t.track_id JOIN dim_album al ON t.album_id = al.album_id
+GROUP BY al.album_id, al.album_name, al.release_date
+"""
+
+PLAYS_BY_CONTEXT_SQL = """
+SELECT context_type, count(*) AS total_plays, count(DISTINCT context_uri) AS distinct_contexts
+FROM fact_play GROUP BY context_type
+"""
+
+TOP_CONTEXTS_SQL = """
+SELECT context_uri, min(context_type) AS context_type, count(*) AS total_plays
+FROM fact_play WHERE context_uri IS NOT NULL
+GROUP BY context_uri ORDER BY total_plays DESC, context_uri LIMIT 10
+"""
+
+PLAYS_PER_HOUR_SQL = """
+SELECT CAST(isodow(played_at) AS INTEGER) AS weekday, CAST(hour(played_at) AS INTEGER) AS hour,
+       count(*) AS total_plays
+FROM fact_play GROUP BY 1, 2
+"""
+
+LISTENING_MINUTES_PER_DAY_SQL = """
+SELECT CAST(f.played_at AS DATE) AS play_date, count(*) AS total_plays,
+       CAST(sum(coalesce(t.duration_ms, 0)) AS BIGINT) AS listened_ms,
+       count(*) FILTER (WHERE t.duration_ms IS NULL) AS unknown_duration_plays
+FROM fact_play f LEFT JOIN dim_track t ON f.track_id = t.track_id
+GROUP BY 1
+"""
+
+EXPLICIT_SHARE_PER_MONTH_SQL = """
+SELECT CAST(date_trunc('month', f.played_at) AS DATE) AS month, count(*) AS total_plays,
+       count(*) FILTER (WHERE t.explicit) AS explicit_plays,
+       count(*) FILTER (WHERE t.explicit IS NULL) AS unknown_plays,
+       CASE WHEN count(*) FILTER (WHERE t.explicit IS NOT NULL) > 0
+            THEN count(*) FILTER (WHERE t.explicit) / count(*) FILTER (WHERE t.explicit IS NOT NULL) END
+            AS explicit_share
+FROM fact_play f LEFT JOIN dim_track t ON f.track_id = t.track_id
+GROUP BY 1
+"""
+
+MONTHLY_TOP_TRACKS_SQL = """
+SELECT month, CAST(rank AS INTEGER) AS rank, m.track_id, t.track_name, total_plays
+FROM (
+    SELECT CAST(date_trunc('month', played_at) AS DATE) AS month, track_id, count(*) AS total_plays,
+           row_number() OVER (PARTITION BY date_trunc('month', played_at) ORDER BY count(*) DESC, track_id) AS rank
+    FROM fact_play GROUP BY 1, 2, date_trunc('month', played_at)
+) m LEFT JOIN dim_track t ON m.track_id = t.track_id
+WHERE rank <= 5
+"""
+
+TRACK_DISCOVERIES_SQL = """
+, firsts AS (
+    SELECT track_id, CAST(date_trunc('month', min(played_at)) AS DATE) AS first_month FROM fact_play GROUP BY 1
+), monthly AS (
+    SELECT CAST(date_trunc('month', f.played_at) AS DATE) AS month, f.track_id, fi.first_month
+    FROM fact_play f JOIN firsts fi ON f.track_id = fi.track_id
+)
+SELECT month, count(DISTINCT track_id) FILTER (WHERE month = first_month) AS new_tracks, count(*) AS plays,
+       count(*) FILTER (WHERE month = first_month) AS plays_of_new
+FROM monthly GROUP BY month HAVING count(DISTINCT track_id) FILTER (WHERE month = first_month) > 0
+"""
+
+ROLLING_7DAY_PLAYS_SQL = """
+, daily AS (SELECT CAST(played_at AS DATE) AS play_date, count(*) AS n FROM fact_play GROUP BY 1),
+spine AS (
+    SELECT CAST(unnest(generate_series(min(play_date), max(play_date), INTERVAL 1 DAY)) AS DATE) AS play_date
+    FROM daily
+), filled AS (
+    SELECT s.play_date, coalesce(d.n, 0) AS total_plays FROM spine s LEFT JOIN daily d ON s.play_date = d.play_date
+)
+SELECT play_date, total_plays,
+       CAST(sum(total_plays) OVER (ORDER BY play_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS BIGINT) AS plays_7d
+FROM filled
+"""
+
+ARTIST_TRACK_COUNTS_SQL = """
+, per_track AS (SELECT track_id, count(*) AS plays FROM fact_play GROUP BY 1)
+SELECT a.artist_id, a.artist_name, count(*) AS played_tracks, CAST(sum(p.plays) AS BIGINT) AS total_plays,
+       CAST(coalesce(sum(p.plays) FILTER (WHERE b.artist_order = 0), 0) AS BIGINT) AS lead_plays
+FROM per_track p JOIN bridge_track_artist b ON p.track_id = b.track_id JOIN dim_artist a ON b.artist_id = a.artist_id
+GROUP BY a.artist_id, a.artist_name
+"""
+
+SHARED_TRACK_NAMES_SQL = """
+, per_track AS (SELECT track_id, count(*) AS plays FROM fact_play GROUP BY 1)
+SELECT t.track_name, count(*) AS track_ids, CAST(coalesce(sum(p.plays), 0) AS BIGINT) AS total_plays
+FROM dim_track t LEFT JOIN per_track p ON t.track_id = p.track_id
+GROUP BY t.track_name HAVING count(*) >= 2
+"""

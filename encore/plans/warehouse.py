@@ -168,3 +168,77 @@ def build_warehouse_from_plays(plays: DataFrame, run_ts: datetime | str) -> Ware
         bridge_track_artist=bridge_track_artist(credits),
         fact_play=fact_rows(plays, run_ts),
     )
+
+
+# Reference SQL (DuckDB) for the warehouse a first load of `staged_plays` builds, as common table
+# expressions: plays, credits, dim_track, dim_album, dim_artist, bridge_track_artist, fact_play. It
+# reads the payload JSON with DuckDB's own functions, so it checks the Spark parsing independently.
+# Timestamps are UTC wall-clock TIMESTAMPs. A query appends its final SELECT.
+WAREHOUSE_SQL = """
+WITH plays AS (
+    SELECT
+        CAST(CAST(json_extract_string(payload_json, '$.played_at') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)
+            AS played_at,
+        json_extract_string(payload_json, '$.track.id') AS track_id,
+        json_extract_string(payload_json, '$.track.name') AS track_name,
+        json_extract_string(payload_json, '$.track.album.id') AS album_id,
+        json_extract_string(payload_json, '$.track.album.name') AS album_name,
+        json_extract_string(payload_json, '$.track.album.release_date') AS release_date,
+        json_extract_string(payload_json, '$.track.album.release_date_precision') AS release_date_precision,
+        TRY_CAST(json_extract(payload_json, '$.track.duration_ms') AS INTEGER) AS duration_ms,
+        TRY_CAST(json_extract(payload_json, '$.track.explicit') AS BOOLEAN) AS explicit,
+        TRY_CAST(json_extract(payload_json, '$.track.track_number') AS INTEGER) AS track_number,
+        TRY_CAST(json_extract(payload_json, '$.track.disc_number') AS INTEGER) AS disc_number,
+        TRY_CAST(json_extract(payload_json, '$.track.is_local') AS BOOLEAN) AS is_local,
+        json_extract(payload_json, '$.track.artists[*]') AS artists,
+        json_extract_string(payload_json, '$.context.type') AS context_type,
+        json_extract_string(payload_json, '$.context.uri') AS context_uri
+    FROM staged_plays
+    WHERE coalesce(json_extract_string(payload_json, '$.played_at'), '') <> ''
+      AND coalesce(json_extract_string(payload_json, '$.track.id'), '') <> ''
+),
+credit_rows AS (
+    SELECT played_at, track_id, unnest(artists) AS artist, generate_subscripts(artists, 1) - 1 AS position
+    FROM plays
+),
+credits AS (
+    SELECT played_at, track_id, CAST(position AS INTEGER) AS position,
+           json_extract_string(artist, '$.id') AS artist_id, json_extract_string(artist, '$.name') AS artist_name
+    FROM credit_rows
+    WHERE coalesce(json_extract_string(artist, '$.id'), '') <> ''
+),
+dim_track AS (
+    SELECT track_id, track_name, album_id, duration_ms, explicit, track_number, disc_number, is_local,
+           TIMESTAMP '2025-07-01 00:00:00' AS last_seen_at
+    FROM plays
+    QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY played_at DESC) = 1
+),
+dim_album AS (
+    SELECT album_id, album_name,
+           CASE WHEN release_date_precision = 'day' THEN TRY_CAST(release_date AS DATE) END AS release_date,
+           release_date_precision, TIMESTAMP '2025-07-01 00:00:00' AS last_seen_at
+    FROM plays
+    WHERE coalesce(album_id, '') <> ''
+    QUALIFY row_number() OVER (PARTITION BY album_id ORDER BY played_at DESC, track_id DESC) = 1
+),
+dim_artist AS (
+    SELECT artist_id, artist_name, TIMESTAMP '2025-07-01 00:00:00' AS last_seen_at
+    FROM credits
+    QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY played_at DESC, track_id DESC, position DESC) = 1
+),
+bridge_track_artist AS (
+    SELECT track_id, artist_id, position AS artist_order
+    FROM credits
+    QUALIFY row_number() OVER (PARTITION BY track_id, artist_id ORDER BY played_at DESC, position DESC) = 1
+),
+fact_play AS (
+    SELECT played_at, track_id, context_type, context_uri, TIMESTAMP '2025-07-01 00:00:00' AS ingested_at
+    FROM plays
+)
+"""
+
+DIM_TRACK_SQL = "SELECT * FROM dim_track"
+DIM_ALBUM_SQL = "SELECT * FROM dim_album"
+DIM_ARTIST_SQL = "SELECT * FROM dim_artist"
+BRIDGE_TRACK_ARTIST_SQL = "SELECT * FROM bridge_track_artist"
+FACT_PLAY_SQL = "SELECT * FROM fact_play"

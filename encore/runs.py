@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.time import utc_date
 from encore.plans import ingest, quality, top_lists, warehouse
+from encore.session import checkpoint_dir
 from encore.store import Store, staging_in_dates, touched_dates
 
 
@@ -28,6 +29,7 @@ def ingest_play_pages(spark: SparkSession, store: Store, pages: DataFrame) -> In
 
     The parsed, checked items are checkpointed once; verdicts and deliveries both read that copy.
     """
+    checkpoint_dir(spark)
     checked = ingest.checked_items(ingest.play_items(pages)).checkpoint()
     rejected = ingest.rejected_batches(pages, checked).checkpoint()
     deliveries = ingest.normalize_plays(checked, rejected)
@@ -40,6 +42,7 @@ def ingest_play_pages(spark: SparkSession, store: Store, pages: DataFrame) -> In
 
 def ingest_top_track_pages(spark: SparkSession, store: Store, pages: DataFrame) -> DataFrame:
     """Append the ranked rows of accepted runs not yet appended; returns rows per time range."""
+    checkpoint_dir(spark)
     rows = top_lists.snapshot_rows(pages)
     new = top_lists.new_snapshot_rows(store.read("top_track_snapshots"), rows).checkpoint()
     store.append("top_track_snapshots", new)
@@ -53,6 +56,7 @@ def load_warehouse(spark: SparkSession, store: Store, run_ts: str | Column) -> D
     and foreign keys. Tables are written parents first (album, artist, track, bridge, fact), so the
     foreign keys hold after each step.
     """
+    checkpoint_dir(spark)
     staged = store.read("staged_plays")
     checked = ingest.checked_items(staged.select(F.col("payload_json").alias("item"), "played_at", "track_id"))
     quality.require_empty(

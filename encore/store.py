@@ -23,18 +23,14 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.functions.time import utc_date
+from encore.session import checkpoint_dir
 
 PARTITIONED = {"staged_plays": "play_date_utc", "fact_play": "play_date_utc"}
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`), which scratch data uses."""
-    jsc = spark.sparkContext._jsc
-    current = jsc.sc().getCheckpointDir()
-    path = current.get() if current.isDefined() else spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return path
+    """The cluster's shared checkpoint folder, which scratch data uses (see `checkpoint_dir`)."""
+    return checkpoint_dir(spark)
 
 
 class Store:
