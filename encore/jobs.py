@@ -317,12 +317,14 @@ def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_plays_per_day(spark: SparkSession, root: str) -> DataFrame:
     store, checkpoint = _streamed_store(spark, root, "plays-per-day")
+    landing.seed_plays_per_day(store)
     landing.plays_per_day_stream(spark, landing.landed_stream(spark, root, "play_pages.parquet"), store, checkpoint)
     return landing.read_plays_per_day(spark, store)
 
 
 def stream_top_tracks(spark: SparkSession, root: str) -> DataFrame:
     store, checkpoint = _streamed_store(spark, root, "top-tracks")
+    landing.seed_daily_track_plays(store)
     landing.top_tracks_stream(spark, landing.landed_stream(spark, root, "play_pages.parquet"), store, checkpoint)
     return landing.read_top_tracks(spark, store, 20)
 

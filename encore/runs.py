@@ -58,21 +58,22 @@ def load_warehouse(spark: SparkSession, store: Store, run_ts: str | Column) -> D
     """
     checkpoint_dir(spark)
     staged = store.read("staged_plays")
+    existing_fact = store.read("fact_play")
     checked = ingest.checked_items(staged.select(F.col("payload_json").alias("item"), "played_at", "track_id"))
     quality.require_empty(
         checked.where(F.col("reason").isNotNull()).select("played_at", "track_id", "reason"),
         "malformed staged payloads",
     )
+    # The parse is the expensive part; it is cut once and every table and check reads the copy.
     plays = warehouse.parse_payloads(staged).checkpoint()
     built = warehouse.build_warehouse_from_plays(plays, run_ts)
     w = warehouse.Warehouse(
-        dim_album=built.dim_album.checkpoint(),
-        dim_artist=built.dim_artist.checkpoint(),
-        dim_track=built.dim_track.checkpoint(),
-        bridge_track_artist=built.bridge_track_artist.checkpoint(),
-        fact_play=warehouse.new_fact_plays(store.read("fact_play"), plays, run_ts).checkpoint(),
+        dim_album=built.dim_album,
+        dim_artist=built.dim_artist,
+        dim_track=built.dim_track,
+        bridge_track_artist=built.bridge_track_artist,
+        fact_play=warehouse.new_fact_plays(existing_fact, plays, run_ts).checkpoint(),
     )
-    existing_fact = store.read("fact_play")
     quality.check_warehouse(
         warehouse.Warehouse(w.dim_album, w.dim_artist, w.dim_track, w.bridge_track_artist, existing_fact.unionByName(w.fact_play))
     )

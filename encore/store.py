@@ -63,18 +63,19 @@ class Store:
         df.write.mode("overwrite").parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
-        writer = df.write.mode("append")
         part = PARTITIONED.get(name)
         if part:
-            df = df.withColumn(part, utc_date("played_at"))
-            writer = df.write.mode("append").partitionBy(part)
-        writer.parquet(self.path(name))
+            by_date(df.withColumn(part, utc_date("played_at")), part).write.mode("append").partitionBy(part).parquet(
+                self.path(name)
+            )
+        else:
+            df.write.mode("append").parquet(self.path(name))
 
     def replace_dates(self, name: str, merged: DataFrame) -> None:
         """Replace the play-date partitions present in `merged` (which may read this table)."""
         part = PARTITIONED[name]
         scratch = os.path.join(shared_dir(self.spark), f"encore-{name}-{uuid.uuid4().hex}")
-        merged.write.mode("overwrite").partitionBy(part).parquet(scratch)
+        by_date(merged, part).write.mode("overwrite").partitionBy(part).parquet(scratch)
         staged = self.spark.read.parquet(scratch)
         (
             staged.write.mode("overwrite")
@@ -90,11 +91,21 @@ class Store:
         hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def by_date(df: DataFrame, part: str) -> DataFrame:
+    """Group rows by their date partition before a partitioned write.
+
+    A rebalance, unlike a plain repartition, lets adaptive execution coalesce small dates into one
+    task and split a date that is too large, so each date gets few files and no task is oversized.
+    """
+    return df.hint("rebalance", part)
+
+
 def initialise_staging(store: Store, staged: DataFrame) -> None:
     """Seed the staging table from an existing one (e.g. earlier runs' output)."""
-    staged.withColumn("play_date_utc", utc_date("played_at")).write.mode("overwrite").partitionBy(
-        "play_date_utc"
-    ).parquet(store.path("staged_plays"))
+    seeded = staged.withColumn("play_date_utc", utc_date("played_at"))
+    by_date(seeded, "play_date_utc").write.mode("overwrite").partitionBy("play_date_utc").parquet(
+        store.path("staged_plays")
+    )
 
 
 def touched_dates(deliveries: DataFrame) -> DataFrame:

@@ -97,6 +97,13 @@ def plays_per_day_stream(spark: SparkSession, stream: DataFrame, store: Store, c
     _run(stream, checkpoint, handle)
 
 
+def seed_plays_per_day(store: Store) -> None:
+    """Count every day of the current staging table once, before a stream starts updating it."""
+    staged = store.read("staged_plays")
+    counts = staged.groupBy(utc_date("played_at").alias("play_date")).agg(F.count("*").alias("total_plays"))
+    counts.write.mode("overwrite").partitionBy("play_date").parquet(store.path("plays_per_day"))
+
+
 def read_plays_per_day(spark: SparkSession, store: Store) -> DataFrame:
     return spark.read.parquet(store.path("plays_per_day")).select("play_date", "total_plays")
 
@@ -134,6 +141,13 @@ def top_tracks_stream(spark: SparkSession, stream: DataFrame, store: Store, chec
     _run(stream, checkpoint, handle)
 
 
+def seed_daily_track_plays(store: Store) -> None:
+    """Count the current fact per (UTC date, track) once, before a stream starts updating it."""
+    fact = store.spark.read.parquet(store.path("fact_play"))
+    counts = fact.groupBy("play_date_utc", "track_id").agg(F.count("*").alias("plays"))
+    counts.write.mode("overwrite").partitionBy("play_date_utc").parquet(store.path("daily_track_plays"))
+
+
 def read_top_tracks(spark: SparkSession, store: Store, n: int = 20) -> DataFrame:
     per_track = (
         spark.read.parquet(store.path("daily_track_plays")).groupBy("track_id").agg(F.sum("plays").alias("plays"))
