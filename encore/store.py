@@ -76,7 +76,8 @@ class Store:
         part = PARTITIONED[name]
         scratch = os.path.join(shared_dir(self.spark), f"encore-{name}-{uuid.uuid4().hex}")
         by_date(merged, part).write.mode("overwrite").partitionBy(part).parquet(scratch)
-        staged = self.spark.read.parquet(scratch)
+        # Read back with the known schema: a run that touched no date leaves the folder empty.
+        staged = self.spark.read.schema(merged.schema).parquet(scratch)
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
