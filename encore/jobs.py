@@ -297,8 +297,9 @@ def artist_collab_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    store, _ = landing.scratch_store(spark, shared_dir(spark), "load")
-    initialise_staging(store, landed.staged_plays(spark, root))
+    """Load the staged plays into a fresh warehouse (under the shared folder) and report its sizes."""
+    scratch, _ = landing.scratch_store(spark, shared_dir(spark), "load")
+    store = Store(spark, scratch.root, inputs={"staged_plays": landed.table_path(root, "staged_plays")})
     return runs.load_warehouse(spark, store, INITIAL_LOAD_TS)
 
 

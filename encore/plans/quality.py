@@ -81,13 +81,38 @@ def orphans(w: Warehouse) -> DataFrame:
     return out
 
 
-def check_warehouse(w: Warehouse) -> None:
-    """Key, not-null and foreign-key checks on a built warehouse; raises naming violations."""
+def warehouse_violations(w: Warehouse) -> DataFrame:
+    """Every key, not-null and foreign-key violation of a built warehouse, labelled, in one frame.
+
+    Columns: check, table_name, detail. Running all checks as one plan costs one job.
+    """
+    parts = []
     for name, df in w.tables().items():
         _, key, _ = schemas.TABLES[name]
-        require_empty(duplicate_keys(df, key), f"{name}: duplicate keys")
-        require_empty(null_required(df, name), f"{name}: nulls in required columns")
-    require_empty(orphans(w), "foreign keys")
+        dup = duplicate_keys(df, key).select(
+            F.lit("duplicate_key").alias("check"), F.lit(name).alias("table_name"),
+            F.to_json(F.struct(*key)).alias("detail"),
+        )
+        nulls = null_required(df, name).select(
+            F.lit("null_required").alias("check"), F.lit(name).alias("table_name"),
+            F.concat_ws(": ", "column_name", "row").alias("detail"),
+        )
+        parts += [dup, nulls]
+    parts.append(
+        orphans(w).select(
+            F.lit("foreign_key").alias("check"), F.col("child_table").alias("table_name"),
+            F.concat_ws(" -> ", "parent_table", "key_value").alias("detail"),
+        )
+    )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_warehouse(w: Warehouse) -> None:
+    """Key, not-null and foreign-key checks on a built warehouse; raises naming violations."""
+    require_empty(warehouse_violations(w), "warehouse integrity")
 
 
 def track_name_variants(plays: DataFrame) -> DataFrame:

@@ -39,8 +39,11 @@ def parse_payloads(staged: DataFrame) -> DataFrame:
     Columns: played_at (instant from the payload), track_id, track (typed struct), context_type,
     context_uri, payload_json.
     """
-    p = I.parse_item("payload_json")
-    parsed = staged.select(F.col("payload_json"), p.alias("p"))
+    return plays_from_parsed(staged.select(F.col("payload_json"), I.parse_item("payload_json").alias("p")))
+
+
+def plays_from_parsed(parsed: DataFrame) -> DataFrame:
+    """`parse_payloads` from rows that already carry the typed parse `p` and `payload_json`."""
     return parsed.where(I.is_usable(F.col("p"))).select(
         I.played_at_instant(F.col("p.played_at")).alias("played_at"),
         F.col("p.track.id").alias("track_id"),

@@ -59,13 +59,14 @@ def load_warehouse(spark: SparkSession, store: Store, run_ts: str | Column) -> D
     checkpoint_dir(spark)
     staged = store.read("staged_plays")
     existing_fact = store.read("fact_play")
+    # Every payload is parsed once; the shape checks and all five tables read that checkpointed copy.
     checked = ingest.checked_items(staged.select(F.col("payload_json").alias("item"), "played_at", "track_id"))
+    checked = checked.withColumnRenamed("item", "payload_json").checkpoint()
     quality.require_empty(
         checked.where(F.col("reason").isNotNull()).select("played_at", "track_id", "reason"),
         "malformed staged payloads",
     )
-    # The parse is the expensive part; it is cut once and every table and check reads the copy.
-    plays = warehouse.parse_payloads(staged).checkpoint()
+    plays = warehouse.plays_from_parsed(checked)
     built = warehouse.build_warehouse_from_plays(plays, run_ts)
     w = warehouse.Warehouse(
         dim_album=built.dim_album,

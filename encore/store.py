@@ -34,14 +34,19 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 class Store:
-    """Tables under `root`, each in `<root>/<name>`."""
+    """Tables under `root`, each in `<root>/<name>`.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `inputs` maps a table name to an existing location to read it from instead (for example a
+    staging table another process maintains); such a table is read-only here.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, inputs: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
+        self.inputs = dict(inputs or {})
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+        return self.inputs.get(name) or os.path.join(self.root, name)
 
     def exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -59,17 +64,22 @@ class Store:
         df = self.spark.read.parquet(self.path(name))
         return df if with_state else df.select(*schema.fieldNames())
 
+    def _writable(self, name: str) -> str:
+        if name in self.inputs:
+            raise ValueError(f"{name} is read from {self.inputs[name]} and cannot be written here")
+        return self.path(name)
+
     def overwrite(self, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(name))
+        df.write.mode("overwrite").parquet(self._writable(name))
 
     def append(self, name: str, df: DataFrame) -> None:
         part = PARTITIONED.get(name)
         if part:
             by_date(df.withColumn(part, utc_date("played_at")), part).write.mode("append").partitionBy(part).parquet(
-                self.path(name)
+                self._writable(name)
             )
         else:
-            df.write.mode("append").parquet(self.path(name))
+            df.write.mode("append").parquet(self._writable(name))
 
     def replace_dates(self, name: str, merged: DataFrame) -> None:
         """Replace the play-date partitions present in `merged` (which may read this table)."""
@@ -82,7 +92,7 @@ class Store:
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(part)
-            .parquet(self.path(name))
+            .parquet(self._writable(name))
         )
         self._remove(scratch)
 
