@@ -43,6 +43,13 @@ def _deliveries(spark: SparkSession, root: str) -> DataFrame:
     return ingest.normalize_plays(_checked(spark, root), _rejected(spark, root))
 
 
+def _merge_input(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries for the staging merge: page copies are kept, as they cannot change the merge."""
+    pages = landed.play_pages(spark, root)
+    checked = ingest.checked_items(ingest.play_items(pages, distinct=False))
+    return ingest.normalize_plays(checked, ingest.rejected_batch_ids(pages, checked))
+
+
 def warehouse_of(spark: SparkSession, root: str) -> warehouse.Warehouse:
     """The warehouse a first load of the staged plays builds."""
     return warehouse.build_warehouse(landed.staged_plays(spark, root), INITIAL_LOAD_TS)
@@ -76,7 +83,7 @@ def normalize_plays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_recently_played(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.merge_staged_plays(landed.staged_plays(spark, root), _deliveries(spark, root))
+    return ingest.merge_staged_plays(landed.staged_plays(spark, root), _merge_input(spark, root))
 
 
 def upsert_staged_plays(spark: SparkSession, root: str) -> DataFrame:

@@ -17,10 +17,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Column, columns: S
     """One row per key: the values of `columns` from the row with the greatest `order`.
 
     `order` must be unique within a key (add tie-breakers to it); rows with a null order are ignored.
-    Whole rows are taken from the winner, so a null in the winner stays null.
+    Whole rows are taken from the winner, so a null in the winner stays null. Each column is its
+    own `max_by` over the same total order, so all pick the same row, and a column no later step
+    reads is pruned from the aggregation instead of being carried through the shuffle.
     """
-    won = df.groupBy(*keys).agg(F.max_by(F.struct(*columns), order).alias("_won"))
-    return won.select(*keys, *[F.col("_won")[c].alias(c) for c in columns])
+    return df.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in columns])
 
 
 def absent_rows(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

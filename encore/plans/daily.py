@@ -65,8 +65,9 @@ def daily_fact(
     play_pages: DataFrame, top_pages: DataFrame, staged: DataFrame, initial_load_ts: str
 ) -> DataFrame:
     """The play fact after every landed day has run, starting from a first load of `staged`."""
-    checked = ingest.checked_items(ingest.play_items(play_pages))
-    rejected = ingest.rejected_batches(play_pages, checked)
+    # Landed copies of a page cannot change which delivery wins, so they are not removed here.
+    checked = ingest.checked_items(ingest.play_items(play_pages, distinct=False))
+    rejected = ingest.rejected_batch_ids(play_pages, checked)
     deliveries = ingest.normalize_plays(checked, rejected)
     days = run_days(play_pages, top_pages, rejected).where(F.col("next_load_day").isNotNull())
     first_fact = fact_rows(parse_payloads(staged), initial_load_ts)

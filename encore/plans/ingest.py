@@ -27,20 +27,24 @@ DELIVERY = "struct<landed: int, fetched_at: timestamp, batch_id: string, page_no
 LINEAGE = "struct<origin: int, ingested_at: timestamp, batch_id: string>"
 
 
-def play_items(pages: DataFrame) -> DataFrame:
-    """One row per element of `data.items` on distinct 200 pages; `item` is the element's JSON text.
+def play_items(pages: DataFrame, distinct: bool = True) -> DataFrame:
+    """One row per element of `data.items` on 200 pages; `item` is the element's JSON text.
 
-    A JSON null element gives a null `item`; an empty or absent array gives no rows.
+    A JSON null element gives a null `item`; an empty or absent array gives no rows. With
+    `distinct`, a response landed twice counts once, which costs a shuffle of the raw pages. The
+    staging merge and batch verdicts do not need it (copies deliver identical items with identical
+    order keys), so they pass `distinct=False` and skip that shuffle.
     """
     body = F.from_json("data", schemas.PAGE_BODY)
-    return ok_pages(pages).select(
+    ok = ok_pages(pages) if distinct else pages.where(F.col("status_code") == 200)
+    return ok.select(
         "batch_id", "fetched_at", "page_no", F.posexplode(body["items"]).alias("position", "item")
     )
 
 
 def checked_items(items: DataFrame) -> DataFrame:
     """Items with their typed parse `p`, the first failure `reason` (null when sound) and `usable`."""
-    parsed = items.withColumn("p", I.parse_item("item"))
+    parsed = I.with_parsed(items, "item", schemas.PLAY_ITEM)
     return parsed.withColumn("reason", I.failure_reason(F.col("item"), F.col("p"))).withColumn(
         "usable", I.is_usable(F.col("p"))
     )
@@ -76,6 +80,13 @@ def rejected_batches(pages: DataFrame, checked: DataFrame) -> DataFrame:
     )
 
 
+def rejected_batch_ids(pages: DataFrame, checked: DataFrame) -> DataFrame:
+    """Ids of batches to reject (a non-200 response or a malformed item), without counts."""
+    failed = pages.where(F.col("status_code") != 200).select("batch_id")
+    bad = checked.where(F.col("reason").isNotNull()).select("batch_id")
+    return failed.unionByName(bad).distinct()
+
+
 def batches(pages: DataFrame) -> DataFrame:
     """Every landed batch with its fetch time (one row per batch)."""
     return pages.groupBy("batch_id").agg(F.max("fetched_at").alias("fetched_at"))

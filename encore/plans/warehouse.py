@@ -39,7 +39,7 @@ def parse_payloads(staged: DataFrame) -> DataFrame:
     Columns: played_at (instant from the payload), track_id, track (typed struct), context_type,
     context_uri, payload_json.
     """
-    return plays_from_parsed(staged.select(F.col("payload_json"), I.parse_item("payload_json").alias("p")))
+    return plays_from_parsed(I.with_parsed(staged.select("payload_json"), "payload_json", schemas.PLAY_ITEM))
 
 
 def plays_from_parsed(parsed: DataFrame) -> DataFrame:
@@ -83,24 +83,25 @@ def dim_album(plays: DataFrame, run_ts: datetime | str) -> DataFrame:
     """One row per album id; the payload with the greatest (played_at, track_id) wins."""
     albums = plays.where(I.non_empty(F.col("track.album.id"))).select(
         F.col("track.album.id").alias("album_id"),
-        F.col("track.album").alias("album"),
+        F.col("track.album.name").alias("album_name"),
+        I.release_date(F.col("track.album")).alias("release_date"),
+        F.col("track.album.release_date_precision").alias("release_date_precision"),
         F.struct("played_at", "track_id").alias("_order"),
     )
-    won = latest_per_key(albums, ["album_id"], F.col("_order"), ["album"])
-    return won.select(
-        "album_id",
-        F.col("album.name").alias("album_name"),
-        I.release_date(F.col("album")).alias("release_date"),
-        F.col("album.release_date_precision").alias("release_date_precision"),
-        _ts(run_ts).alias("last_seen_at"),
+    won = latest_per_key(
+        albums, ["album_id"], F.col("_order"), ["album_name", "release_date", "release_date_precision"]
     )
+    return won.withColumn("last_seen_at", _ts(run_ts))
+
+
+TRACK_ATTRIBUTES = ("track_name", "album_id", "duration_ms", "explicit", "track_number", "disc_number", "is_local")
 
 
 def dim_track(plays: DataFrame, run_ts: datetime | str) -> DataFrame:
     """One row per track id with the attributes of its latest play; nulls in the winner stay null."""
-    won = latest_per_key(plays, ["track_id"], F.struct("played_at", "track_id"), ["track"])
-    return won.select(
+    flat = plays.select(
         "track_id",
+        "played_at",
         F.col("track.name").alias("track_name"),
         F.col("track.album.id").alias("album_id"),
         F.col("track.duration_ms").alias("duration_ms"),
@@ -108,8 +109,9 @@ def dim_track(plays: DataFrame, run_ts: datetime | str) -> DataFrame:
         F.col("track.track_number").alias("track_number"),
         F.col("track.disc_number").alias("disc_number"),
         F.col("track.is_local").alias("is_local"),
-        _ts(run_ts).alias("last_seen_at"),
     )
+    won = latest_per_key(flat, ["track_id"], F.col("played_at"), TRACK_ATTRIBUTES)
+    return won.withColumn("last_seen_at", _ts(run_ts))
 
 
 def artist_credits(plays: DataFrame) -> DataFrame:
