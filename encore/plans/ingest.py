@@ -96,14 +96,16 @@ def accepted_batches(pages: DataFrame, rejected: DataFrame) -> DataFrame:
     return batches(pages).join(rejected.select("batch_id"), "batch_id", "left_anti")
 
 
-def normalize_plays(checked: DataFrame, rejected: DataFrame) -> DataFrame:
+def normalize_plays(checked: DataFrame, rejected: DataFrame, keep_parse: bool = False) -> DataFrame:
     """Usable items of accepted batches in staging shape, duplicates kept.
 
     Columns: batch_id, fetched_at, page_no, position, played_at, track_id, context_type, context_uri,
     payload_json. `payload_json` is the item's own JSON text, so unknown fields and explicit nulls
-    survive.
+    survive. `keep_parse` adds the typed parse `_p` and failure reason `_reason`, which the staging
+    table stores so later loads need not parse the JSON again.
     """
     kept = checked.where(F.col("usable")).join(rejected.select("batch_id"), "batch_id", "left_anti")
+    extra = [F.col("p").alias("_p"), F.col("reason").alias("_reason")] if keep_parse else []
     return kept.select(
         "batch_id",
         "fetched_at",
@@ -114,9 +116,22 @@ def normalize_plays(checked: DataFrame, rejected: DataFrame) -> DataFrame:
         F.col("p.context.type").alias("context_type"),
         F.col("p.context.uri").alias("context_uri"),
         F.col("item").alias("payload_json"),
+        *extra,
     )
 
 
+def parsed_staging(staged: DataFrame) -> DataFrame:
+    """Staging rows with the typed parse `_p` and failure reason `_reason` of their payload.
+
+    Rows that already carry them (written by the ingest) are returned as they are; otherwise the
+    payload is parsed once here.
+    """
+    if "_p" in staged.columns and "_reason" in staged.columns:
+        return staged
+    parsed = I.with_parsed(staged, "payload_json", schemas.PLAY_ITEM, "_p")
+    return parsed.withColumn("_reason", I.failure_reason(F.col("payload_json"), F.col("_p")))
+
+
 def delivery_order(landed: Column, fetched_at: Column, batch_id: Column, page_no: Column, position: Column) -> Column:
     return F.struct(
         landed.cast("int").alias("landed"),
@@ -142,11 +157,17 @@ def _staging_state(existing: DataFrame) -> DataFrame:
     return existing.select(
         *PLAY_KEY,
         lineage.cast(LINEAGE).alias("_lineage"),
-        F.struct("context_type", "context_uri", "payload_json").alias("_content"),
+        _content(existing),
         delivery.cast(DELIVERY).alias("_delivery"),
     )
 
 
+def _content(df: DataFrame) -> Column:
+    """What a later delivery replaces: context, payload and, when present, the payload's parse."""
+    parse = [c for c in ("_p", "_reason") if c in df.columns]
+    return F.struct("context_type", "context_uri", "payload_json", *parse).alias("_content")
+
+
 def merge_staged_plays(existing: DataFrame, deliveries: DataFrame, keep_state: bool = False) -> DataFrame:
     """Merge normalized deliveries into staging by the key `(played_at, track_id)`.
 
@@ -154,13 +175,17 @@ def merge_staged_plays(existing: DataFrame, deliveries: DataFrame, keep_state: b
     last delivery in fetch order; a new key takes the first delivering batch as its lineage. The merge
     is one aggregation over the union, which makes it idempotent and independent of how deliveries
     are grouped into runs: replaying a landed file, or landing batches in several pieces, gives the
-    same table. `keep_state` keeps the hidden `_lineage`/`_delivery` columns for writing back.
+    same table. `keep_state` keeps the hidden `_lineage`/`_delivery` columns for writing back, and
+    the stored parse `_p`/`_reason` when both sides carry it (see `parsed_staging`).
     """
+    if not keep_state:
+        existing = existing.drop("_p", "_reason")
+        deliveries = deliveries.drop("_p", "_reason")
     incoming = deliveries.select(
         *PLAY_KEY,
         F.struct(F.lit(1).alias("origin"), F.col("fetched_at").alias("ingested_at"), F.col("batch_id")).cast(LINEAGE)
         .alias("_lineage"),
-        F.struct("context_type", "context_uri", "payload_json").alias("_content"),
+        _content(deliveries),
         delivery_order(F.lit(1), F.col("fetched_at"), F.col("batch_id"), F.col("page_no"), F.col("position"))
         .cast(DELIVERY)
         .alias("_delivery"),
@@ -184,7 +209,8 @@ def merge_staged_plays(existing: DataFrame, deliveries: DataFrame, keep_state: b
         F.col("_content.payload_json").alias("payload_json"),
     ]
     if keep_state:
-        out += [F.col("_lineage"), F.col("_delivery"), utc_date("played_at").alias("play_date_utc")]
+        parse = [F.col(f"_content.{c}").alias(c) for c in ("_p", "_reason") if c in deliveries.columns]
+        out += [*parse, F.col("_lineage"), F.col("_delivery"), utc_date("played_at").alias("play_date_utc")]
     return merged.select(*out)
 
 

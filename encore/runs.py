@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.time import utc_date
+from encore.operators.merge import replace_by_key
 from encore.plans import ingest, quality, top_lists, warehouse
 from encore.session import checkpoint_dir
 from encore.store import Store, staging_in_dates, touched_dates
@@ -32,8 +33,8 @@ def ingest_play_pages(spark: SparkSession, store: Store, pages: DataFrame) -> In
     checkpoint_dir(spark)
     checked = ingest.checked_items(ingest.play_items(pages)).checkpoint()
     rejected = ingest.rejected_batches(pages, checked).checkpoint()
-    deliveries = ingest.normalize_plays(checked, rejected)
-    existing = staging_in_dates(store, touched_dates(deliveries))
+    deliveries = ingest.normalize_plays(checked, rejected, keep_parse=True)
+    existing = ingest.parsed_staging(staging_in_dates(store, touched_dates(deliveries)))
     merged = ingest.merge_staged_plays(existing, deliveries, keep_state=True)
     store.replace_dates("staged_plays", merged)
     counts = deliveries.groupBy("batch_id").agg(F.count("*").alias("rows_processed"))
@@ -57,29 +58,36 @@ def load_warehouse(spark: SparkSession, store: Store, run_ts: str | Column) -> D
     foreign keys hold after each step.
     """
     checkpoint_dir(spark)
-    staged = store.read("staged_plays")
-    existing_fact = store.read("fact_play")
-    # Every payload is parsed once; the shape checks and all five tables read that checkpointed copy.
-    checked = ingest.checked_items(staged.select(F.col("payload_json").alias("item"), "played_at", "track_id"))
-    checked = checked.withColumnRenamed("item", "payload_json").checkpoint()
+    raw = store.read("staged_plays", with_state=True)
+    staged = ingest.parsed_staging(raw)
+    if "_p" not in raw.columns:
+        # Staging written elsewhere carries no parse: parse once and cut the lineage there.
+        staged = staged.checkpoint()
     quality.require_empty(
-        checked.where(F.col("reason").isNotNull()).select("played_at", "track_id", "reason"),
+        staged.where(F.col("_reason").isNotNull()).select("played_at", "track_id", F.col("_reason").alias("reason")),
         "malformed staged payloads",
     )
-    plays = warehouse.plays_from_parsed(checked)
+    plays = warehouse.plays_from_parsed(staged.select("payload_json", F.col("_p").alias("p")))
+    existing = warehouse_of_store(store)
     built = warehouse.build_warehouse_from_plays(plays, run_ts)
+    # Dimensions and bridge are upserts that never delete: rows rebuilt from staging replace theirs,
+    # rows no longer produced by any staged payload stay as they were.
     w = warehouse.Warehouse(
-        dim_album=built.dim_album,
-        dim_artist=built.dim_artist,
-        dim_track=built.dim_track,
-        bridge_track_artist=built.bridge_track_artist,
-        fact_play=warehouse.new_fact_plays(existing_fact, plays, run_ts).checkpoint(),
+        dim_album=replace_by_key(existing.dim_album, built.dim_album, ["album_id"]),
+        dim_artist=replace_by_key(existing.dim_artist, built.dim_artist, ["artist_id"]),
+        dim_track=replace_by_key(existing.dim_track, built.dim_track, ["track_id"]),
+        bridge_track_artist=replace_by_key(
+            existing.bridge_track_artist, built.bridge_track_artist, ["track_id", "artist_id"]
+        ),
+        fact_play=warehouse.new_fact_plays(existing.fact_play, plays, run_ts).checkpoint(),
     )
     quality.check_warehouse(
-        warehouse.Warehouse(w.dim_album, w.dim_artist, w.dim_track, w.bridge_track_artist, existing_fact.unionByName(w.fact_play))
+        warehouse.Warehouse(
+            w.dim_album, w.dim_artist, w.dim_track, w.bridge_track_artist, existing.fact_play.unionByName(w.fact_play)
+        )
     )
     for name in ("dim_album", "dim_artist", "dim_track", "bridge_track_artist"):
-        store.overwrite(name, getattr(w, name))
+        store.publish(name, getattr(w, name))
     store.append("fact_play", w.fact_play)
     return table_sizes(store)
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.functions.time import utc_date
+from encore.plans.ingest import parsed_staging
 from encore.session import checkpoint_dir
 
 PARTITIONED = {"staged_plays": "play_date_utc", "fact_play": "play_date_utc"}
@@ -81,6 +82,17 @@ class Store:
         else:
             df.write.mode("append").parquet(self._writable(name))
 
+    def publish(self, name: str, df: DataFrame) -> None:
+        """Overwrite a table with `df`, which may read that same table.
+
+        `df` is written to a scratch folder made for this call, then copied over the table, and the
+        scratch folder is removed. For tables of catalogue size (dimensions, bridge).
+        """
+        scratch = os.path.join(shared_dir(self.spark), f"encore-{name}-{uuid.uuid4().hex}")
+        df.write.mode("overwrite").parquet(scratch)
+        self.spark.read.schema(df.schema).parquet(scratch).write.mode("overwrite").parquet(self._writable(name))
+        self._remove(scratch)
+
     def replace_dates(self, name: str, merged: DataFrame) -> None:
         """Replace the play-date partitions present in `merged` (which may read this table)."""
         part = PARTITIONED[name]
@@ -112,8 +124,11 @@ def by_date(df: DataFrame, part: str) -> DataFrame:
 
 
 def initialise_staging(store: Store, staged: DataFrame) -> None:
-    """Seed the staging table from an existing one (e.g. earlier runs' output)."""
-    seeded = staged.withColumn("play_date_utc", utc_date("played_at"))
+    """Seed the staging table from an existing one (e.g. earlier runs' output).
+
+    Each payload is parsed here, once, and the typed parse is stored beside it for later loads.
+    """
+    seeded = parsed_staging(staged).withColumn("play_date_utc", utc_date("played_at"))
     by_date(seeded, "play_date_utc").write.mode("overwrite").partitionBy("play_date_utc").parquet(
         store.path("staged_plays")
     )

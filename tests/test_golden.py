@@ -232,3 +232,20 @@ def test_warehouse_ids_sharing_names_stay_apart_by_id(spark):
     assert spark_rows(w.dim_artist.select("artist_id", "artist_name")) == [("a", "A ")]
     assert spark_rows(analytics.top_track_names(w)) == [("Same", 2)]
     assert sorted(spark_rows(analytics.track_preferences(w).select("track_id", "total_plays"))) == [("x1", 1), ("x2", 1)]
+
+
+def test_upserts_never_delete_pairs_or_dimension_rows(spark, store):
+    # A later delivery replaces the payload of the same play with different credits and album.
+    first = '{"played_at":"2026-03-01T10:00:00Z","track":{"id":"t1","name":"Echo","album":{"id":"al1","name":"One"},"artists":[{"id":"a1","name":"Ana"}]}}'
+    second = '{"played_at":"2026-03-01T10:00:00Z","track":{"id":"t1","name":"Echo","album":{"id":"al2","name":"Two"},"artists":[{"id":"a2","name":"Bo"}]}}'
+    runs.ingest_play_pages(spark, store, pages_df(spark, [page("b1", T1, [first])]))
+    runs.load_warehouse(spark, store, "2026-03-02T06:00:00Z")
+    runs.ingest_play_pages(spark, store, pages_df(spark, [page("b2", T2, [second])]))
+    runs.load_warehouse(spark, store, "2026-03-03T09:00:00Z")
+    w = runs.warehouse_of_store(store)
+    assert sorted(map(tuple, w.bridge_track_artist.collect())) == [("t1", "a1", 0), ("t1", "a2", 0)]
+    assert sorted(r.artist_id for r in w.dim_artist.collect()) == ["a1", "a2"]
+    assert sorted(r.album_id for r in w.dim_album.collect()) == ["al1", "al2"]
+    assert [r.album_id for r in w.dim_track.collect()] == ["al2"]
+    seen = {r.artist_id: r.last_seen_at for r in w.dim_artist.collect()}
+    assert seen["a1"] < seen["a2"]
