@@ -1,10 +1,13 @@
 """Ordered scans (previous row, run starts, carried values) without a single-partition window.
 
 A window ordered over a whole table with no `PARTITION BY` (or partitioned by a hot key) sends those
-rows to one task. Here rows are cut into time buckets: the window runs per (key, bucket), and the only
-cross-bucket information, each bucket's first and last row, lives in a bucket table with one row per
-non-empty (key, bucket). That table is bounded by the time span of the history divided by the bucket
-width, not by the number of rows, so ordering it is cheap. Results are exact.
+rows to one task. Here rows are cut into buckets along the order: the window runs per (key, bucket),
+and the only cross-bucket information, each bucket's first and last row, lives in a bucket table with
+one row per non-empty (key, bucket), so ordering that table is cheap. Results are exact.
+
+`balanced_bucket` cuts at approximate quantiles of the order's leading instant, so every bucket
+holds about the same number of rows however bursty the history is (a single instant is never
+split, since rows of one instant must stay in order). `time_bucket` cuts at fixed widths.
 """
 
 from __future__ import annotations
@@ -19,6 +22,37 @@ def _over(keys: Sequence[str]) -> Window:
     return Window.partitionBy(*keys) if keys else Window
 
 
+def balanced_bucket(df: DataFrame, ts: str, buckets: int | None = None) -> Column:
+    """Bucket number (0, 1, ...) of `ts` so that buckets hold about equally many rows of `df`.
+
+    Runs one pass to find `buckets - 1` approximate quantiles of the instant (a list bounded by the
+    bucket count, returned to the driver), then maps each row to its bucket with a binary search
+    over those boundaries, written as a fold of halving steps so it stays a built-in expression.
+    The bucket is non-decreasing in `ts`.
+    """
+    n = buckets or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    x = F.unix_micros(F.col(ts))
+    probs = [i / n for i in range(1, n)]
+    bounds = sorted(set(df.select(x.alias("_x")).approxQuantile("_x", probs, 1.0 / (4 * n)))) if probs else []
+    if not bounds:
+        return F.lit(0).cast("long")
+    size = len(bounds)
+    steps = []
+    step = 1
+    while step <= size:
+        steps.append(step)
+        step *= 2
+    arr = F.array(*[F.lit(int(b)).cast("long") for b in bounds])
+    # Count of boundaries <= x: add each halving step while the boundary it reaches is still <= x.
+    return F.aggregate(
+        F.array(*[F.lit(v) for v in reversed(steps)]),
+        F.lit(0),
+        lambda idx, st: F.when(
+            (idx + st <= size) & (F.element_at(arr, idx + st) <= x), idx + st
+        ).otherwise(idx),
+    ).cast("long")
+
+
 def time_bucket(ts: Column | str, seconds: int) -> Column:
     """Fixed-width bucket number of an instant (epoch-aligned)."""
     col = F.col(ts) if isinstance(ts, str) else ts

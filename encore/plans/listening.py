@@ -6,56 +6,44 @@ plays; see `encore.operators.sequences` for the bucketed scans they are built on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.time import seconds_between
-from encore.operators.sequences import last_marked, time_bucket, with_previous
+from encore.operators.sequences import balanced_bucket, last_marked, with_previous
 
 ORDER = ["played_at", "track_id"]
 
 
-def listening_sessions(fact: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def listening_sessions(fact: DataFrame, gap_minutes: int = 30, buckets: int | None = None) -> DataFrame:
     """Sessions separated by pauses longer than `gap_minutes` (exactly the gap continues one).
 
-    With buckets `gap_minutes` wide, two consecutive plays inside one bucket are always less than
-    the gap apart, so a session can only start at a bucket's first play. Sessions are therefore
-    decided on the bucket table alone (one row per non-empty bucket) and plays only join back to
-    count distinct tracks.
+    Each play is compared with the previous play; a longer pause starts a session, and every play
+    carries the start of the latest session at or before it. Both scans run per balanced bucket.
     """
-    width = gap_minutes * 60
-    rows = fact.select("played_at", "track_id", time_bucket("played_at", width).alias("_bucket"))
-    buckets = rows.groupBy("_bucket").agg(
-        F.min("played_at").alias("_first"), F.max("played_at").alias("_last"), F.count("*").alias("_plays")
-    )
-    order = Window.orderBy("_bucket")
-    prev_last = F.lag("_last").over(order)
-    starts = buckets.withColumn(
-        "_starts",
-        (prev_last.isNull() | (F.unix_micros("_first") - F.unix_micros(prev_last) > width * 1_000_000)).cast("int"),
-    )
-    running = order.rowsBetween(Window.unboundedPreceding, 0)
-    # Each bucket belongs to the session opened by the latest starting bucket at or before it.
-    labelled = starts.withColumn(
-        "session_start", F.max(F.when(F.col("_starts") == 1, F.col("_first"))).over(running)
-    )
-    sessions = labelled.groupBy("session_start").agg(
-        F.max("_last").alias("session_end"), F.sum("_plays").cast("bigint").alias("plays")
-    )
-    tracks = (
-        rows.join(labelled.select("_bucket", "session_start"), "_bucket")
-        .groupBy("session_start")
-        .agg(F.count_distinct("track_id").alias("distinct_tracks"))
+    rows = fact.select(*ORDER)
+    bucket = balanced_bucket(rows, "played_at", buckets)
+    rows = with_previous(rows, [], ORDER, F.col("played_at"), bucket, "_prev_at").drop("_bucket")
+    gap = F.unix_micros("played_at") - F.unix_micros("_prev_at")
+    starts = rows.withColumn("_start", F.col("_prev_at").isNull() | (gap > gap_minutes * 60 * 1_000_000))
+    marked = last_marked(
+        starts, [], ORDER, F.when(F.col("_start"), F.struct(*ORDER)), bucket, "_session"
     )
-    return sessions.join(tracks, "session_start").select(
-        "session_start", "session_end", "plays", "distinct_tracks"
+    return (
+        marked.groupBy(F.col("_session.played_at").alias("session_start"))
+        .agg(
+            F.max("played_at").alias("session_end"),
+            F.count("*").alias("plays"),
+            F.count_distinct("track_id").alias("distinct_tracks"),
+        )
     )
 
 
-def repeat_streaks(fact: DataFrame, min_plays: int = 3, bucket_seconds: int = 86400) -> DataFrame:
+def repeat_streaks(fact: DataFrame, min_plays: int = 3, buckets: int | None = None) -> DataFrame:
     """Maximal runs of consecutive plays of one track (however far apart), of at least `min_plays`."""
-    bucket = time_bucket("played_at", bucket_seconds)
-    rows = with_previous(fact.select(*ORDER), [], ORDER, F.col("track_id"), bucket, "_prev_track")
+    rows = fact.select(*ORDER)
+    bucket = balanced_bucket(rows, "played_at", buckets)
+    rows = with_previous(rows, [], ORDER, F.col("track_id"), bucket, "_prev_track")
     rows = rows.withColumn("_start", F.col("_prev_track").isNull() | (F.col("_prev_track") != F.col("track_id")))
     marked = last_marked(
         rows.drop("_bucket"), [], ORDER, F.when(F.col("_start"), F.struct(*ORDER)), bucket, "_streak"
@@ -73,10 +61,11 @@ def repeat_streaks(fact: DataFrame, min_plays: int = 3, bucket_seconds: int = 86
     )
 
 
-def play_gaps(fact: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+def play_gaps(fact: DataFrame, buckets: int | None = None) -> DataFrame:
     """Seconds between each play and the previous one in (played_at, track_id) order; n - 1 rows."""
-    bucket = time_bucket("played_at", bucket_seconds)
-    rows = with_previous(fact.select(*ORDER), [], ORDER, F.col("played_at"), bucket, "_prev_at")
+    rows = fact.select(*ORDER)
+    bucket = balanced_bucket(rows, "played_at", buckets)
+    rows = with_previous(rows, [], ORDER, F.col("played_at"), bucket, "_prev_at")
     return rows.where(F.col("_prev_at").isNotNull()).select(
         seconds_between(F.col("played_at"), F.col("_prev_at")).alias("gap_seconds")
     )

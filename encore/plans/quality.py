@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import schemas
-from encore.operators.sequences import time_bucket, with_previous
+from encore.operators.sequences import balanced_bucket, with_previous
 from encore.plans.warehouse import Warehouse
 
 
@@ -128,13 +128,13 @@ def track_name_variants(plays: DataFrame) -> DataFrame:
     )
 
 
-def dim_track_history(plays: DataFrame, bucket_seconds: int = 30 * 86400) -> DataFrame:
+def dim_track_history(plays: DataFrame, buckets: int | None = None) -> DataFrame:
     """Versions of each track's attributes with validity intervals (slowly changing, type 2).
 
     A version starts at a track's first payload and wherever the attribute tuple differs from the
-    previous payload's (null equals null). The previous payload is found per (track, month bucket)
-    with the bucket boundaries patched from a per-bucket table, so the hottest track is spread over
-    many tasks instead of one.
+    previous payload's (null equals null). The previous payload is found per (track, balanced time
+    bucket) with the bucket boundaries patched from a per-bucket table, so the hottest track is
+    spread over many tasks instead of one.
     """
     tuple_ = F.struct(
         F.col("track.name").alias("track_name"),
@@ -144,7 +144,7 @@ def dim_track_history(plays: DataFrame, bucket_seconds: int = 30 * 86400) -> Dat
     )
     rows = plays.select("track_id", "played_at", tuple_.alias("attrs"))
     rows = with_previous(
-        rows, ["track_id"], ["played_at"], F.col("attrs"), time_bucket("played_at", bucket_seconds), "_prev"
+        rows, ["track_id"], ["played_at"], F.col("attrs"), balanced_bucket(rows, "played_at", buckets), "_prev"
     )
     starts = rows.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("attrs")))
     nxt = Window.partitionBy("track_id").orderBy("played_at")

@@ -337,3 +337,24 @@ def components(nodes, pairs) -> dict[str, str]:
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
     return {n: find(n) for n in nodes}
+
+
+def track_history(folder: str) -> list[tuple]:
+    """Versions of (name, album id, duration, explicit) per track, from staged payloads in time order."""
+    per_track: dict[str, list] = {}
+    for r in load(folder, "staged_plays"):
+        p = json.loads(r["payload_json"])
+        if not usable(p):
+            continue
+        t = p["track"]
+        album = t.get("album") if isinstance(t.get("album"), dict) else {}
+        attrs = (t.get("name"), album.get("id"), t.get("duration_ms"), t.get("explicit"))
+        per_track.setdefault(t["id"], []).append((parse_instant(p["played_at"]), attrs))
+    out = []
+    for tid, rows in per_track.items():
+        rows.sort(key=lambda x: x[0])
+        starts = [rows[0]] + [b for a, b in zip(rows, rows[1:]) if a[1] != b[1]]
+        for i, (ts, attrs) in enumerate(starts):
+            nxt = starts[i + 1][0] if i + 1 < len(starts) else None
+            out.append((tid, ts, nxt, *attrs))
+    return out

@@ -176,3 +176,7 @@ def test_approximate_reports_are_within_bounds(spark, folder):
     for name, n in approx.items():
         if name in counts:
             assert abs(n - counts[name]) <= 0.01 * counts[name]
+
+
+def test_dim_track_history(spark, folder):
+    assert same_rows(spark_rows(jobs.dim_track_history(spark, folder)), brute.track_history(folder))

@@ -64,6 +64,24 @@ def test_sessions_boundaries_and_equal_instants(spark):
     keys = rows
     fact = plays_frame(spark, rows)
     assert same_rows(spark_rows(listening.listening_sessions(fact)), brute.sessions(keys))
+    assert same_rows(spark_rows(listening.listening_sessions(fact, buckets=3)), brute.sessions(keys))
+
+
+def test_balanced_buckets_are_monotone_and_even(spark):
+    from encore.operators.sequences import balanced_bucket
+
+    rng = random.Random(5)
+    # Made-up bursty history: most plays fall within one hour.
+    base = 1_767_225_000_000_000
+    times = [base + rng.randint(0, 3_600_000_000) for _ in range(3000)] + [
+        base + rng.randint(0, 10**13) for _ in range(300)
+    ]
+    df = plays_frame(spark, [(t, f"t{i}") for i, t in enumerate(times)])
+    rows = df.select("played_at", balanced_bucket(df, "played_at", 10).alias("b")).orderBy("played_at").collect()
+    buckets = [r.b for r in rows]
+    assert buckets == sorted(buckets)
+    sizes = [buckets.count(b) for b in set(buckets)]
+    assert len(sizes) >= 8 and max(sizes) < 3300 / 10 * 2
 
 
 @settings(max_examples=6, deadline=None)
@@ -73,8 +91,9 @@ def test_sessions_streaks_and_gaps_match_brute_force(spark, raw):
     keys = [(1_767_225_000_000_000 + t * 7 * minute, track) for t, track in raw]
     fact = plays_frame(spark, keys)
     assert same_rows(spark_rows(listening.listening_sessions(fact)), brute.sessions(keys))
-    assert same_rows(spark_rows(listening.repeat_streaks(fact, bucket_seconds=3600)), brute.streaks(keys))
-    got_gaps = sorted(r[0] for r in spark_rows(listening.play_gaps(fact, bucket_seconds=3600)))
+    assert same_rows(spark_rows(listening.listening_sessions(fact, buckets=5)), brute.sessions(keys))
+    assert same_rows(spark_rows(listening.repeat_streaks(fact, buckets=7)), brute.streaks(keys))
+    got_gaps = sorted(r[0] for r in spark_rows(listening.play_gaps(fact, buckets=3)))
     assert got_gaps == [round(g, 9) for g in brute.gaps(keys)]
 
 
