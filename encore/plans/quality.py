@@ -111,7 +111,10 @@ def warehouse_violations(w: Warehouse) -> DataFrame:
 
 
 def check_warehouse(w: Warehouse) -> None:
-    """Key, not-null and foreign-key checks on a built warehouse; raises naming violations."""
+    """Key, not-null and foreign-key checks on a built warehouse; raises naming violations.
+
+    `w.fact_play` may hold only the rows a load is about to insert.
+    """
     require_empty(warehouse_violations(w), "warehouse integrity")
 
 

@@ -69,7 +69,16 @@ def load_warehouse(spark: SparkSession, store: Store, run_ts: str | Column) -> D
     )
     plays = warehouse.plays_from_parsed(staged.select("payload_json", F.col("_p").alias("p")))
     existing = warehouse_of_store(store)
-    built = warehouse.build_warehouse_from_plays(plays, run_ts)
+    # The rebuilt tables (one row per track, album, artist or pair) are materialised once, so the
+    # checks and the writes below read them instead of recomputing each aggregation.
+    rebuilt = warehouse.build_warehouse_from_plays(plays, run_ts)
+    built = warehouse.Warehouse(
+        dim_album=rebuilt.dim_album.checkpoint(),
+        dim_artist=rebuilt.dim_artist.checkpoint(),
+        dim_track=rebuilt.dim_track.checkpoint(),
+        bridge_track_artist=rebuilt.bridge_track_artist.checkpoint(),
+        fact_play=rebuilt.fact_play,
+    )
     # Dimensions and bridge are upserts that never delete: rows rebuilt from staging replace theirs,
     # rows no longer produced by any staged payload stay as they were.
     w = warehouse.Warehouse(
@@ -81,13 +90,15 @@ def load_warehouse(spark: SparkSession, store: Store, run_ts: str | Column) -> D
         ),
         fact_play=warehouse.new_fact_plays(existing.fact_play, plays, run_ts).checkpoint(),
     )
-    quality.check_warehouse(
-        warehouse.Warehouse(
-            w.dim_album, w.dim_artist, w.dim_track, w.bridge_track_artist, existing.fact_play.unionByName(w.fact_play)
-        )
-    )
+    # Fact rows never change once inserted and were checked then, so only this load's new rows are
+    # checked; the check grows with the day's plays, not with the history.
+    quality.check_warehouse(w)
     for name in ("dim_album", "dim_artist", "dim_track", "bridge_track_artist"):
-        store.publish(name, getattr(w, name))
+        if store.exists(name):
+            store.publish(name, getattr(w, name))
+        else:
+            # First load: nothing to keep, so the rebuilt table is written directly.
+            store.overwrite(name, getattr(built, name))
     store.append("fact_play", w.fact_play)
     return table_sizes(store)
 
