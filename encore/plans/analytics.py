@@ -475,3 +475,27 @@ SELECT t.track_name, count(*) AS track_ids, CAST(coalesce(sum(p.plays), 0) AS BI
 FROM dim_track t LEFT JOIN per_track p ON t.track_id = p.track_id
 GROUP BY t.track_name HAVING count(*) >= 2
 """
+
+_MONTHLY_ARTISTS_SQL = """
+, monthly_artists AS (
+    SELECT CAST(date_trunc('month', f.played_at) AS DATE) AS month, a.artist_name, count(*) AS total_plays
+    FROM fact_play f
+    JOIN bridge_track_artist b ON f.track_id = b.track_id
+    JOIN dim_artist a ON b.artist_id = a.artist_id
+    GROUP BY 1, 2
+), ranked_artists AS (
+    SELECT *, row_number() OVER (PARTITION BY month ORDER BY total_plays DESC, artist_name) AS artist_rank
+    FROM monthly_artists
+)
+"""
+
+MONTHLY_TOP_ARTISTS_SQL = _MONTHLY_ARTISTS_SQL + """
+SELECT month, CAST(artist_rank AS INTEGER) AS rank, artist_name, total_plays
+FROM ranked_artists WHERE artist_rank <= 5
+"""
+
+ARTIST_RANK_CHANGES_SQL = _MONTHLY_ARTISTS_SQL + """
+SELECT r.month, r.artist_name, r.total_plays, r.artist_rank, p.artist_rank AS previous_rank
+FROM ranked_artists r
+LEFT JOIN ranked_artists p ON p.artist_name = r.artist_name AND p.month = CAST(r.month - INTERVAL 1 MONTH AS DATE)
+"""

@@ -328,3 +328,25 @@ def duplicate_landed_pages(play: DataFrame, top: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
         .select(*ident, "copies", (F.col("_versions") == 1).alias("identical"))
     )
+
+
+# Reference SQL (DuckDB) over the landed tables.
+FAILED_PAGES_SQL = """
+SELECT DISTINCT 'play' AS source, batch_id, page_no, CAST(NULL AS VARCHAR) AS time_range, status_code
+FROM play_pages WHERE status_code <> 200
+UNION
+SELECT DISTINCT 'top', batch_id, page_no, time_range, status_code
+FROM top_track_pages WHERE status_code <> 200
+"""
+
+DUPLICATE_LANDED_PAGES_SQL = """
+WITH tagged AS (
+    SELECT 'play' AS source, batch_id, page_no, CAST(NULL AS VARCHAR) AS time_range, fetched_at, status_code, data
+    FROM play_pages
+    UNION ALL
+    SELECT 'top', batch_id, page_no, time_range, fetched_at, status_code, data FROM top_track_pages
+)
+SELECT source, batch_id, page_no, time_range, count(*) AS copies,
+       count(DISTINCT (fetched_at, status_code, data)) = 1 AS identical
+FROM tagged GROUP BY source, batch_id, page_no, time_range HAVING count(*) > 1
+"""

@@ -175,3 +175,31 @@ def context_diffs(staging: DataFrame, fact: DataFrame) -> DataFrame:
     return s.join(f, ["played_at", "track_id"]).where(~same).select(
         "played_at", "track_id", "staged_context_uri", "fact_context_uri", "staged_context_type", "fact_context_type"
     )
+
+
+# Reference SQL (DuckDB), appended to `encore.plans.warehouse.WAREHOUSE_SQL`.
+VALIDATE_WAREHOUSE_SQL = """
+SELECT 'fact_play' AS table_name, count(*) AS row_count, count(*) > 0 AS passed FROM fact_play
+UNION ALL
+SELECT 'dim_track', count(*), count(*) > 0 FROM dim_track
+"""
+
+ORPHANS_SQL = """
+SELECT 'fact_play' AS child_table, 'dim_track' AS parent_table, f.track_id AS key_value
+FROM fact_play f ANTI JOIN dim_track d ON f.track_id = d.track_id
+UNION ALL
+SELECT 'dim_track', 'dim_album', t.album_id
+FROM dim_track t ANTI JOIN dim_album a ON t.album_id = a.album_id WHERE t.album_id IS NOT NULL
+UNION ALL
+SELECT 'bridge_track_artist', 'dim_track', b.track_id
+FROM bridge_track_artist b ANTI JOIN dim_track t ON b.track_id = t.track_id
+UNION ALL
+SELECT 'bridge_track_artist', 'dim_artist', b.artist_id
+FROM bridge_track_artist b ANTI JOIN dim_artist a ON b.artist_id = a.artist_id
+"""
+
+TRACK_NAME_VARIANTS_SQL = """
+SELECT track_id, list_sort(list(DISTINCT track_name) FILTER (WHERE track_name IS NOT NULL)) AS names,
+       count(*) AS payloads
+FROM plays GROUP BY track_id HAVING count(DISTINCT track_name) >= 2
+"""

@@ -247,3 +247,8 @@ DIM_ALBUM_SQL = "SELECT * FROM dim_album"
 DIM_ARTIST_SQL = "SELECT * FROM dim_artist"
 BRIDGE_TRACK_ARTIST_SQL = "SELECT * FROM bridge_track_artist"
 FACT_PLAY_SQL = "SELECT * FROM fact_play"
+PARSE_PLAYS_SQL = """
+SELECT played_at, track_id, track_name, album_id, album_name, release_date, release_date_precision,
+       list_transform(artists, lambda a: json_extract_string(a, '$.id')) AS artist_ids, context_type, context_uri
+FROM plays
+"""

@@ -180,3 +180,21 @@ def test_approximate_reports_are_within_bounds(spark, folder):
 
 def test_dim_track_history(spark, folder):
     assert same_rows(spark_rows(jobs.dim_track_history(spark, folder)), brute.track_history(folder))
+
+
+def test_null_violations(spark, folder):
+    want = []
+    for r in brute.play_items(folder):
+        item = r["item"]
+        if not isinstance(item, dict) or not isinstance(item.get("track"), dict) or not brute.usable(item):
+            continue
+        t, key = item["track"], (r["batch_id"], r["page_no"], r["position"])
+        if t.get("name") is None:
+            want.append((*key, "track", None, t["id"]))
+        album = t.get("album") if isinstance(t.get("album"), dict) else {}
+        if album.get("id") and album.get("name") is None:
+            want.append((*key, "album", None, album["id"]))
+        for i, a in enumerate(t.get("artists") or []):
+            if isinstance(a, dict) and a.get("id") and a.get("name") is None:
+                want.append((*key, "artist", i, a["id"]))
+    assert same_rows(spark_rows(jobs.null_violations(spark, folder)), want)
