@@ -310,10 +310,12 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return runs.load_warehouse(spark, store, INITIAL_LOAD_TS)
 
 
-def _streamed_store(spark: SparkSession, root: str, name: str) -> tuple[Store, str]:
+def _streamed_store(spark: SparkSession, root: str, name: str, load: bool = False) -> tuple[Store, str]:
+    """A fresh store seeded with the staged plays (and, with `load`, their first warehouse load)."""
     store, checkpoint = landing.scratch_store(spark, shared_dir(spark), name)
     initialise_staging(store, landed.staged_plays(spark, root))
-    runs.load_warehouse(spark, store, INITIAL_LOAD_TS)
+    if load:
+        runs.load_warehouse(spark, store, INITIAL_LOAD_TS)
     return store, checkpoint
 
 
@@ -331,7 +333,7 @@ def stream_plays_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_top_tracks(spark: SparkSession, root: str) -> DataFrame:
-    store, checkpoint = _streamed_store(spark, root, "top-tracks")
+    store, checkpoint = _streamed_store(spark, root, "top-tracks", load=True)
     landing.seed_daily_track_plays(store)
     landing.top_tracks_stream(spark, landing.landed_stream(spark, root, "play_pages.parquet"), store, checkpoint)
     return landing.read_top_tracks(spark, store, 20)
