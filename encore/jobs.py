@@ -31,16 +31,18 @@ INITIAL_LOAD_TS = "2025-07-01T00:00:00Z"
 LISTENER_TZ = "America/Sao_Paulo"
 
 
-def _checked(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.checked_items(ingest.play_items(landed.play_pages(spark, root)))
+def _checked(spark: SparkSession, root: str, distinct: bool = False) -> DataFrame:
+    """Checked items; `distinct` removes re-landed copies up front, which shuffles raw pages, so
+    only reports that output item text ask for it (count reports remove copies on the item key)."""
+    return ingest.checked_items(ingest.play_items(landed.play_pages(spark, root), distinct=distinct))
 
 
 def _rejected(spark: SparkSession, root: str) -> DataFrame:
     return ingest.rejected_batches(landed.play_pages(spark, root), _checked(spark, root))
 
 
-def _deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.normalize_plays(_checked(spark, root), _rejected(spark, root))
+def _deliveries(spark: SparkSession, root: str, distinct: bool = False) -> DataFrame:
+    return ingest.normalize_plays(_checked(spark, root, distinct), _rejected(spark, root))
 
 
 def _merge_input(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +81,7 @@ def duplicate_landed_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_plays(spark: SparkSession, root: str) -> DataFrame:
-    return _deliveries(spark, root).drop("fetched_at")
+    return _deliveries(spark, root, distinct=True).drop("fetched_at")
 
 
 def ingest_recently_played(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,8 @@ from encore.functions.time import utc_date
 from encore.sources.landed import distinct_pages, ok_pages
 
 PLAY_KEY = list(schemas.STAGED_PLAYS_KEY)
+# Identity of a landed item: a response landed twice yields the same keys twice.
+ITEM_KEY = ["batch_id", "page_no", "position"]
 
 # Order of deliveries: pre-existing staging rows (landed = 0) come before every landed item, landed
 # items follow fetch order, then batch id, page and position inside the page.
@@ -51,12 +53,19 @@ def checked_items(items: DataFrame) -> DataFrame:
 
 
 def malformed_items(checked: DataFrame) -> DataFrame:
-    """Items that would make staging or the load fail, one reason each."""
-    return checked.where(F.col("reason").isNotNull()).select("batch_id", "page_no", "position", "reason")
+    """Items that would make staging or the load fail, one reason each.
+
+    Copies of a landed response are removed on the small item key, so `checked` need not come from
+    de-duplicated pages (no shuffle of raw pages).
+    """
+    return checked.where(F.col("reason").isNotNull()).select(*ITEM_KEY, "reason").dropDuplicates(ITEM_KEY)
 
 
 def rejected_batches(pages: DataFrame, checked: DataFrame) -> DataFrame:
-    """Batches rejected whole: a non-200 response or a malformed item. One row per such batch."""
+    """Batches rejected whole: a non-200 response or a malformed item. One row per such batch.
+
+    Counts treat a response landed twice as one; `checked` may include such copies.
+    """
     failed = (
         distinct_pages(pages.where(F.col("status_code") != 200))
         .groupBy("batch_id")
@@ -65,6 +74,8 @@ def rejected_batches(pages: DataFrame, checked: DataFrame) -> DataFrame:
     )
     bad = (
         checked.where(F.col("reason").isNotNull())
+        .select("fetched_at", *ITEM_KEY)
+        .dropDuplicates(ITEM_KEY)
         .groupBy("batch_id")
         .agg(F.max("fetched_at").alias("fetched_at"), F.count("*").alias("bad_items"))
         .withColumn("failed_pages", F.lit(0).cast("bigint"))
@@ -214,6 +225,14 @@ def merge_staged_plays(existing: DataFrame, deliveries: DataFrame, keep_state: b
     return merged.select(*out)
 
 
+def delivered_keys(deliveries: DataFrame) -> DataFrame:
+    """One row per delivered item (copies of a landed response once), without the payload.
+
+    Reports that only count deliveries use this, so the payload text never crosses a shuffle.
+    """
+    return deliveries.select("fetched_at", *ITEM_KEY, *PLAY_KEY, "context_uri").dropDuplicates(ITEM_KEY)
+
+
 def upsert_report(existing: DataFrame, deliveries: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per accepted batch, applied in fetch order: rows processed, distinct, new and updated keys.
 
@@ -221,7 +240,9 @@ def upsert_report(existing: DataFrame, deliveries: DataFrame, accepted: DataFram
     staged before; every other batch that delivers it updates it. Batches without usable items get
     zeros.
     """
-    per_batch_key = deliveries.groupBy("batch_id", "fetched_at", *PLAY_KEY).agg(F.count("*").alias("rows"))
+    per_batch_key = (
+        delivered_keys(deliveries).groupBy("batch_id", "fetched_at", *PLAY_KEY).agg(F.count("*").alias("rows"))
+    )
     first = per_batch_key.groupBy(*PLAY_KEY).agg(
         F.min(F.struct("fetched_at", "batch_id"))["batch_id"].alias("first_batch")
     )
@@ -254,7 +275,8 @@ def upsert_report(existing: DataFrame, deliveries: DataFrame, accepted: DataFram
 def duplicate_keys(deliveries: DataFrame) -> DataFrame:
     """Play keys delivered more than once within one batch, and whether their contexts differ."""
     return (
-        deliveries.groupBy("batch_id", *PLAY_KEY)
+        delivered_keys(deliveries)
+        .groupBy("batch_id", *PLAY_KEY)
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("context_uri").alias("_values"),
@@ -274,7 +296,7 @@ def duplicate_keys(deliveries: DataFrame) -> DataFrame:
 def delivery_lag(deliveries: DataFrame) -> DataFrame:
     """Per accepted batch: usable items, items older than a day at fetch time, oldest play."""
     late = F.col("played_at") < F.col("fetched_at") - F.expr("INTERVAL 24 HOURS")
-    return deliveries.groupBy("batch_id").agg(
+    return delivered_keys(deliveries).groupBy("batch_id").agg(
         F.max("fetched_at").alias("fetched_at"),
         F.count("*").alias("items"),
         F.count_if(late).alias("late_items"),
@@ -303,7 +325,8 @@ def null_violations(checked: DataFrame) -> DataFrame:
             F.col("artist_position").cast("int"), F.col("a.id").alias("entity_id"),
         )
     )
-    return track.unionByName(album).unionByName(artist)
+    keys = [*ITEM_KEY, "entity", "artist_position"]
+    return track.unionByName(album).unionByName(artist).dropDuplicates(keys)
 
 
 def failed_pages(play: DataFrame, top: DataFrame) -> DataFrame:

@@ -29,15 +29,17 @@ def ingest_play_pages(spark: SparkSession, store: Store, pages: DataFrame) -> In
     """Stage every accepted batch of `pages`; rejected batches write nothing.
 
     The parsed, checked items are checkpointed once; verdicts and deliveries both read that copy.
+    Re-landed copies of a response are not removed from the pages (that would shuffle the raw
+    text): they cannot change the merge, and the counts remove them on the item key.
     """
     checkpoint_dir(spark)
-    checked = ingest.checked_items(ingest.play_items(pages)).checkpoint()
+    checked = ingest.checked_items(ingest.play_items(pages, distinct=False)).checkpoint()
     rejected = ingest.rejected_batches(pages, checked).checkpoint()
     deliveries = ingest.normalize_plays(checked, rejected, keep_parse=True)
     existing = ingest.parsed_staging(staging_in_dates(store, touched_dates(deliveries)))
     merged = ingest.merge_staged_plays(existing, deliveries, keep_state=True)
     store.replace_dates("staged_plays", merged)
-    counts = deliveries.groupBy("batch_id").agg(F.count("*").alias("rows_processed"))
+    counts = ingest.delivered_keys(deliveries).groupBy("batch_id").agg(F.count("*").alias("rows_processed"))
     return IngestResult(rows_processed=counts, rejected=rejected)
 
 

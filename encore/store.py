@@ -2,8 +2,9 @@
 
 Plain Parquet has no MERGE and no multi-table transaction, so writes follow three rules:
 
-* Dimensions and the bridge are rebuilt from staging and overwritten whole; they never read
-  themselves, so overwriting is safe.
+* Dimensions and the bridge are small (one row per track, album, artist or pair). They are upserted
+  from a rebuild over staging and published whole (`publish`): written to a scratch folder first,
+  because the new version reads the old one, then copied over it.
 * The fact and the snapshot history only gain rows: new rows are found with an anti-join and
   appended. Rerunning finds nothing new.
 * Staging is rewritten only in the UTC play dates a run touches. Spark cannot overwrite data the same
