@@ -5,6 +5,10 @@ numbers rows across many range partitions instead: Spark samples the sort keys t
 bounds, each partition is sorted locally, and every row's number is its position inside its partition
 plus the row count of all earlier partitions. The offsets table has one row per partition, so it is
 bounded by the partition count, not by the data, and is safe to broadcast.
+
+The numbered partitions are checkpointed before they are counted: range bounds come from a sample,
+and two separate evaluations (one for the counts, one for the rows) could sample differently and
+disagree. The checkpoint fixes one partitioning that both read, and survives lost executors.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.session import checkpoint_dir
+
 # monotonically_increasing_id puts the partition index in the bits above this one.
 _PARTITION_SHIFT = 33
 
@@ -23,10 +29,14 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str, partitions: i
 
     Equivalent to `row_number().over(Window.orderBy(*order))`, without the single-partition window.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
-        "_pid", F.shiftright("_mid", _PARTITION_SHIFT)
+    ranged = (
+        ranged.withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_pid", F.shiftright("_mid", _PARTITION_SHIFT))
+        .checkpoint()
     )
     counts = ranged.groupBy("_pid").agg(F.count("*").alias("_rows"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
