@@ -174,6 +174,17 @@ def album_plays(spark: SparkSession, root: str) -> DataFrame:
     return analytics.album_plays(warehouse_of(spark, root))
 
 
+def album_completion(spark: SparkSession, root: str) -> DataFrame:
+    staged = landed.staged_plays(spark, root)
+    return analytics.album_completion(
+        warehouse.build_warehouse(staged, INITIAL_LOAD_TS), warehouse.album_track_totals(warehouse.parse_payloads(staged))
+    )
+
+
+def artist_discoveries(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.artist_discoveries(warehouse_of(spark, root))
+
+
 def plays_by_context(spark: SparkSession, root: str) -> DataFrame:
     return analytics.plays_by_context(warehouse_of(spark, root).fact_play)
 

@@ -130,6 +130,59 @@ def album_plays(w: Warehouse) -> DataFrame:
     )
 
 
+def album_completion(w: Warehouse, totals: DataFrame) -> DataFrame:
+    """How much of each album the listener has played.
+
+    Per album of the dimension: its track count from the latest payload (`totals`, see
+    `warehouse.album_track_totals`), the number of its tracks (by each track's current album) with
+    at least one play, and their ratio (null when the track count is unknown or zero).
+    """
+    played = (
+        w.fact_play.select("track_id")
+        .distinct()
+        .join(w.dim_track.select("track_id", "album_id"), "track_id")
+        .groupBy("album_id")
+        .agg(F.count("*").alias("played_tracks"))
+    )
+    out = (
+        w.dim_album.select("album_id", "album_name")
+        .join(totals, "album_id", "left")
+        .join(played, "album_id", "left")
+        .withColumn("played_tracks", F.coalesce("played_tracks", F.lit(0)).cast("bigint"))
+    )
+    return out.select(
+        "album_id",
+        "album_name",
+        "total_tracks",
+        "played_tracks",
+        F.when(F.col("total_tracks") > 0, F.col("played_tracks") / F.col("total_tracks")).cast("double")
+        .alias("completion"),
+    )
+
+
+def artist_discoveries(w: Warehouse) -> DataFrame:
+    """Per UTC month: artists with credited plays, artists heard for the first time, and their plays.
+
+    An artist (by id) is discovered in the month of its first credited play; plays are credited as
+    in the artist ranking (every linked artist gets each play of a track).
+    """
+    per_track = w.fact_play.groupBy(utc_month("played_at").alias("month"), "track_id").agg(
+        F.count("*").alias("plays")
+    )
+    per_artist = (
+        per_track.join(w.bridge_track_artist.select("track_id", "artist_id"), "track_id")
+        .groupBy("artist_id", "month")
+        .agg(F.sum("plays").alias("plays"))
+    )
+    first = per_artist.groupBy("artist_id").agg(F.min("month").alias("first_month"))
+    flagged = per_artist.join(first, "artist_id").withColumn("is_new", F.col("month") == F.col("first_month"))
+    return flagged.groupBy("month").agg(
+        F.count("*").alias("active_artists"),
+        F.count_if("is_new").alias("new_artists"),
+        F.sum(F.when(F.col("is_new"), F.col("plays")).otherwise(0)).cast("bigint").alias("plays_of_new"),
+    )
+
+
 def plays_by_context(fact: DataFrame) -> DataFrame:
     """Plays per context type (null is its own group) and distinct non-null context uris."""
     return fact.groupBy("context_type").agg(
@@ -499,3 +552,29 @@ SELECT r.month, r.artist_name, r.total_plays, r.artist_rank, p.artist_rank AS pr
 FROM ranked_artists r
 LEFT JOIN ranked_artists p ON p.artist_name = r.artist_name AND p.month = CAST(r.month - INTERVAL 1 MONTH AS DATE)
 """
+
+ALBUM_COMPLETION_SQL = """
+, totals AS (
+    SELECT album_id, album_total_tracks AS total_tracks FROM plays WHERE coalesce(album_id, '') <> ''
+    QUALIFY row_number() OVER (PARTITION BY album_id ORDER BY played_at DESC, track_id DESC) = 1
+), played AS (
+    SELECT t.album_id, count(*) AS played_tracks
+    FROM (SELECT DISTINCT track_id FROM fact_play) f JOIN dim_track t ON f.track_id = t.track_id
+    GROUP BY t.album_id
+)
+SELECT a.album_id, a.album_name, tt.total_tracks, coalesce(p.played_tracks, 0) AS played_tracks,
+       CASE WHEN tt.total_tracks > 0 THEN coalesce(p.played_tracks, 0) / tt.total_tracks END AS completion
+FROM dim_album a LEFT JOIN totals tt ON a.album_id = tt.album_id LEFT JOIN played p ON a.album_id = p.album_id
+"""
+
+ARTIST_DISCOVERIES_SQL = """
+, per_artist AS (
+    SELECT b.artist_id, CAST(date_trunc('month', f.played_at) AS DATE) AS month, count(*) AS plays
+    FROM fact_play f JOIN bridge_track_artist b ON f.track_id = b.track_id
+    GROUP BY 1, 2
+), firsts AS (SELECT artist_id, min(month) AS first_month FROM per_artist GROUP BY 1)
+SELECT p.month, count(*) AS active_artists, count(*) FILTER (WHERE p.month = f.first_month) AS new_artists,
+       CAST(coalesce(sum(p.plays) FILTER (WHERE p.month = f.first_month), 0) AS BIGINT) AS plays_of_new
+FROM per_artist p JOIN firsts f ON p.artist_id = f.artist_id
+GROUP BY p.month
+"""

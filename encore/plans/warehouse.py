@@ -114,6 +114,16 @@ def dim_track(plays: DataFrame, run_ts: datetime | str) -> DataFrame:
     return won.withColumn("last_seen_at", _ts(run_ts))
 
 
+def album_track_totals(plays: DataFrame) -> DataFrame:
+    """Each album's track count (`total_tracks`) as its latest payload states it."""
+    albums = plays.where(I.non_empty(F.col("track.album.id"))).select(
+        F.col("track.album.id").alias("album_id"),
+        F.col("track.album.total_tracks").alias("total_tracks"),
+        F.struct("played_at", "track_id").alias("_order"),
+    )
+    return latest_per_key(albums, ["album_id"], F.col("_order"), ["total_tracks"])
+
+
 def artist_credits(plays: DataFrame) -> DataFrame:
     """Every credited artist with an id: track, artist, 0-based position (counted before skipping)."""
     return (
@@ -190,6 +200,7 @@ WITH plays AS (
         json_extract_string(payload_json, '$.track.album.name') AS album_name,
         json_extract_string(payload_json, '$.track.album.release_date') AS release_date,
         json_extract_string(payload_json, '$.track.album.release_date_precision') AS release_date_precision,
+        TRY_CAST(json_extract(payload_json, '$.track.album.total_tracks') AS INTEGER) AS album_total_tracks,
         TRY_CAST(json_extract(payload_json, '$.track.duration_ms') AS INTEGER) AS duration_ms,
         TRY_CAST(json_extract(payload_json, '$.track.explicit') AS BOOLEAN) AS explicit,
         TRY_CAST(json_extract(payload_json, '$.track.track_number') AS INTEGER) AS track_number,

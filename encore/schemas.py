@@ -26,7 +26,9 @@ LANDED_PAGE = T.StructType(
 PAGE_BODY = "struct<items: array<string>>"
 
 ARTIST = "struct<id: string, name: string>"
-ALBUM = "struct<id: string, name: string, release_date: string, release_date_precision: string>"
+ALBUM = (
+    "struct<id: string, name: string, release_date: string, release_date_precision: string, total_tracks: int>"
+)
 TRACK = (
     "struct<id: string, name: string, duration_ms: int, explicit: boolean, track_number: int, "
     f"disc_number: int, is_local: boolean, album: {ALBUM}, artists: array<{ARTIST}>>"
