@@ -23,6 +23,7 @@ from encore.store import Store, staging_in_dates, touched_dates
 class IngestResult:
     rows_processed: DataFrame  # batch_id, rows_processed (accepted batches)
     rejected: DataFrame  # rejected_batches rows
+    touched_dates: DataFrame  # play_date_utc of every staged delivery (one row per date)
 
 
 def ingest_play_pages(spark: SparkSession, store: Store, pages: DataFrame) -> IngestResult:
@@ -36,11 +37,12 @@ def ingest_play_pages(spark: SparkSession, store: Store, pages: DataFrame) -> In
     checked = ingest.checked_items(ingest.play_items(pages, distinct=False)).checkpoint()
     rejected = ingest.rejected_batches(pages, checked).checkpoint()
     deliveries = ingest.normalize_plays(checked, rejected, keep_parse=True)
-    existing = ingest.parsed_staging(staging_in_dates(store, touched_dates(deliveries)))
+    dates = touched_dates(deliveries).checkpoint()
+    existing = ingest.parsed_staging(staging_in_dates(store, dates))
     merged = ingest.merge_staged_plays(existing, deliveries, keep_state=True)
     store.replace_dates("staged_plays", merged)
     counts = ingest.delivered_keys(deliveries).groupBy("batch_id").agg(F.count("*").alias("rows_processed"))
-    return IngestResult(rows_processed=counts, rejected=rejected)
+    return IngestResult(rows_processed=counts, rejected=rejected, touched_dates=dates)
 
 
 def ingest_top_track_pages(spark: SparkSession, store: Store, pages: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.functions.time import utc_date
-from encore.plans import analytics, ingest
+from encore.operators.merge import replace_by_key
+from encore.plans import analytics
 from encore.runs import ingest_play_pages, ingest_top_track_pages, load_warehouse, warehouse_of_store
 from encore.store import Store
 
@@ -48,60 +49,57 @@ def _run(stream: DataFrame, checkpoint: str, handle) -> None:
         raise query.exception()
 
 
-def stage_and_load(spark: SparkSession, store: Store, pages: DataFrame) -> None:
+def stage_and_load(spark: SparkSession, store: Store, pages: DataFrame) -> DataFrame:
     """One micro-batch of play pages: stage accepted batches, then load the warehouse.
 
-    The load time is the latest fetch time in the micro-batch; a micro-batch with no usable play
-    leaves the warehouse as it is.
+    The load time is the latest fetch time in the micro-batch. Returns the UTC play dates the
+    micro-batch touched (`play_date_utc`).
     """
-    if pages.isEmpty():
-        return
-    ingest_play_pages(spark, store, pages)
+    result = ingest_play_pages(spark, store, pages)
     micros = pages.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
     load_warehouse(spark, store, F.timestamp_micros(F.lit(micros)))
+    return result.touched_dates
 
 
 def ingest_stream(spark: SparkSession, stream: DataFrame, store: Store, checkpoint: str) -> None:
     """Stage and load every micro-batch of a stream of landed play pages until it is drained."""
-    _run(stream, checkpoint, lambda df, _epoch: stage_and_load(spark, store, df))
+    _run(stream, checkpoint, lambda df, _epoch: None if df.isEmpty() else stage_and_load(spark, store, df))
 
 
 def plays_per_day_stream(spark: SparkSession, stream: DataFrame, store: Store, checkpoint: str) -> None:
-    """Keep `plays_per_day` (a table keyed by UTC date) current while play pages stream in.
+    """Keep `plays_per_day` (one row per UTC date) current while play pages stream in.
 
-    After staging a micro-batch, the days it touched are recounted from staging, so re-delivered
-    plays count once and late plays update old days; other days are left as they are.
+    After staging a micro-batch, the dates it touched are recounted from staging (the scan is pruned
+    to those date partitions), so re-delivered plays count once and late plays update old days;
+    the small per-date table is then upserted whole.
     """
 
     def handle(df: DataFrame, _epoch: int) -> None:
         if df.isEmpty():
             return
-        checked = ingest.checked_items(ingest.play_items(df)).checkpoint()
-        deliveries = ingest.normalize_plays(checked, ingest.rejected_batches(df, checked))
-        ingest_play_pages(spark, store, df)
-        touched = deliveries.select(utc_date("played_at").alias("play_date")).distinct()
-        staged = store.read("staged_plays").withColumn("play_date", utc_date("played_at"))
-        counts = (
-            staged.join(F.broadcast(touched), "play_date", "left_semi")
-            .groupBy("play_date")
+        touched = ingest_play_pages(spark, store, df).touched_dates
+        staged = store.read("staged_plays", with_state=True).select("play_date_utc")
+        recounted = (
+            staged.join(F.broadcast(touched), "play_date_utc", "left_semi")
+            .groupBy(F.col("play_date_utc").alias("play_date"))
             .agg(F.count("*").alias("total_plays"))
-            .checkpoint()
-        )
-        (
-            counts.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("play_date")
-            .parquet(store.path("plays_per_day"))
         )
+        store.publish("plays_per_day", replace_by_key(_counts(spark, store), recounted, ["play_date"]))
 
     _run(stream, checkpoint, handle)
 
 
+def _counts(spark: SparkSession, store: Store) -> DataFrame:
+    if store.exists("plays_per_day"):
+        return spark.read.parquet(store.path("plays_per_day"))
+    return spark.createDataFrame([], "play_date date, total_plays bigint")
+
+
 def seed_plays_per_day(store: Store) -> None:
     """Count every day of the current staging table once, before a stream starts updating it."""
     staged = store.read("staged_plays")
     counts = staged.groupBy(utc_date("played_at").alias("play_date")).agg(F.count("*").alias("total_plays"))
-    counts.write.mode("overwrite").partitionBy("play_date").parquet(store.path("plays_per_day"))
+    counts.write.mode("overwrite").parquet(store.path("plays_per_day"))
 
 
 def read_plays_per_day(spark: SparkSession, store: Store) -> DataFrame:
@@ -109,48 +107,43 @@ def read_plays_per_day(spark: SparkSession, store: Store) -> DataFrame:
 
 
 def top_tracks_stream(spark: SparkSession, stream: DataFrame, store: Store, checkpoint: str) -> None:
-    """Keep play counts per (UTC date, track) current while play pages stream into the warehouse.
+    """Keep play counts per (UTC month, track) current while play pages stream into the warehouse.
 
-    After each micro-batch is staged and loaded, the fact is recounted only in the play dates the
-    micro-batch touched (the fact is partitioned by that date, so the scan is pruned) and those
-    dates of `daily_track_plays` are overwritten. Recounting instead of adding makes a replayed
-    micro-batch harmless. The top names are read from that table (see `read_top_tracks`).
+    After each micro-batch is staged and loaded, the fact is recounted only in the months the
+    micro-batch touched (all months the first time), reading just those days' fact partitions, and
+    those months of `monthly_track_plays` are overwritten. Recounting instead of adding makes a
+    replayed micro-batch harmless. The top names are read from that table (see `read_top_tracks`).
     """
 
     def handle(df: DataFrame, _epoch: int) -> None:
         if df.isEmpty():
             return
-        checked = ingest.checked_items(ingest.play_items(df)).checkpoint()
-        deliveries = ingest.normalize_plays(checked, ingest.rejected_batches(df, checked))
-        touched = deliveries.select(utc_date("played_at").alias("play_date_utc")).distinct().checkpoint()
-        stage_and_load(spark, store, df)
+        touched = stage_and_load(spark, store, df)
         fact = spark.read.parquet(store.path("fact_play"))
+        if store.exists("monthly_track_plays"):
+            # Every day of each touched month: at most 31 rows per month, bounded by the calendar.
+            months = touched.select(F.trunc("play_date_utc", "month").alias("m")).distinct()
+            days = months.select(
+                F.explode(F.sequence("m", F.date_sub(F.add_months("m", 1), 1))).alias("play_date_utc")
+            )
+            fact = fact.join(F.broadcast(days), "play_date_utc", "left_semi")
         counts = (
-            fact.join(F.broadcast(touched), "play_date_utc", "left_semi")
-            .groupBy("play_date_utc", "track_id")
+            fact.groupBy(F.trunc("play_date_utc", "month").alias("play_month"), "track_id")
             .agg(F.count("*").alias("plays"))
-            .checkpoint()
         )
         (
             counts.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("play_date_utc")
-            .parquet(store.path("daily_track_plays"))
+            .partitionBy("play_month")
+            .parquet(store.path("monthly_track_plays"))
         )
 
     _run(stream, checkpoint, handle)
 
 
-def seed_daily_track_plays(store: Store) -> None:
-    """Count the current fact per (UTC date, track) once, before a stream starts updating it."""
-    fact = store.spark.read.parquet(store.path("fact_play"))
-    counts = fact.groupBy("play_date_utc", "track_id").agg(F.count("*").alias("plays"))
-    counts.write.mode("overwrite").partitionBy("play_date_utc").parquet(store.path("daily_track_plays"))
-
-
 def read_top_tracks(spark: SparkSession, store: Store, n: int = 20) -> DataFrame:
     per_track = (
-        spark.read.parquet(store.path("daily_track_plays")).groupBy("track_id").agg(F.sum("plays").alias("plays"))
+        spark.read.parquet(store.path("monthly_track_plays")).groupBy("track_id").agg(F.sum("plays").alias("plays"))
     )
     return analytics.top_names_from_counts(per_track, warehouse_of_store(store).dim_track, n)
 

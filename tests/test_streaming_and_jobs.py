@@ -81,8 +81,8 @@ def test_streamed_counts_equal_batch_counts(spark, data_dir, scratch):
     want = spark_rows(staged.groupBy(utc_date("played_at").alias("d")).agg(F.count("*")))
     assert same_rows(spark_rows(landing.read_plays_per_day(spark, store)), want)
 
-    store2 = seeded_store(spark, folder, os.path.join(scratch, "t2"))
-    landing.seed_daily_track_plays(store2)
+    store2 = Store(spark, os.path.join(scratch, "t2"))
+    initialise_staging(store2, landed.staged_plays(spark, folder))
     stream = landing.landed_stream(spark, landing_dir, files_per_trigger=1)
     landing.top_tracks_stream(spark, stream, store2, os.path.join(scratch, "c2"))
     from encore.plans import analytics, warehouse
