@@ -1,8 +1,8 @@
 """Cheap estimates for large histories: distinct tracks per day and top track names.
 
 Both avoid a full exact aggregation of every value: distinct counts use HyperLogLog++ sketches that
-merge map-side, and the top-names estimate counts a sample to pick candidates, then counts only the
-candidates exactly.
+merge map-side, and the top-names estimate counts a sample to pick candidates by a threshold, then
+counts only the candidates exactly.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.time import utc_date
 from encore.plans.warehouse import Warehouse
+from encore.session import checkpoint_dir
 
 
 def distinct_tracks_per_day(plays: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -22,29 +23,31 @@ def distinct_tracks_per_day(plays: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def top_track_names(
-    w: Warehouse, n: int = 20, candidates: int = 200, sample_rows: int = 2_000_000, seed: int = 7
+    w: Warehouse, n: int = 20, sample_rows: int = 2_000_000, margin: float = 0.5, seed: int = 7
 ) -> DataFrame:
     """Estimated top n track names by plays.
 
-    A Bernoulli sample of about `sample_rows` plays is counted per name to choose `candidates`
-    names (a set bounded by `candidates`, so it is broadcast); the plays of the track ids carrying
-    those names are then counted exactly. Histories smaller than the sample are counted whole.
+    A Bernoulli sample of about `sample_rows` plays is counted per name. Every name whose sampled
+    count reaches `margin` times the n-th best sampled count is a candidate (no fixed number of
+    candidates: a true top name would have to be underestimated by half to be missed), and the
+    candidates' plays are then counted exactly, so every reported value is exact. Histories no
+    larger than the sample are counted whole, which makes the result exact.
     """
+    checkpoint_dir(w.fact_play.sparkSession)
     names = w.dim_track.select("track_id", "track_name")
     total = w.fact_play.count()
     fraction = min(1.0, sample_rows / total) if total else 1.0
     sampled = w.fact_play.sample(fraction=fraction, seed=seed) if fraction < 1.0 else w.fact_play
-    chosen = (
+    estimates = (
         sampled.groupBy("track_id")
         .agg(F.count("*").alias("plays"))
         .join(names, "track_id")
         .groupBy("track_name")
         .agg(F.sum("plays").alias("plays"))
-        .orderBy(F.desc("plays"), F.asc("track_name"))
-        .limit(candidates)
-        .select("track_name")
-    )
-    candidate_ids = names.join(F.broadcast(chosen), "track_name", "left_semi")
+    ).checkpoint()
+    nth = estimates.orderBy(F.desc("plays"), F.asc("track_name")).limit(n).agg(F.min("plays")).scalar()
+    candidates = estimates.where(F.col("plays") >= nth * margin).select("track_name")
+    candidate_ids = names.join(candidates, "track_name", "left_semi")
     counted = (
         w.fact_play.join(candidate_ids.select("track_id"), "track_id", "left_semi")
         .groupBy("track_id")

@@ -198,3 +198,19 @@ def test_null_violations(spark, folder):
             if isinstance(a, dict) and a.get("id") and a.get("name") is None:
                 want.append((*key, "artist", i, a["id"]))
     assert same_rows(spark_rows(jobs.null_violations(spark, folder)), want)
+
+
+def test_approximate_top_names_from_a_sample(spark, folder):
+    from encore.plans import analytics, approximate
+
+    w = jobs.warehouse_of(spark, folder)
+    exact = dict(spark_rows(analytics.track_name_totals(w).select("track_name", "total_plays")))
+    top = spark_rows(analytics.top_track_names(w))
+    got = spark_rows(approximate.top_track_names(w, 20, sample_rows=max(1, len(exact)) * 2))
+    assert len(got) == len(top)
+    nth = top[-1][1]
+    for name, est in got:
+        assert abs(est - exact[name]) <= 0.01 * exact[name]
+    missing = {name for name, _ in top} - {name for name, _ in got}
+    for name in missing:
+        assert abs(exact[name] - nth) <= 0.01 * nth
