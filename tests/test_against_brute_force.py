@@ -200,7 +200,7 @@ def test_null_violations(spark, folder):
     assert same_rows(spark_rows(jobs.null_violations(spark, folder)), want)
 
 
-def test_approximate_top_names_from_a_sample(spark, folder):
+def test_approximate_top_names_with_a_small_sample(spark, folder):
     from encore.plans import analytics, approximate
 
     w = jobs.warehouse_of(spark, folder)
