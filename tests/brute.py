@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations, used only to check the Spark jobs.
+"""Plain-Python versions of the jobs, used only to check the Spark jobs.
 
 They read the tables with DuckDB, parse every response with Python's `json` module and apply
 batches and days one after another, in fetch order, exactly as the jobs' rules describe. The Spark

@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with reference rows exactly (order-insensitive)."""
+"""Helpers to compare Spark results with expected rows exactly (order-insensitive)."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ def _norm(v):
 
 
 def plain_rows(rows) -> list[tuple]:
-    """Reference rows (naive datetimes are UTC wall-clock)."""
+    """Expected rows (naive datetimes are UTC wall-clock)."""
     return [tuple(_norm(v) for v in r) for r in rows]
 
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against the sequential plain-Python reference (tests/brute.py)."""
+"""Jobs without SQL of their own, checked against the sequential plain-Python versions (tests/brute.py)."""
 
 from __future__ import annotations
 
