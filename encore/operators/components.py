@@ -1,10 +1,11 @@
 """Connected components of a graph given as DataFrames of nodes and edges.
 
 Label propagation: every node starts with its own id as label and repeatedly takes the least label
-among itself and its neighbours, until no label changes. Each round is a join and an aggregation;
-the labels are checkpointed every round so the plan does not grow with the number of rounds. The
-loop on the driver runs over rounds (about the graph's diameter), never over data: each round
-collects one count.
+among itself and its neighbours, then jumps to its label's label (both are nodes of its component,
+so taking the lesser keeps labels inside the component while long chains shorten quickly). It stops
+when no label changes. Each round is a few joins and an aggregation; the labels are checkpointed
+every round so the plan does not grow with the number of rounds. The loop on the driver runs over
+rounds, never over data: each round collects one count.
 """
 
 from __future__ import annotations
@@ -40,7 +41,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "component"
         )
-        updated = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component")).checkpoint()
+        spread = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component"))
+        hop = spread.select(F.col("id").alias("component"), F.col("component").alias("_next"))
+        updated = (
+            spread.join(hop, "component", "left")
+            .select("id", F.least("component", F.coalesce("_next", "component")).alias("component"))
+            .checkpoint()
+        )
         changed = (
             updated.join(labels.withColumnRenamed("component", "_old"), "id")
             .where(F.col("component") != F.col("_old"))

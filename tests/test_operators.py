@@ -130,3 +130,15 @@ def test_approximate_top_names_sampled_path(spark):
     got = spark_rows(approximate.top_track_names(w, 20, sample_rows=int(len(rows) * 0.3)))
     want = sorted(((k, float(v)) for k, v in counts.items()), key=lambda kv: (-kv[1], kv[0]))[:20]
     assert got == want
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 60), st.integers(0, 60)), max_size=40))
+def test_connected_components_on_chains_and_random_edges(spark, extra):
+    # Made-up graph: a long chain (the slowest case for plain label propagation) plus random edges.
+    chain = [(i, i + 1) for i in range(70, 130)]
+    pairs = [(f"n{a:03d}", f"n{b:03d}") for a, b in chain + extra]
+    nodes = sorted({n for p in pairs for n in p} | {"n999"})
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    got = spark_rows(connected_components(spark.createDataFrame([(n,) for n in nodes], "id string"), edges))
+    assert same_rows(got, list(brute.components(nodes, pairs).items()))
