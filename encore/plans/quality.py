@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore import schemas
@@ -135,9 +135,9 @@ def dim_track_history(plays: DataFrame, buckets: int | None = None) -> DataFrame
     """Versions of each track's attributes with validity intervals (slowly changing, type 2).
 
     A version starts at a track's first payload and wherever the attribute tuple differs from the
-    previous payload's (null equals null). The previous payload is found per (track, balanced time
-    bucket) with the bucket boundaries patched from a per-bucket table, so the hottest track is
-    spread over many tasks instead of one.
+    previous payload's (null equals null). The previous payload, and later the next version, is
+    found per (track, balanced time bucket) with the bucket boundaries patched from a per-bucket
+    table, so the hottest track is spread over many tasks instead of one.
     """
     tuple_ = F.struct(
         F.col("track.name").alias("track_name"),
@@ -149,12 +149,19 @@ def dim_track_history(plays: DataFrame, buckets: int | None = None) -> DataFrame
     rows = with_previous(
         rows, ["track_id"], ["played_at"], F.col("attrs"), balanced_bucket(rows, "played_at", buckets), "_prev"
     )
-    starts = rows.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("attrs")))
-    nxt = Window.partitionBy("track_id").orderBy("played_at")
-    return starts.select(
+    starts = rows.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("attrs"))).select(
+        "track_id", "played_at", "attrs", (-F.unix_micros("played_at")).alias("_back")
+    )
+    # A version ends where the track's next version starts: the previous start in reverse time
+    # order, found with the same balanced scan (negated time, negated bucket) instead of a window
+    # over each track's versions.
+    ends = with_previous(
+        starts, ["track_id"], ["_back"], F.col("played_at"), -balanced_bucket(starts, "played_at", buckets), "_next"
+    )
+    return ends.select(
         "track_id",
         F.col("played_at").alias("valid_from"),
-        F.lead("played_at").over(nxt).alias("valid_to"),
+        F.col("_next").alias("valid_to"),
         "attrs.*",
     )
 
