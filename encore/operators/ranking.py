@@ -29,10 +29,11 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str, partitions: i
 
     Equivalent to `row_number().over(Window.orderBy(*order))`, without the single-partition window.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    checkpoint_dir(df.sparkSession)
+    # Without an explicit count adaptive execution may merge neighbouring ranges of a small input;
+    # merged partitions stay contiguous and in order, which is all the numbering needs.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     ranged = (
         ranged.withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", _PARTITION_SHIFT))
