@@ -1,11 +1,11 @@
 """Connected components of a graph given as DataFrames of nodes and edges.
 
-Label propagation: every node starts with its own id as label and repeatedly takes the least label
-among itself and its neighbours, then jumps to its label's label (both are nodes of its component,
-so taking the lesser keeps labels inside the component while long chains shorten quickly). It stops
-when no label changes. Each round is a few joins and an aggregation; the labels are checkpointed
-every round so the plan does not grow with the number of rounds. The loop on the driver runs over
-rounds, never over data: each round collects one count.
+Repeated contraction: every node joins the neighbour that comes first in an order drawn anew each round
+(itself, if it comes first), joined nodes become one, and edges inside a node disappear. Each round removes
+a constant share of the nodes on average, whatever the graph's shape, so long chains and large hubs both
+finish in a number of rounds that grows with the logarithm of the graph. Rounds are few aggregations and
+joins on node ids, whose large keys Spark can combine or split; each is checkpointed, so that the plan
+stays short and lost executors cost one round. The driver sees one count per round.
 """
 
 from __future__ import annotations
@@ -27,34 +27,43 @@ def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def linked_components(edges: DataFrame) -> DataFrame:
+    """Each node that has an edge to another (`id`) with the least id of its component (`component`)."""
+    checkpoint_dir(edges.sparkSession)
+    live = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
+    labels, turn = None, 0
+    while labels is None or not live.isEmpty():
+        turn += 1
+        order = F.xxhash64("dst", F.lit(turn))
+        both = live.unionByName(live.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        first = both.groupBy("src").agg(F.min_by("dst", F.struct(order, F.col("dst"))).alias("dst"))
+        itself = F.struct(F.xxhash64("src", F.lit(turn)), F.col("src"))
+        joined = first.select(
+            F.col("src").alias("id"), F.when(F.struct(order, F.col("dst")) < itself, F.col("dst")).otherwise(F.col("src")).alias("into")
+        ).checkpoint()
+        if labels is None:
+            labels = joined.withColumnRenamed("into", "component")
+        else:
+            step = joined.select(F.col("id").alias("component"), "into")
+            labels = labels.join(step, "component", "left").select("id", F.coalesce("into", "component").alias("component"))
+            labels = labels.checkpoint()
+        live = (
+            live.join(joined.select(F.col("id").alias("src"), F.col("into").alias("_s")), "src")
+            .join(joined.select(F.col("id").alias("dst"), F.col("into").alias("_d")), "dst")
+            .where(F.col("_s") != F.col("_d"))
+            .select(F.least("_s", "_d").alias("src"), F.greatest("_s", "_d").alias("dst"))
+            .distinct()
+            .checkpoint()
+        )
+    least = labels.groupBy("component").agg(F.min("id").alias("_least"))
+    return labels.join(least, "component").select("id", F.col("_least").alias("component"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node (`id`) with the least id in its component (`component`).
 
     `nodes` has column `id`; `edges` has `src`, `dst` (undirected). Nodes without edges are their own
     component.
     """
-    checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("component")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "component"
-        )
-        spread = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component"))
-        hop = spread.select(F.col("id").alias("component"), F.col("component").alias("_next"))
-        updated = (
-            spread.join(hop, "component", "left")
-            .select("id", F.least("component", F.coalesce("_next", "component")).alias("component"))
-            .checkpoint()
-        )
-        changed = (
-            updated.join(labels.withColumnRenamed("component", "_old"), "id")
-            .where(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    linked = linked_components(edges).checkpoint()
+    return nodes.select("id").distinct().join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
