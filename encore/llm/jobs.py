@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, embeddings, language, mixing, sharding, shingles, toxicity
+from encore.llm import decontamination, embeddings, language, mixing, repeats, sharding, shingles, toxicity
 from encore.operators.ranking import global_rank
 
 SHARDS = [f"shard-{i:02d}" for i in range(64)]
@@ -73,3 +73,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups among all embeddings with a cosine of 0.9 or more."""
     return embeddings.near_duplicates(read(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that also start elsewhere."""
+    left = repeats.remove_repeats(read(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
