@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, embeddings, language, mixing, repeats, sharding, shingles, toxicity
+from encore.llm import decontamination, embeddings, language, mixing, privacy, repeats, sharding, shingles, toxicity
 from encore.operators.ranking import global_rank
 
 SHARDS = [f"shard-{i:02d}" for i in range(64)]
@@ -79,3 +79,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that also start elsewhere."""
     left = repeats.remove_repeats(read(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the pattern matches, and all spans."""
+    found = privacy.find_personal_data(read(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in privacy.PATTERNS]
+    return found.select(
+        "doc_id", *counts, F.sha2(privacy.listed(base), 256).alias("base_sha256"), privacy.listed(F.col("spans")).alias("spans")
+    )
