@@ -8,6 +8,7 @@ the warehouse that a first load of the staged plays builds, stamped with `INITIA
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore import runs
 from encore.plans import (
@@ -21,6 +22,7 @@ from encore.plans import (
     top_lists,
     warehouse,
 )
+from encore.session import checkpoint_dir
 from encore.sources import landed
 from encore.store import Store, initialise_staging, shared_dir
 from encore.streaming import landing
@@ -61,7 +63,8 @@ def warehouse_of(spark: SparkSession, root: str) -> warehouse.Warehouse:
 
 
 def play_items(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.play_items(landed.play_pages(spark, root))
+    """Raw items; a JSON null element is the text `null`."""
+    return ingest.play_items(landed.play_pages(spark, root)).withColumn("item", F.coalesce("item", F.lit("null")))
 
 
 def malformed_items(spark: SparkSession, root: str) -> DataFrame:
@@ -229,6 +232,10 @@ def shared_track_names(spark: SparkSession, root: str) -> DataFrame:
     return analytics.shared_track_names(warehouse_of(spark, root))
 
 
+def artist_first_plays(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.artist_first_plays(warehouse_of(spark, root))
+
+
 def artist_track_counts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.artist_track_counts(warehouse_of(spark, root))
 
@@ -256,7 +263,9 @@ def top_list_vs_plays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    return quality.validate_warehouse(warehouse_of(spark, root))
+    """Row counts of the loaded tables; fails if one is empty."""
+    checkpoint_dir(spark)
+    return quality.require_valid(quality.validate_warehouse(warehouse_of(spark, root)).checkpoint())
 
 
 def orphans(spark: SparkSession, root: str) -> DataFrame:
@@ -289,6 +298,10 @@ def listening_sessions(spark: SparkSession, root: str) -> DataFrame:
     return listening.listening_sessions(warehouse_of(spark, root).fact_play)
 
 
+def context_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return listening.context_sessions(warehouse_of(spark, root).fact_play)
+
+
 def repeat_streaks(spark: SparkSession, root: str) -> DataFrame:
     return listening.repeat_streaks(warehouse_of(spark, root).fact_play)
 
@@ -332,28 +345,33 @@ def _streamed_store(spark: SparkSession, root: str, name: str, load: bool = Fals
     return store, checkpoint
 
 
+def _landed_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A landed table as a stream, whether it is one file or a folder of part files."""
+    return landing.landed_stream(spark, landed.table_path(root, table) + "*")
+
+
 def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     store, checkpoint = _streamed_store(spark, root, "ingest-stream")
-    landing.ingest_stream(spark, landing.landed_stream(spark, root, "play_pages.parquet"), store, checkpoint)
+    landing.ingest_stream(spark, _landed_stream(spark, root, "play_pages"), store, checkpoint)
     return store.read("staged_plays")
 
 
 def stream_plays_per_day(spark: SparkSession, root: str) -> DataFrame:
     store, checkpoint = _streamed_store(spark, root, "plays-per-day")
     landing.seed_plays_per_day(store)
-    landing.plays_per_day_stream(spark, landing.landed_stream(spark, root, "play_pages.parquet"), store, checkpoint)
+    landing.plays_per_day_stream(spark, _landed_stream(spark, root, "play_pages"), store, checkpoint)
     return landing.read_plays_per_day(spark, store)
 
 
 def stream_top_tracks(spark: SparkSession, root: str) -> DataFrame:
     store, checkpoint = _streamed_store(spark, root, "top-tracks")
-    landing.top_tracks_stream(spark, landing.landed_stream(spark, root, "play_pages.parquet"), store, checkpoint)
+    landing.top_tracks_stream(spark, _landed_stream(spark, root, "play_pages"), store, checkpoint)
     return landing.read_top_tracks(spark, store, 20)
 
 
 def ingest_top_tracks_stream(spark: SparkSession, root: str) -> DataFrame:
     store, checkpoint = landing.scratch_store(spark, shared_dir(spark), "top-stream")
     landing.ingest_top_tracks_stream(
-        spark, landing.landed_stream(spark, root, "top_track_pages.parquet"), store, checkpoint
+        spark, _landed_stream(spark, root, "top_track_pages"), store, checkpoint
     )
     return store.read("top_track_snapshots")

@@ -183,6 +183,28 @@ def artist_discoveries(w: Warehouse) -> DataFrame:
     )
 
 
+def artist_first_plays(w: Warehouse) -> DataFrame:
+    """Per artist name and UTC month with credited plays: plays that month and up to its end, and the first play."""
+    per_track = w.fact_play.groupBy("track_id", utc_month("played_at").alias("month")).agg(
+        F.count("*").alias("plays"), F.min("played_at").alias("first")
+    )
+    credits = w.bridge_track_artist.select("track_id", "artist_id").join(w.dim_artist.select("artist_id", "artist_name"), "artist_id")
+    monthly = (
+        per_track.join(credits, "track_id")
+        .groupBy("artist_name", "month")
+        .agg(F.sum("plays").alias("total_plays"), F.min("first").alias("first"))
+    )
+    # At most one row per calendar month of the history in each window.
+    so_far = Window.partitionBy("artist_name").orderBy("month")
+    return monthly.select(
+        "artist_name",
+        F.first("first").over(so_far).alias("first_played_at"),
+        "month",
+        "total_plays",
+        F.sum("total_plays").over(so_far).alias("plays_to_date"),
+    )
+
+
 def plays_by_context(fact: DataFrame) -> DataFrame:
     """Plays per context type (null is its own group) and distinct non-null context uris."""
     return fact.groupBy("context_type").agg(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from encore.functions.time import utc_date
 from encore.plans.warehouse import Warehouse
-from encore.session import checkpoint_dir
 
 
 def distinct_tracks_per_day(plays: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -22,52 +21,13 @@ def distinct_tracks_per_day(plays: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def _plays_per_name(plays: DataFrame, names: DataFrame) -> DataFrame:
-    return (
-        plays.groupBy("track_id")
-        .agg(F.count("*").alias("plays"))
-        .join(names, "track_id")
-        .groupBy("track_name")
-        .agg(F.sum("plays").alias("plays"))
-    )
-
+def top_track_names(w: Warehouse, n: int = 20, tracked: int = 1_000_000) -> DataFrame:
+    """Estimated top n track names by plays, from one pass over the plays and a sketch of fixed size.
 
-def top_track_names(
-    w: Warehouse,
-    n: int = 20,
-    sample_rows: int = 2_000_000,
-    margin: float = 0.5,
-    min_sampled: int = 1_000,
-    seed: int = 7,
-) -> DataFrame:
-    """Estimated top n track names by plays; every reported value is an exact count.
-
-    A Bernoulli sample of about `sample_rows` plays is counted per name. Every name whose sampled
-    count reaches `margin` times the n-th best sampled count is a candidate (no fixed number of
-    candidates), and only the candidates' plays are counted exactly. A true top name is missed only
-    if the sample underestimates it by half; to keep that out of reach the sample is trusted only
-    when the n-th best name has at least `min_sampled` sampled plays, otherwise (and whenever the
-    history is no larger than the sample) every name is counted exactly.
+    The sketch keeps up to `tracked` names and merges across tasks, so no play is shuffled by name. Counts are
+    exact while there are fewer names than about three quarters of that; beyond it they are off by at most
+    some 4 plays in a million, so within 1% for names with more than 1 play in 2,500.
     """
-    spark = w.fact_play.sparkSession
-    checkpoint_dir(spark)
-    names = w.dim_track.select("track_id", "track_name")
-    total = w.fact_play.count()
-    fraction = min(1.0, sample_rows / total) if total else 1.0
-    nth = None
-    if fraction < 1.0:
-        estimates = _plays_per_name(w.fact_play.sample(fraction=fraction, seed=seed), names).checkpoint()
-        # One number, the n-th best sampled count, comes back to the driver to choose the method.
-        nth = estimates.orderBy(F.desc("plays"), F.asc("track_name")).limit(n).agg(F.min("plays")).first()[0]
-    if nth is None or nth < min_sampled:
-        exact = _plays_per_name(w.fact_play, names)
-    else:
-        candidate_ids = names.join(
-            estimates.where(F.col("plays") >= nth * margin).select("track_name"), "track_name", "left_semi"
-        )
-        exact = _plays_per_name(w.fact_play.join(candidate_ids.select("track_id"), "track_id", "left_semi"), names)
-    return (
-        exact.select("track_name", F.col("plays").cast("double").alias("est_plays"))
-        .orderBy(F.desc("est_plays"), F.asc("track_name"))
-        .limit(n)
-    )
+    named = w.fact_play.join(w.dim_track.select("track_id", "track_name"), "track_id")
+    top = named.agg(F.expr(f"approx_top_k(track_name, {n}, {tracked})").alias("top")).select(F.inline("top"))
+    return top.select(F.col("item").alias("track_name"), F.col("count").cast("double").alias("est_plays"))

@@ -15,8 +15,8 @@ from encore.operators.sequences import balanced_bucket, last_marked, with_previo
 ORDER = ["played_at", "track_id"]
 
 
-def listening_sessions(fact: DataFrame, gap_minutes: int = 30, buckets: int | None = None) -> DataFrame:
-    """Sessions separated by pauses longer than `gap_minutes` (exactly the gap continues one).
+def plays_in_sessions(fact: DataFrame, gap_minutes: int, buckets: int | None) -> DataFrame:
+    """Every play with `_session`, the (played_at, track_id) of the first play of its session.
 
     Each play is compared with the previous play; a longer pause starts a session, and every play
     carries the start of the latest session at or before it. Both scans run per balanced bucket.
@@ -26,11 +26,14 @@ def listening_sessions(fact: DataFrame, gap_minutes: int = 30, buckets: int | No
     rows = with_previous(rows, [], ORDER, F.col("played_at"), bucket, "_prev_at").drop("_bucket")
     gap = F.unix_micros("played_at") - F.unix_micros("_prev_at")
     starts = rows.withColumn("_start", F.col("_prev_at").isNull() | (gap > gap_minutes * 60 * 1_000_000))
-    marked = last_marked(
-        starts, [], ORDER, F.when(F.col("_start"), F.struct(*ORDER)), bucket, "_session"
-    )
+    return last_marked(starts, [], ORDER, F.when(F.col("_start"), F.struct(*ORDER)), bucket, "_session")
+
+
+def listening_sessions(fact: DataFrame, gap_minutes: int = 30, buckets: int | None = None) -> DataFrame:
+    """Sessions separated by pauses longer than `gap_minutes` (exactly the gap continues one)."""
     return (
-        marked.groupBy(F.col("_session.played_at").alias("session_start"))
+        plays_in_sessions(fact, gap_minutes, buckets)
+        .groupBy(F.col("_session.played_at").alias("session_start"))
         .agg(
             F.max("played_at").alias("session_end"),
             F.count("*").alias("plays"),
@@ -39,6 +42,25 @@ def listening_sessions(fact: DataFrame, gap_minutes: int = 30, buckets: int | No
     )
 
 
+def context_sessions(fact: DataFrame, gap_minutes: int = 30, buckets: int | None = None) -> DataFrame:
+    """Sessions by the context of their first play: how many, their plays, and how long they last."""
+    sessions = plays_in_sessions(fact, gap_minutes, buckets).groupBy("_session").agg(
+        F.max("played_at").alias("_end"), F.count("*").alias("_plays")
+    )
+    sessions = sessions.select("_session.*", "_end", "_plays")
+    seconds = seconds_between(F.col("_end"), F.col("played_at"))
+    return (
+        sessions.join(fact.select(*ORDER, "context_type", "context_uri"), ORDER)
+        .groupBy("context_type", "context_uri")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.sum("_plays").alias("plays"),
+            F.avg(seconds).alias("avg_session_seconds"),
+            F.max(seconds).alias("longest_session_seconds"),
+        )
+    )
+
+
 def repeat_streaks(fact: DataFrame, min_plays: int = 3, buckets: int | None = None) -> DataFrame:
     """Maximal runs of consecutive plays of one track (however far apart), of at least `min_plays`."""
     rows = fact.select(*ORDER)

@@ -6,6 +6,7 @@ return the violating rows instead, so a job can name them and refuse to publish.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from encore import schemas
 from encore.operators.sequences import balanced_bucket, with_previous
 from encore.plans.warehouse import Warehouse
+from encore.session import checkpoint_dir
 
 
 class ValidationError(RuntimeError):
@@ -40,11 +42,16 @@ def require_valid(report: DataFrame) -> DataFrame:
     return report
 
 
-def require_empty(violations: DataFrame, what: str, shown: int = 20) -> None:
-    """Fail, naming up to `shown` rows, when a check returned any violation."""
-    sample = violations.take(shown)
-    if sample:
-        raise ValidationError(f"{what}: {len(sample)}+ violating rows, e.g. {[r.asDict() for r in sample]}")
+def require_empty(violations: DataFrame, what: str) -> None:
+    """Fail when a check returned any violation; all of them are saved as a table that the error names."""
+    spark = violations.sparkSession
+    saved = f"{checkpoint_dir(spark)}/violations-{uuid.uuid4().hex}"
+    violations.write.parquet(saved)
+    rows = spark.read.schema(violations.schema).parquet(saved)
+    count = rows.count()
+    if count:
+        first = [r.asDict() for r in rows.take(20)]
+        raise ValidationError(f"{what}: {count} violating rows, all saved in {saved}; the first are {first}")
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ SCALES = ["sf0.001", "sf0.01", "odd"]
 
 
 def canon(text) -> str | None:
-    return None if text is None else json.dumps(json.loads(text) if isinstance(text, str) else text, sort_keys=True)
+    return json.dumps(json.loads(text) if isinstance(text, str) else text, sort_keys=True)
 
 
 @pytest.fixture(scope="module", params=SCALES)
@@ -206,7 +206,7 @@ def test_approximate_top_names_with_a_small_sample(spark, folder):
     w = jobs.warehouse_of(spark, folder)
     exact = dict(spark_rows(analytics.track_name_totals(w).select("track_name", "total_plays")))
     top = spark_rows(analytics.top_track_names(w))
-    got = spark_rows(approximate.top_track_names(w, 20, sample_rows=max(1, len(exact)) * 2))
+    got = spark_rows(approximate.top_track_names(w, 20))
     assert len(got) == len(top)
     nth = top[-1][1]
     for name, est in got:

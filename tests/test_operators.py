@@ -109,12 +109,11 @@ def test_connected_components_on_made_up_graph(spark):
     assert same_rows(got, want)
 
 
-def test_approximate_top_names_sampled_path(spark):
+def test_approximate_top_names(spark):
     from encore.plans import approximate
     from encore.plans.warehouse import Warehouse
 
-    # Made-up history: 40 names with well separated play counts, large enough that a 30% sample
-    # keeps over a thousand plays of the 20th name, so the sampled path is taken.
+    # Made-up history: 40 names with well separated play counts.
     rng = random.Random(11)
     counts = {f"song {i:02d}": 2000 + 400 * i for i in range(40)}
     rows = []
@@ -127,7 +126,7 @@ def test_approximate_top_names_sampled_path(spark):
     dim = spark.createDataFrame([(k.replace(" ", "-"), k) for k in counts], "track_id string, track_name string")
     empty = spark.createDataFrame([], "x string")
     w = Warehouse(empty, empty, dim, empty, fact)
-    got = spark_rows(approximate.top_track_names(w, 20, sample_rows=int(len(rows) * 0.3)))
+    got = spark_rows(approximate.top_track_names(w, 20))
     want = sorted(((k, float(v)) for k, v in counts.items()), key=lambda kv: (-kv[1], kv[0]))[:20]
     assert got == want
 
