@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.llm.scratch import use_checkpoints
+from encore.llm.scratch import broadcast_if_small, use_checkpoints
 
 # Documents of a source are ordered by a hash; its leading bits cut them into this many bins.
 _BIN_BITS = 12
@@ -110,9 +110,7 @@ def turn(key: str, seed: int) -> Column:
 
 def _with_plan(rows: DataFrame, plan: DataFrame, *columns: str, source: str = "source") -> DataFrame:
     """Add a source's plan to its rows; the plan is broadcast while it is small."""
-    side = plan.select(F.col("source").alias("_s"), *columns)
-    if plan.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
-        side = F.broadcast(side)
+    side = broadcast_if_small(plan.select(F.col("source").alias("_s"), *columns), BROADCAST_SOURCES)
     return rows.join(side, rows[source].eqNullSafe(side["_s"])).drop("_s")
 
 

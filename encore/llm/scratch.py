@@ -10,6 +10,7 @@ import uuid
 from types import TracebackType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.session import checkpoint_dir
 
@@ -45,3 +46,8 @@ class Scratch:
 
     def __exit__(self, kind: type[BaseException] | None, error: BaseException | None, trace: TracebackType | None) -> None:
         remove(self.spark, self.root)
+
+
+def broadcast_if_small(side: DataFrame, rows: int) -> DataFrame:
+    """`side` marked for broadcast if it has at most `rows` rows; otherwise Spark picks a join that shuffles."""
+    return F.broadcast(side) if side.limit(rows + 1).count() <= rows else side

@@ -9,13 +9,17 @@ segment gives both sets an equal signature.
 * Allocation by cost: a band has more segments than may differ, and every set leaves out the surplus ones
   that would bring the most false candidates: empty segments, then those made up of frequent shingles
   alone. Both sets order signatures alike, so the cheapest one that they share is always kept by both.
+* Every set keeps a few signatures more than it must. Two similar sets then share that many more, so a pair
+  that shares fewer, as unrelated texts with a common passage do, is no candidate. How many signatures a
+  pair must share stands in the lowest bits of the signature itself.
 * Small sets may differ in one shingle only. They use a single segment with its one-deletion
   neighbourhood: the whole set, and the set without each of its shingles.
 
 Every candidate pair is verified on the full sets. Within a group of texts that share a signature, all are
-first compared with one of them, which joins most copies at once; only texts that are still apart are then
-compared with each other. No group is expanded into all its pairs, and no link between components is
-missed. Sets are held as 64-bit hashes; texts with equal sets are one node throughout.
+first compared with one of them, which joins most copies at once. In large groups that are still apart, all
+are then compared with a random one for each signature, some times over. Only texts that remain apart are
+compared with each other, so no group of copies is expanded into all its pairs, and no link between
+components is missed. Sets are held as 64-bit hashes; texts with equal sets are one node throughout.
 """
 
 from __future__ import annotations
@@ -25,12 +29,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from encore.llm import text
-from encore.llm.scratch import Scratch, use_checkpoints
+from encore.llm.scratch import Scratch, broadcast_if_small, use_checkpoints
 from encore.operators.components import linked_components
 
 WIDTH = 5
@@ -39,7 +42,13 @@ WIDTH = 5
 FREQUENT_SHARE = 0.002
 COMPARED_TEXTS = 2000
 # Surplus segments as a share of those that may differ, and the least number of them.
-SURPLUS, LEAST_SURPLUS = 0.3, 3
+SURPLUS, LEAST_SURPLUS = 0.4, 4
+# Signatures that a set keeps beyond the least number, as a share of those that may differ.
+EXTRA, MOST_EXTRA = 0.1, 200
+# Up to this many keys (some 50 MB), the documents whose sets are needed are picked by a broadcast.
+BROADCAST_KEYS = 1_000_000
+# Groups of more nodes than this are joined by random comparisons first, in at most so many rounds.
+LARGE_GROUP, ROUNDS = 40, 2
 # Each size band reaches from one power of this to the next.
 BAND = 2.0
 
@@ -106,6 +115,11 @@ def may_differ(a: float, b: float, threshold: float) -> int:
     return int((a + b) * (1 - threshold) / (1 + threshold) + 1e-9)
 
 
+def needing(count: int, keys: np.ndarray) -> np.ndarray:
+    """Signatures of which a pair must share `count`."""
+    return keys & ~np.uint64(255) | np.uint64(count)
+
+
 def signatures(shingles: np.ndarray, frequent: np.ndarray, threshold: float) -> np.ndarray:
     """The signatures of one set, at least one of which any similar set has too."""
     n = len(shingles)
@@ -122,7 +136,7 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, threshold: float) ->
         spread = text.mix(shingles ^ tag)
         if most <= 1:
             whole = spread.sum(dtype=np.uint64)
-            out.append(text.mix(np.append(whole - spread, whole) ^ tag) if most else text.mix(np.atleast_1d(whole ^ tag)))
+            out.append(needing(1, text.mix((np.append(whole - spread, whole) if most else np.atleast_1d(whole)) ^ tag)))
             continue
         segments = most + 1 + max(LEAST_SURPLUS, int(SURPLUS * most))
         at = (spread % np.uint64(segments)).astype(np.int64)
@@ -134,7 +148,8 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, threshold: float) ->
         rare = np.bincount(at[~frequent], minlength=segments)
         # Costliest last: empty segments, then those without a rare shingle; ties by the signature itself.
         cost = np.where(sizes == 0, 2, np.where(rare == 0, 1, 0))
-        out.append(keys[np.lexsort((keys, cost))[: differ + 1]])
+        extra = min(MOST_EXTRA, max(1, int(EXTRA * most)))
+        out.append(needing(1 + extra, keys[np.lexsort((keys, cost))[: differ + 1 + extra]]))
     return np.concatenate(out)
 
 
@@ -196,12 +211,18 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
         )
         group = Window.partitionBy("signature")
         shared = signed.select("signature", "node", F.min("node").over(group).alias("hub"), F.max("node").over(group).alias("top"))
-        shared = scratch.save(shared.where(F.col("hub") < F.col("top")).drop("top").distinct(), "shared")
+        shared = scratch.save(shared.where(F.col("hub") < F.col("top")).drop("top").distinct(), "shared_by_any")
+        need = F.col("signature").bitwiseAND(255)
+        able = shared.groupBy("node", need.alias("need")).count().where("count >= need").select("node").distinct()
+        shared = scratch.save(shared.join(able, "node", "left_semi"), "shared")
 
         keys = described.groupBy("node").agg(F.min("key").alias("key"))
-        wanted = keys.join(shared.select("node").distinct(), "node", "left_semi").select("key")
-        sets = texts.join(wanted, "key", "left_semi").select("text").mapInArrow(full_sets, "node bigint, held binary")
-        sets = scratch.save(sets.dropDuplicates(["node"]), "sets")
+        wanted = scratch.save(keys.join(able, "node", "left_semi").select("key"), "wanted")
+        sets = texts.join(broadcast_if_small(wanted, BROADCAST_KEYS), "key", "left_semi").select("text")
+        sets = scratch.save(sets.mapInArrow(full_sets, "node bigint, held binary").dropDuplicates(["node"]), "sets")
+
+        def candidates(pairs: DataFrame) -> DataFrame:
+            return pairs.groupBy("src", "dst", need.alias("need")).count().where("count >= need").select("src", "dst").distinct()
 
         def verified(pairs: DataFrame, name: str) -> DataFrame:
             a = sets.select(F.col("node").alias("src"), F.col("held").alias("a_held"))
@@ -209,19 +230,32 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
             pairs = pairs.join(a, "src").join(b, "dst").select("src", "dst", "a_held", "b_held")
             return scratch.save(pairs.mapInArrow(partial(similar, threshold=threshold), "src bigint, dst bigint"), name)
 
-        to_hub = shared.where("node != hub").select(F.col("hub").alias("src"), F.col("node").alias("dst")).distinct()
-        links = verified(to_hub, "hub_links")
-        parts = linked_components(links).checkpoint()
-
-        # Groups that are not one component yet: compare their members across components.
-        part = F.coalesce("component", "node").alias("part")
-        apart = shared.join(parts.withColumnRenamed("id", "node"), "node", "left").select("signature", "node", "hub", part)
-        mixed = apart.groupBy("signature").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-        apart = scratch.save(apart.join(mixed.select("signature"), "signature", "left_semi"), "apart")
-        left = apart.select("signature", "hub", F.col("node").alias("src"), F.col("part").alias("src_part"))
+        to_hub = shared.where("node != hub").select(F.col("hub").alias("src"), F.col("node").alias("dst"), "signature")
+        links = verified(candidates(to_hub), "hub_links")
+
+        def still_apart(groups: DataFrame, name: str) -> DataFrame:
+            """Groups whose nodes are not all linked yet, with each node's component and the group's size."""
+            parts = linked_components(links).withColumnRenamed("id", "node")
+            known = groups.select("signature", "node").join(parts, "node", "left")
+            known = known.withColumn("part", F.coalesce("component", "node"))
+            mixed = known.groupBy("signature").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("size"))
+            return scratch.save(known.join(mixed.where("low < high").select("signature", "size"), "signature"), name)
+
+        apart = still_apart(shared, "apart")
+        for turn in range(ROUNDS):
+            large = apart.where(F.col("size") > LARGE_GROUP)
+            if large.isEmpty():
+                break
+            chance = F.xxhash64("node", "signature", F.lit(turn))
+            hubs = large.groupBy("signature").agg(F.min_by(F.struct("node", "part"), chance).alias("hub"))
+            pairs = large.join(hubs, "signature").where("part != hub.part")
+            pairs = pairs.select(F.least("node", "hub.node").alias("src"), F.greatest("node", "hub.node").alias("dst")).distinct()
+            links = links.unionByName(verified(pairs, f"random_links_{turn}"))
+            apart = still_apart(apart, f"apart_{turn}")
+        left = apart.select("signature", F.col("node").alias("src"), F.col("part").alias("src_part"))
         right = apart.select("signature", F.col("node").alias("dst"), F.col("part").alias("dst_part"))
-        rest = left.join(right, "signature").where("src < dst and src_part != dst_part and src != hub").select("src", "dst")
-        links = links.unionByName(verified(rest.distinct(), "other_links"))
+        rest = left.join(right, "signature").where("src < dst and src_part != dst_part")
+        links = links.unionByName(verified(candidates(rest), "other_links"))
 
         final = linked_components(links).withColumnRenamed("id", "node")
         nodes = keys.where("node is not null").join(final, "node", "left")
