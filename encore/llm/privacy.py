@@ -130,7 +130,7 @@ def find_personal_data(
     held = near.select("entity", "key", "version").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     wanted = broadcast_if_small(pairs.select("value").distinct(), BROADCAST_TERMS)
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("value"))
-    known = words.join(wanted, "value").groupBy("value").agg(F.count("*").alias("with_term"))
+    known = words.groupBy("value").agg(F.count("*").alias("with_term")).join(wanted, "value")
     total = F.lit(float(max(2, texts.count())))
     told = F.log(total * F.col("both") / (F.col("with_term") * F.col("with_entity"))) / F.log(total / F.col("with_entity"))
     telling = pairs.join(held, "entity").join(known, "value").where(told >= disclosure).select("entity", "value")
