@@ -8,9 +8,9 @@ counts that Spark can combine before it shuffles them:
 1. Each start belongs to the bucket of its string's anchor, the 32 bytes in it that have the least hash. Equal
    strings have equal anchors at equal distances. Neighbouring starts mostly share an anchor, so a run of
    them is one row: the anchor's hash, and a hash of all bytes that the run's strings cover.
-2. A bucket with one row holds no repeat. If all its rows cover equal bytes, all their starts repeat.
-3. The rows of other buckets are cut into shorter runs, whose buckets are the bytes that all strings of a run
-   have in common, and then into single starts.
+2. Where rows of a bucket cover equal bytes, all their starts repeat. A bucket with one row holds no repeat.
+3. If a bucket holds different bytes, one row of each kind is cut into shorter runs, whose buckets are the bytes
+   that all strings of a run have in common, and in a last round into single starts.
 
 Hashes have 64 bits.
 """
@@ -23,17 +23,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm import text
-from encore.llm.scratch import Scratch, broadcast_if_small, use_checkpoints
+from encore.llm.scratch import Scratch, use_checkpoints
 
 ANCHOR_BYTES = 32
 # Starts in a run, in the rounds after the first.
 RUNS = (32, 1)
-# Up to this many documents (some 100 MB with their runs), runs reach their texts by a broadcast.
-BROADCAST_DOCUMENTS = 200_000
+# Up to this many runs (some 20 MB), they reach their texts by a broadcast.
+BROADCAST_RUNS = 500_000
 _RUN = "bucket bigint, covered bigint, anchor int, low int, high int"
 
 
@@ -139,25 +139,35 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", colu
 
     def with_runs(runs: DataFrame, how: str) -> DataFrame:
         """Texts with the list of their runs; the list is part of its document and no longer than it."""
+        runs = runs.checkpoint()
         listed = runs.groupBy("key", "version").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("runs"))
-        listed = listed.withColumnRenamed("key", "_key").withColumnRenamed("version", "_version").checkpoint()
+        listed = listed.withColumnRenamed("key", "_key").withColumnRenamed("version", "_version")
+        listed = F.broadcast(listed) if runs.count() <= BROADCAST_RUNS else listed
         same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("version") == F.col("_version"))
-        return texts.join(broadcast_if_small(listed, BROADCAST_DOCUMENTS), same, how).select("key", "version", "text", "runs")
+        return texts.join(listed, same, how).select("key", "version", "text", "runs")
 
+    place = F.struct("key", "version", "anchor", "low", "high")
     with Scratch(spark) as scratch:
         repeated, runs = [], scratch.save(texts.mapInArrow(partial(anchored_runs, length=length), schema), "runs")
         for size in (*RUNS, None):
-            buckets = runs.groupBy("bucket").agg(
-                F.count("*").alias("rows"), F.min("covered").alias("least"), F.max("covered").alias("most")
-            )
-            met = runs.join(buckets.where("rows > 1"), "bucket")
-            met = scratch.save(met.select("key", "version", "anchor", "low", "high", (F.col("least") == F.col("most")).alias("equal")), f"met-{size}")
-            repeated.append(met.where("equal"))
+            kinds = runs.groupBy("bucket", "covered").agg(F.count("*").alias("rows"), F.min(place).alias("first"))
+            kinds = scratch.save(kinds, f"kinds-{size}")
+            equal = runs.join(kinds.where("rows > 1").select("bucket", "covered"), ["bucket", "covered"])
+            repeated.append(equal.select("key", "version", "anchor", "low", "high"))
             if size is None:
                 break
-            cut = with_runs(met.where("not equal"), "inner").mapInArrow(partial(shorter_runs, length=length, size=size), schema)
-            runs = scratch.save(cut, f"runs-{size}")
-        found = repeated[0].unionByName(repeated[1]).unionByName(repeated[2])
+            several = kinds.groupBy("bucket").count().where("count > 1").select("bucket")
+            cut = with_runs(kinds.join(several, "bucket").select("first.*"), "inner")
+            runs = scratch.save(cut.mapInArrow(partial(shorter_runs, length=length, size=size), schema), f"runs-{size}")
+        # Single starts side by side become one run again: their distance to their number among them is the same.
+        single = repeated.pop().select("key", "version", "low", F.floor(F.col("low") / 64).alias("part")).distinct()
+        number = F.row_number().over(Window.partitionBy("key", "version", "part").orderBy("low"))
+        single = single.withColumn("run", F.col("low") - number).groupBy("key", "version", "part", "run").agg(
+            F.min("low").alias("low"), F.max("low").alias("high")
+        )
+        found = single.select("key", "version", F.col("low").alias("anchor"), "low", "high")
+        for runs in repeated:
+            found = found.unionByName(runs)
         marked = with_runs(found, "left")
     return marked.mapInArrow(
         partial(without_repeats, length=length), f"key {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
