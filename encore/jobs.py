@@ -1,8 +1,8 @@
 """Reports and jobs over a folder of tables, one function per question, each `(spark, tables_dir)`.
 
-`tables_dir` holds `play_pages.parquet`, `top_track_pages.parquet` and `staged_plays.parquet`. Each
-function builds a lazy DataFrame from those tables; nothing is collected. Warehouse questions work on
-the warehouse that a first load of the staged plays builds, stamped with `INITIAL_LOAD_TS`.
+`tables_dir` holds `play_pages.parquet`, `top_track_pages.parquet` and `staged_plays.parquet`. Most
+functions only build a plan; rankings, sessions, streaks, components and the writing jobs run jobs of
+their own first. Warehouse questions work on the warehouse that a first load of the staged plays builds, stamped with `INITIAL_LOAD_TS`.
 """
 
 from __future__ import annotations
