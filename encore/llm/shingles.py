@@ -18,8 +18,9 @@ segment gives both sets an equal signature.
 Every candidate pair is verified on the full sets. Within a group of texts that share a signature, all are
 first compared with one of them, which joins most copies at once. In large groups that are still apart, all
 are then compared with a random one for each signature, some times over. Only texts that remain apart are
-compared with each other, unless shingles that no other text of such groups holds rule that out. So no group of copies is expanded into all its pairs, and no link between
-components is missed. Sets are held as 64-bit hashes; texts with equal sets are one node throughout.
+compared with each other, in large groups only if short summaries of both sets allow that they are similar.
+So no group of copies is expanded into all its pairs, and no link between components is missed. Sets are
+held as 64-bit hashes; texts with equal sets are one node throughout.
 """
 
 from __future__ import annotations
@@ -49,8 +50,10 @@ EXTRA, MOST_EXTRA = 0.1, 200
 BROADCAST_KEYS = 1_000_000
 # Groups of more nodes than this are joined by random comparisons first, in at most so many rounds.
 LARGE_GROUP, ROUNDS = 40, 2
-# So many signatures of a set in large groups are listed beside it; lists of up to so many sets (some 20 MB) are broadcast.
+# So many signatures of a set in large groups are listed beside it; lists of up to so many sets (some 30 MB) are broadcast.
 HEADS, BROADCAST_HEADS = 16, 100_000
+# Words of 64 parities that tell how much two sets differ at least.
+PARITIES = 16
 # Each size band reaches from one power of this to the next.
 BAND = 2.0
 
@@ -169,23 +172,25 @@ def signature_rows(batches: Iterator[pa.RecordBatch], common, threshold: float)
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(nodes)], ["signature", "node"])
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of `PARITIES` x 64 parts of the universe holds an odd number of the set's shingles, as bits.
+
+    Each shingle that only one of two sets holds changes one bit, so the sets differ in at least as many
+    shingles as their bits do.
+    """
+    part = (text.mix(shingles ^ np.uint64(0x8CB92BA72F3D8DD7)) % np.uint64(64 * PARITIES)).astype(np.int64)
+    return np.packbits(np.bincount(part, minlength=64 * PARITIES) % 2 == 1).view(np.int64)
+
+
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's node with its whole set."""
+    """Each text's node with its whole set, the set's size and its parities."""
     for block in text.blocks(batches):
         sets = shingle_sets(block)
         nodes = pa.array([set_node(s) for s in sets], pa.int64())
         held = pa.array([s.tobytes() for s in sets], pa.binary())
-        yield pa.RecordBatch.from_arrays([nodes, held], ["node", "held"])
-
-
-def held_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row (shingle, node) for every shingle of every set."""
-    for batch in batches:
-        for first in range(0, batch.num_rows, 100):
-            part = batch.slice(first, 100)
-            sets = [np.frombuffer(x.as_buffer(), np.int64) for x in part.column("held")]
-            nodes = np.repeat(np.asarray(part.column("node")), [len(s) for s in sets])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets)), pa.array(nodes)], ["shingle", "node"])
+        sizes = pa.array([len(s) for s in sets], pa.int64())
+        odd = pa.array([parities(s) for s in sets], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([nodes, held, sizes, odd], ["node", "held", "n", "odd"])
 
 
 def similar(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -231,7 +236,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
         keys = described.groupBy("node").agg(F.min("key").alias("key"))
         wanted = scratch.save(keys.join(able, "node", "left_semi").select("key"), "wanted")
         sets = texts.join(broadcast_if_small(wanted, BROADCAST_KEYS), "key", "left_semi").select("text")
-        sets = scratch.save(sets.mapInArrow(full_sets, "node bigint, held binary").dropDuplicates(["node"]), "sets")
+        sets = scratch.save(sets.mapInArrow(full_sets, "node bigint, held binary, n bigint, odd array<bigint>").dropDuplicates(["node"]), "sets")
 
         def candidates(pairs: DataFrame) -> DataFrame:
             return pairs.groupBy("src", "dst", need.alias("need")).count().where("count >= need").select("src", "dst").distinct()
@@ -264,26 +269,25 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
             pairs = pairs.select(F.least("node", "hub.node").alias("src"), F.greatest("node", "hub.node").alias("dst")).distinct()
             links = links.unionByName(verified(pairs, f"random_links_{turn}"))
             apart = still_apart(apart, f"apart_{turn}")
-        # Two sets can have no more in common than either holds besides the shingles that are its own alone.
-        crowded = sets.join(apart.where(F.col("size") > LARGE_GROUP).select("node").distinct(), "node", "left_semi")
-        holders = crowded.mapInArrow(held_shingles, "shingle bigint, node bigint").groupBy("shingle")
-        own = holders.agg(F.count("*").alias("nodes"), F.min("node").alias("node")).where("nodes = 1").groupBy("node").agg(F.count("*").alias("own"))
-        crowded = crowded.select("node", (F.length("held") / 8).cast("bigint").alias("n")).join(own, "node", "left")
-        crowded = crowded.select("node", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
         # Similar sets share `need` signatures, so they still meet if both leave out all but one of so many, the largest groups first.
         costliest = F.row_number().over(Window.partitionBy("node", need).orderBy(F.desc("size"), F.desc("signature")))
         apart = scratch.save(apart.withColumn("place", costliest).where(F.col("place") >= need), "apart_reduced")
-        # A pair is compared once, not once for each signature: where both list the same one first.
-        listed = apart.join(crowded, "node").groupBy("node", "n", "common").agg(F.sort_array(F.collect_list("signature")).alias("heads"))
-        listed = scratch.save(listed.withColumn("heads", F.slice("heads", 1, HEADS)), "listed")
-        apart = apart.join(broadcast_if_small(listed, BROADCAST_HEADS), "node", "left")
-        names = ("node", "part", "n", "common", "heads")
-        left, right = (apart.select("signature", *(F.col(c).alias(f"{side}_{c}") for c in names)) for side in ("src", "dst"))
+        # In large groups a pair is compared once, where both list the same signature first, and only if the
+        # parities of the two sets allow that they are similar.
+        crowded = apart.where(F.col("size") > LARGE_GROUP).select("node").distinct()
+        heads = F.slice(F.sort_array(F.collect_list("signature")), 1, HEADS).alias("heads")
+        listed = apart.join(crowded, "node", "left_semi").groupBy("node").agg(heads).join(sets.drop("held"), "node")
+        listed = broadcast_if_small(scratch.save(listed, "listed"), BROADCAST_HEADS)
+        left, right = (
+            apart.join(listed, "node", "left").select("signature", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "part", "n", "odd", "heads")))
+            for side in ("src", "dst")
+        )
         percent = round(threshold * 100)
-        enough = F.least("src_common", "dst_common") * (100 + percent) >= percent * (F.col("src_n") + F.col("dst_n"))
-        rest = left.join(right, "signature").where("src_node < dst_node and src_part != dst_part")
+        differ = sum((F.bit_count(F.col("src_odd")[i].bitwiseXOR(F.col("dst_odd")[i])) for i in range(PARITIES)), F.lit(0))
+        allowed = differ * (100 + percent) <= (F.col("src_n") + F.col("dst_n")) * (100 - percent)
         first = F.coalesce(F.array_min(F.array_intersect("src_heads", "dst_heads")), "signature") == F.col("signature")
-        rest = rest.where(F.coalesce(enough, F.lit(True)) & first).select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst"))
+        rest = left.join(right, "signature").where("src_node < dst_node and src_part != dst_part")
+        rest = rest.where(F.coalesce(allowed, F.lit(True)) & first).select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst"))
         links = links.unionByName(verified(rest.distinct(), "other_links"))
 
         final = linked_components(links).withColumnRenamed("id", "node")

@@ -72,6 +72,38 @@ def test_similar_sets_share_enough_signatures():
                 assert any((both & np.uint64(255) == n).sum() >= n for n in np.unique(both & np.uint64(255))), (size, gone, extra)
 
 
+def test_near_duplicates_in_large_groups(spark):
+    """Made-up versions of one text, more and less changed, so that many pairs lie close to the threshold."""
+    rng = random.Random(8)
+    base = " ".join(made_up(7, 6)).split()
+    versions = []
+    for n in range(400):
+        words = list(base)
+        for place in rng.sample(range(len(words)), n % 8):
+            words[place] = rng.choice(["left", "out", f"new{n}"])
+        versions.append(words)
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in versions]
+    label = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            both = len(a & b)
+            if label[i] != label[j] and 100 * both >= 80 * (len(a) + len(b) - both):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(versions)], "doc_id bigint, text string")
+    assert len(set(label)) > 20
+    assert {r.doc_id: r.component_id for r in shingles.near_duplicates(docs).collect()} == dict(enumerate(label))
+
+
+def test_parities_never_exceed_the_difference():
+    rng = np.random.default_rng(2)
+    for size in (1, 9, 150, 5000):
+        a = np.unique(rng.integers(0, 2**63, size, np.uint64))
+        b = np.unique(np.append(a[size // 4 :], rng.integers(0, 2**63, size // 3, np.uint64)))
+        bits = int(np.bitwise_count((shingles.parities(a) ^ shingles.parities(b)).view(np.uint64)).sum())
+        assert bits <= len(np.setxor1d(a, b))
+
+
 def test_remove_repeats(docs, texts, empty):
     length = 100
     data = [(t or "").encode() for t in texts]
