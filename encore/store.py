@@ -51,11 +51,12 @@ class Store:
         return self.inputs.get(name) or os.path.join(self.root, name)
 
     def exists(self, name: str) -> bool:
+        """Whether the table was written; what a killed first write leaves (`_temporary`) does not count."""
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name), "_SUCCESS")) or (
-            fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
+            fs.exists(hpath) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(hpath))
         )
 
     def read(self, name: str, with_state: bool = False) -> DataFrame:
