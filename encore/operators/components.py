@@ -1,7 +1,7 @@
 """Connected components of a graph given as DataFrames of nodes and edges.
 
-Repeated contraction: every node joins the neighbour that comes first in an order drawn anew each round
-(itself, if it comes first), joined nodes become one, and edges inside a node disappear. Each round removes
+Repeated contraction: every node joins the neighbour that comes first in an order drawn anew each round after
+the first (itself, if it comes first), joined nodes become one, and edges inside a node disappear. Each round removes
 a constant share of the nodes on average, whatever the graph's shape, so long chains and large hubs both
 finish in a number of rounds that grows with the logarithm of the graph. Rounds are few aggregations and
 joins on node ids, whose large keys Spark can combine or split; each is checkpointed, so that the plan
@@ -31,22 +31,16 @@ def linked_components(edges: DataFrame) -> DataFrame:
     """Each node that has an edge to another (`id`) with the least id of its component (`component`)."""
     checkpoint_dir(edges.sparkSession)
     live = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
-    labels, turn = None, 0
-    while labels is None or not live.isEmpty():
-        turn += 1
-        order = F.xxhash64("dst", F.lit(turn))
+    rounds: list[DataFrame] = []
+    while not rounds or not live.isEmpty():
+        # Edges often form stars around the least member of a group, which the order of the ids joins at once.
+        chance = [F.lit(len(rounds))] if rounds else None
+        order, own = (F.xxhash64(c, *chance) if chance else F.lit(0) for c in ("dst", "src"))
         both = live.unionByName(live.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         first = both.groupBy("src").agg(F.min_by("dst", F.struct(order, F.col("dst"))).alias("dst"))
-        itself = F.struct(F.xxhash64("src", F.lit(turn)), F.col("src"))
-        joined = first.select(
-            F.col("src").alias("id"), F.when(F.struct(order, F.col("dst")) < itself, F.col("dst")).otherwise(F.col("src")).alias("into")
-        ).checkpoint()
-        if labels is None:
-            labels = joined.withColumnRenamed("into", "component")
-        else:
-            step = joined.select(F.col("id").alias("component"), "into")
-            labels = labels.join(step, "component", "left").select("id", F.coalesce("into", "component").alias("component"))
-            labels = labels.checkpoint()
+        earlier = F.struct(order, F.col("dst")) < F.struct(own, F.col("src"))
+        joined = first.select(F.col("src").alias("id"), F.when(earlier, F.col("dst")).otherwise(F.col("src")).alias("into")).checkpoint()
+        rounds.append(joined)
         live = (
             live.join(joined.select(F.col("id").alias("src"), F.col("into").alias("_s")), "src")
             .join(joined.select(F.col("id").alias("dst"), F.col("into").alias("_d")), "dst")
@@ -55,6 +49,12 @@ def linked_components(edges: DataFrame) -> DataFrame:
             .distinct()
             .checkpoint()
         )
+    # Follow the rounds from the last and smallest one back to the first, which holds every node.
+    labels = rounds.pop().withColumnRenamed("into", "component")
+    for joined in reversed(rounds):
+        later = labels.withColumnRenamed("id", "into")
+        labels = joined.join(later, "into", "left").select("id", F.coalesce("component", "into").alias("component"))
+    labels = labels.checkpoint()
     least = labels.groupBy("component").agg(F.min("id").alias("_least"))
     return labels.join(least, "component").select("id", F.col("_least").alias("component"))
 
