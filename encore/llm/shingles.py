@@ -248,16 +248,22 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
             return scratch.save(pairs.mapInArrow(partial(similar, threshold=threshold), "src bigint, dst bigint"), name)
 
         to_hub = shared.where("node != hub").select(F.col("hub").alias("src"), F.col("node").alias("dst"), "signature")
-        links = verified(candidates(to_hub), "hub_links")
+
+        def joined(links: DataFrame, name: str) -> DataFrame:
+            return scratch.save(linked_components(links).withColumnRenamed("id", "node"), name)
+
+        def with_parts(links: DataFrame) -> DataFrame:
+            """New links together with one for each node that earlier ones joined to its component."""
+            return links.unionByName(parts.select(F.col("component").alias("src"), F.col("node").alias("dst")))
 
         def still_apart(groups: DataFrame, name: str) -> DataFrame:
             """Groups whose nodes are not all linked yet, with each node's component and the group's size."""
-            parts = linked_components(links).withColumnRenamed("id", "node")
             known = groups.select("signature", "node").join(parts, "node", "left")
             known = known.withColumn("part", F.coalesce("component", "node"))
             mixed = known.groupBy("signature").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("size"))
             return scratch.save(known.join(mixed.where("low < high").select("signature", "size"), "signature"), name)
 
+        parts = joined(verified(candidates(to_hub), "hub_links"), "hub_parts")
         apart = still_apart(shared, "apart")
         for turn in range(ROUNDS):
             large = apart.where(F.col("size") > LARGE_GROUP)
@@ -267,7 +273,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
             hubs = large.groupBy("signature").agg(F.min_by(F.struct("node", "part"), chance).alias("hub"))
             pairs = large.join(hubs, "signature").where("part != hub.part")
             pairs = pairs.select(F.least("node", "hub.node").alias("src"), F.greatest("node", "hub.node").alias("dst")).distinct()
-            links = links.unionByName(verified(pairs, f"random_links_{turn}"))
+            parts = joined(with_parts(verified(pairs, f"random_links_{turn}")), f"random_parts_{turn}")
             apart = still_apart(apart, f"apart_{turn}")
         # Similar sets share `need` signatures, so they still meet if both leave out all but one of so many, the largest groups first.
         costliest = F.row_number().over(Window.partitionBy("node", need).orderBy(F.desc("size"), F.desc("signature")))
@@ -288,9 +294,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
         first = F.coalesce(F.array_min(F.array_intersect("src_heads", "dst_heads")), "signature") == F.col("signature")
         rest = left.join(right, "signature").where("src_node < dst_node and src_part != dst_part")
         rest = rest.where(F.coalesce(allowed, F.lit(True)) & first).select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst"))
-        links = links.unionByName(verified(rest.distinct(), "other_links"))
-
-        final = linked_components(links).withColumnRenamed("id", "node")
+        final = joined(with_parts(verified(rest.distinct(), "other_links")), "final_parts")
         nodes = keys.where("node is not null").join(final, "node", "left")
         nodes = nodes.withColumn("component", F.coalesce("component", "node"))
         least = nodes.groupBy("component").agg(F.min("key").alias("component_id"))
