@@ -48,8 +48,9 @@ SURPLUS, LEAST_SURPLUS = 0.4, 4
 EXTRA, MOST_EXTRA = 0.1, 200
 # Up to this many keys (some 50 MB), the documents whose sets are needed are picked by a broadcast.
 BROADCAST_KEYS = 1_000_000
-# Groups of more nodes than this are joined by random comparisons first, in at most so many rounds.
-LARGE_GROUP, ROUNDS = 40, 2
+# Groups of more nodes than this are joined by random comparisons first, in at most so many rounds, and only as
+# long as a round settles this share of what is apart. What stays apart is compared in full either way.
+LARGE_GROUP, ROUNDS, WORTHWHILE = 40, 2, 0.1
 # So many signatures of a set in large groups are listed beside it; lists of up to so many sets (some 30 MB) are broadcast.
 HEADS, BROADCAST_HEADS = 16, 100_000
 # Words of 64 parities that tell how much two sets differ at least.
@@ -274,7 +275,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
             pairs = large.join(hubs, "signature").where("part != hub.part")
             pairs = pairs.select(F.least("node", "hub.node").alias("src"), F.greatest("node", "hub.node").alias("dst")).distinct()
             parts = joined(with_parts(verified(pairs, f"random_links_{turn}")), f"random_parts_{turn}")
-            apart = still_apart(apart, f"apart_{turn}")
+            before, apart = apart.count(), still_apart(apart, f"apart_{turn}")
+            if apart.count() > (1 - WORTHWHILE) * before:
+                break
         # Similar sets share `need` signatures, so they still meet if both leave out all but one of so many, the largest groups first.
         costliest = F.row_number().over(Window.partitionBy("node", need).orderBy(F.desc("size"), F.desc("signature")))
         apart = scratch.save(apart.withColumn("place", costliest).where(F.col("place") >= need), "apart_reduced")
