@@ -56,9 +56,13 @@ def fit_ftrl(
 
 def train(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", column: str = "text", *,
-    max_rows: int = 20_000, bits: int = 20, alpha: float = 0.1, beta: float = 1.0, l1: float = 4.0, l2: float = 1.0, epochs: int = 3,
+    max_rows: int = 20_000, bits: int = 20, alpha: float = 3.0, beta: float = 1.0, l1: float = 6.0, l2: float = 0.0, epochs: int = 5,
 ) -> ToxicityModel:
-    """Fit on at most `max_rows` labelled documents, chosen by a hash of their key."""
+    """Fit on at most `max_rows` labelled documents, chosen by a hash of their key.
+
+    The defaults had the least log loss in cross-validation, on 2,400 as on 12,400 labelled documents. A small
+    `alpha` learns too slowly to use words that stand in few documents, such as those of rarer languages.
+    """
     size = (1 << bits) + 1
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

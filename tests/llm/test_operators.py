@@ -188,6 +188,18 @@ def test_personal_data(spark):
     assert rows[0].clean == "Write  at [email] " and rows[20].clean == "a plain text"
 
 
+def test_toxicity_by_words_of_few_documents(spark):
+    """Made-up texts, a tenth of them toxic by two of 24 made-up words; each such word stands in few documents."""
+    rng = random.Random(11)
+    rows = [(i, t, int(i % 10 == 0)) for i, t in enumerate(made_up(10, 2000, 60))]
+    rows = [(i, " ".join([*t.split(), *rng.sample([f"vile{n}" for n in range(24)], 2)]) if bad else t, bad) for i, t, bad in rows]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.train(docs, docs.where("doc_id < 1500").select("doc_id", "toxic"))
+    found = {r.doc_id for r in toxicity.score(docs, model).where("doc_id >= 1500 and score >= 0.5").collect()}
+    toxic = {i for i, _, bad in rows if bad and i >= 1500}
+    assert len(found & toxic) >= 0.9 * len(toxic) and len(found - toxic) <= 2
+
+
 def test_classifiers(spark, empty):
     rng = random.Random(4)
     plain = made_up(6, 300, 30)
