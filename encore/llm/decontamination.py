@@ -6,7 +6,7 @@ so one threshold suits long and short items. Retrieval is a block-max search: it
 each with the highest weight of every term in it, and a block is opened only if the passage's terms
 could lift one of its items over the threshold. No item above the threshold is missed. Passages overlap by
 half of their length, and the longest item fits into that half. Retrieved items are then verified word by
-word: the passage's stretch must hold enough of the question and of the answer.
+word: the passage's stretch must hold enough of the question and, if the benchmark has answers, of the answer.
 
 The index is built for a limited number of items at a time and broadcast; further items are searched
 in further rounds, so the size of a broadcast does not depend on the number of items.
@@ -50,13 +50,12 @@ class BenchmarkIndex:
 
 
 def build_index(ids: list, texts: list[str], answers: list[str | None]) -> BenchmarkIndex:
-    """Index items by their words. Without answers of their own, the last quarter of the words counts as one."""
+    """Index items by their words. An item without an answer is a question as a whole."""
     split, lengths = [], []
     for question, answer in zip(texts, answers, strict=True):
         batch = pa.RecordBatch.from_arrays([pa.array([question, answer or ""])], ["text"])
         found = text.words(next(text.blocks([batch], size=1 << 40)), text.ALPHANUMERIC)
-        n = len(found.hashes)
-        lengths.append(int(found.bounds[1]) if answer else n - n // 4)
+        lengths.append(int(found.bounds[1]))
         split.append(found.hashes)
     items = np.repeat(np.arange(len(ids)), [len(w) for w in split])
     words = np.concatenate(split) if split else np.zeros(0, np.uint64)
@@ -109,10 +108,10 @@ def retrieve(index: BenchmarkIndex, passages: np.ndarray, terms: np.ndarray, thr
     return pairs[good] // n, (pairs[good] % n).astype(int), scores[good]
 
 
-def held_share(words: np.ndarray, part: np.ndarray) -> float:
-    """Share of `part`'s pairs of neighbouring words that stand side by side in `words` too."""
+def held_share(words: np.ndarray, part: np.ndarray) -> float | None:
+    """Share of `part`'s pairs of neighbouring words that stand side by side in `words` too; None if it has no words."""
     if len(part) < 2:
-        return float(np.isin(part, words).mean()) if len(part) else 1.0
+        return float(np.isin(part, words).mean()) if len(part) else None
     factor = np.uint64(0xA0761D6478BD642F)
     return float(np.isin(part[:-1] * factor + part[1:], words[:-1] * factor + words[1:]).mean())
 
@@ -123,7 +122,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, threshold: float = 0.6, que
     """One row per document and test item that it holds: the keys, `score`, `question_share` and `answer_share`.
 
     `threshold` is the share of an item's BM25 weight that a passage must reach; `question` and `answer`
-    are the shares of the item's neighbouring words that the passage must hold.
+    are the shares of the item's neighbouring words that the passage must hold. Items without an answer are
+    judged by all of their words together, and their `answer_share` is null.
 
     Case, punctuation and white space make no difference. Null and empty texts hold nothing, and null or
     wordless items are held by nothing. Each of several equal items, and each of several equal documents,
@@ -173,12 +173,12 @@ def _searcher(shared, key: str, item_key: str, item_type: pa.DataType, threshold
                 stop = min(found.bounds[row + 1], found.bounds[row] + (p - first[row] + 1) * step)
                 cut = index.question_lengths[item]
                 shares = [held_share(found.hashes[begin:stop], w) for w in np.split(index.item_words[item], [cut])]
-                if shares[0] >= question and shares[1] >= answer:
+                if all(share is None or share >= least for share, least in zip(shares, (question, answer), strict=True)):
                     rows.append((row, item, score, *shares))
             if rows:
                 row, item, *values = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [block.rows.column(key).take(pa.array(row)), pa.array([index.ids[i] for i in item], item_type), *map(pa.array, values)],
+                    [block.rows.column(key).take(pa.array(row)), pa.array([index.ids[i] for i in item], item_type), *(pa.array(v, pa.float64()) for v in values)],
                     [key, item_key, "score", "question_share", "answer_share"],
                 )
 

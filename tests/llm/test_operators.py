@@ -131,6 +131,21 @@ def test_find_leaks(spark, docs, texts, empty):
     assert decontamination.find_leaks(empty, items).count() == decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_find_leaks_of_items_cut_short(spark):
+    """A made-up item of 40 words, of which texts hold the first or the last 80 %, or only the first half."""
+    words = [f"w{n}" for n in range(40)]
+    parts = [words[:32], words[8:], words[:20]]
+    docs = spark.createDataFrame([(i, f"before {' '.join(w)} after") for i, w in enumerate(parts)], "doc_id int, text string")
+    items = spark.createDataFrame(
+        [(1, " ".join(words), " ".join(words[:30]), " ".join(words[30:])), (2, "other words", "other words", None)],
+        "item_id int, text string, question string, answer string",
+    )
+    found = decontamination.find_leaks(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.answer_share) for r in found} == {(0, 1, None), (1, 1, None)}
+    answered = decontamination.find_leaks(docs, items, item_text="question", item_answer="answer").collect()
+    assert {(r.doc_id, r.item_id) for r in answered} == {(1, 1)}
+
+
 def test_near_duplicate_embeddings(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((300, 16))
