@@ -17,8 +17,11 @@ from encore.session import checkpoint_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language: those without text or letters."""
-    found = language.annotate(docs, language.train(docs))
+    """Drop documents in no known language: those without text or letters, also if no document has a label to learn from."""
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.annotate(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 
