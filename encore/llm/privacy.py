@@ -1,14 +1,16 @@
 r"""Personal data: patterns for direct identifiers, and terms that give them away.
 
-Emails, IP addresses, card numbers and phone numbers are found by pattern. A name or a place beside them
-can reveal the same person though it fits no pattern. How much it does is measured on the corpus: a term
-that stands near an entity discloses
+Emails, IP addresses, card numbers and phone numbers are found by pattern. A name or a place in the same
+document can reveal the same person though it fits no pattern. How much it does is measured on the corpus:
+a term discloses
 
-    log(N * both / (term * entity)) / log(N / entity)
+    1 + log(both / term) / log(N / entity)
 
-of the entity's information, where N, `term`, `entity` and `both` count documents. A term found only with
-one entity discloses all of it (1), one that is common everywhere nothing. Terms near an entity
-are removed if they exceed a threshold; patterns are generalised to the name of their kind.
+of an entity's information, where N, `term`, `entity` and `both` count documents. A term found only with
+one entity discloses all of it (1), one that is common everywhere nothing. Small counts are corrected
+twice: the first document that a term shares with an entity is no evidence, and a term must share more
+documents with it than any word of the corpus would by chance. Terms that exceed a threshold are removed
+wherever they stand; patterns are generalised to the name of their kind.
 
 All of it is built-in functions. Positions count characters (code points), and ends are exclusive.
 """
@@ -32,8 +34,6 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "term"]
 WORD = r"\p{L}[\p{L}\p{M}'-]*+"
-# Characters on either side of an entity in which terms are looked for.
-REACH = 60
 BROADCAST_TERMS = 200_000
 
 
@@ -89,26 +89,32 @@ def _span(s: Column, number: int, kind: str) -> Column:
     return F.struct(s["start"].alias("start"), *named)
 
 
-def nearby_terms(text: Column, span: Column) -> Column:
-    """Words within `REACH` characters of a span, as structs (start, end, value); words cut by the reach are left out."""
+def words_beside(text: Column) -> Column:
+    """The words of a text in order, lower-cased, without those inside emails (no other pattern has letters)."""
+    return F.regexp_extract_all(F.lower(F.regexp_replace(text, PATTERNS["email"], " ")), F.lit(WORD), F.lit(0))
 
-    def side(low: Column, high: Column) -> Column:
-        words = located(F.substring(text, low + 1, high - low), WORD)
-        whole = F.filter(words, lambda w: ((w["start"] > 0) | (low == 0) | (low == span["end"])) & ((w["end"] < high - low) | (high == span["start"])))
-        return F.transform(
-            whole, lambda w: F.struct((w["start"] + low).alias("start"), (w["end"] + low).alias("end"), F.lower(w["value"]).alias("value"))
-        )
 
-    return F.concat(side(F.greatest(span["start"] - REACH, F.lit(0)), span["start"]), side(span["end"], span["end"] + REACH))
+def places_of(text: Column, terms: Column) -> Column:
+    """Where the words in `terms` (lower-cased) stand, as spans of kind `term`."""
+    found = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    pieces = F.slice(F.arrays_zip(F.split(text, WORD, -1).alias("gap"), found.alias("value")), 1, F.size(found))
+    none = F.lit([]).cast("array<struct<start:int,kind_no:int,end:int,kind:string,value:string>>")
 
+    def add(done: Column, piece: Column) -> Column:
+        start = done["at"] + F.length(piece["gap"])
+        end, value = start + F.length(piece["value"]), F.lower(piece["value"])
+        place = F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
+        spans = F.when(F.array_contains(terms, value), F.concat(done["spans"], F.array(_span(place, KINDS.index("term"), "term"))))
+        return F.struct(end.alias("at"), spans.otherwise(done["spans"]).alias("spans"))
+
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
 
-def find_personal_data(
-    docs: DataFrame, *, disclosure: float = 0.9, support: int = 3, key: str = "doc_id", column: str = "text"
-) -> DataFrame:
+
+def find_personal_data(docs: DataFrame, *, disclosure: float = 0.9, key: str = "doc_id", column: str = "text") -> DataFrame:
     """One row per row of `docs`: the key, `text`, and `spans` (start, kind_no, end, kind, value) in order.
 
-    A term is a span of kind `term` where it stands near an entity, if it discloses at least `disclosure`
-    of that entity and does so in at least `support` different surroundings; copies of a passage count once.
+    A word is a span of kind `term`, in every document, if it discloses at least `disclosure` of some entity.
+    Copies of a document count once as evidence, and most near copies do.
 
     Null and empty texts have no spans. Rows that repeat a key are searched one by one, but share their
     terms. An empty table gives an empty result. Columns other than the key and the text are ignored.
@@ -117,33 +123,37 @@ def find_personal_data(
     texts = docs.select(F.col(key).alias("key"), F.coalesce(column, F.lit("")).alias("text"))
     texts = texts.withColumn("version", F.xxhash64("text"))
     found = texts.withColumn("base", entities(F.col("text")))
-    # Only documents with an entity go on, without their texts.
-    near = found.where(F.size("base") > 0).select("key", "version", "text", F.explode("base").alias("s"))
-    near = near.select("key", "version", "s", F.explode(nearby_terms(F.col("text"), F.col("s"))).alias("term"), F.xxhash64(
-        F.substring("text", F.greatest(F.col("s.start") - REACH, F.lit(0)) + 1, F.col("s.end") - F.col("s.start") + 2 * REACH)
-    ).alias("around"))
-    near = near.select("key", "version", F.col("s.value").alias("entity"), "term", "around").checkpoint()
-
-    pairs = near.groupBy("entity", F.col("term.value").alias("value")).agg(
-        F.count_distinct("around").alias("surroundings"), F.count_distinct("version", "key").alias("both")
-    ).where(F.col("surroundings") >= support).checkpoint()
-    held = near.select("entity", "key", "version").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    wanted = broadcast_if_small(pairs.select("value").distinct(), BROADCAST_TERMS)
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("value"))
-    known = words.groupBy("value").agg(F.count("*").alias("with_term")).join(wanted, "value")
-    total = F.lit(float(max(2, texts.count())))
-    told = F.log(total * F.col("both") / (F.col("with_term") * F.col("with_entity"))) / F.log(total / F.col("with_entity"))
-    telling = pairs.join(held, "entity").join(known, "value").where(told >= disclosure).select("entity", "value")
-
-    term = F.struct(F.col("term.start").alias("start"), F.col("term.end").alias("end"), F.col("term.value").alias("value"))
-    added = near.withColumn("value", F.col("term.value")).join(telling, ["entity", "value"], "left_semi")
-    added = added.groupBy(F.col("key").alias("_key"), F.col("version").alias("_version")).agg(
-        F.collect_set(_span(term, KINDS.index("term"), "term")).alias("terms")
+
+    # Copies agree in the least hash of their word pairs, near copies mostly; other texts hardly ever.
+    words = words_beside(F.col("text"))
+    pair_hashes = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.xxhash64(a, b))
+    holders = found.where(F.size("base") > 0).select(
+        "key", "version", F.array_min(pair_hashes).alias("origin"), F.array_distinct(words).alias("words"),
+        F.array_distinct(F.transform("base", lambda s: s["value"])).alias("held"),
     ).checkpoint()
+    # An entity of one origin has no term with evidence, so only the others meet the words of their documents.
+    held = holders.select("origin", F.explode("held").alias("entity")).groupBy("entity").agg(F.count_distinct("origin").alias("with_entity"))
+    held = broadcast_if_small(held.where("with_entity > 1").checkpoint(), BROADCAST_TERMS)
+    shared = holders.select("origin", "words", F.explode("held").alias("entity")).join(held.select("entity"), "entity")
+    pairs = shared.select("entity", "origin", F.explode("words").alias("value")).groupBy("entity", "value", "origin").agg(F.count("*").alias("n"))
+    pairs = pairs.groupBy("entity", "value").agg(F.count("*").alias("both"), F.sum("n").alias("rows")).where("both > 1").checkpoint()
+
+    in_texts = texts.select("key", "version", F.explode(F.array_distinct(words)).alias("value"))
+    known = in_texts.groupBy("value").agg(F.count("*").alias("with_term")).where("with_term > 1").checkpoint()
+    total, tested = F.lit(float(texts.count())), F.lit(float(max(1, known.count())))
+    # Documents of one origin count once among those with the term, too.
+    apart = F.col("with_term") - F.col("rows") + F.col("both")
+    rarity = F.log(total / F.col("with_entity"))
+    tells = F.log((F.col("both") - 1) / (apart - 1)) >= (disclosure - 1) * rarity
+    beyond_chance = F.col("both") * rarity > F.log(tested)
+    telling = pairs.join(held, "entity").join(known, "value").where(tells & beyond_chance).select("value").distinct().checkpoint()
+
+    added = in_texts.join(broadcast_if_small(telling, BROADCAST_TERMS), "value")
+    added = added.groupBy(F.col("key").alias("_key"), F.col("version").alias("_version")).agg(F.collect_set("value").alias("terms")).checkpoint()
     same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("version") == F.col("_version"))
     joined = found.join(broadcast_if_small(added, BROADCAST_TERMS), same, "left")
     # A word inside another entity is covered already.
-    extra = F.filter("terms", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
+    extra = F.filter(places_of(F.col("text"), F.col("terms")), lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
     spans = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", extra)))
     return joined.select(F.col("key").alias(key), "text", spans.alias("spans"))
 

@@ -203,6 +203,17 @@ def test_personal_data(spark):
     assert rows[0].clean == "Write  at [email] " and rows[20].clean == "a plain text"
 
 
+def test_terms_that_reveal_personal_data(spark):
+    """Made-up people and addresses: a name far from the address, in three texts with it and one without."""
+    filler = made_up(20, 700)
+    lines = [f"Quintus {filler[0]} q.rufus@mail.example.org", f"q.rufus@mail.example.org {filler[1]} Quintus", f"Quintus {filler[2]} q.rufus@mail.example.org", f"{filler[3]} Quintus"]
+    # One text and its copy hold another address; their words are no evidence.
+    lines += [f"Livia {filler[4]} l.drusa@mail.example.org"] * 2 + filler[5:]
+    found = privacy.find_personal_data(spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string"))
+    terms = {(r.doc_id, s.value) for r in found.collect() for s in r.spans if s.kind == "term"}
+    assert terms == {(i, "quintus") for i in range(4)}
+
+
 def test_toxicity_by_words_of_few_documents(spark):
     """Made-up texts, a tenth of them toxic by two of 24 made-up words; each such word stands in few documents."""
     rng = random.Random(11)
