@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, embeddings, language, mixing, privacy, repeats, sharding, shingles, toxicity
+from encore.llm import (
+    alignment,
+    decontamination,
+    embeddings,
+    language,
+    licences,
+    mixing,
+    privacy,
+    repeats,
+    sharding,
+    shingles,
+    toxicity,
+    whitening,
+)
 from encore.operators.ranking import global_rank
 
 SHARDS = [f"shard-{i:02d}" for i in range(64)]
@@ -89,3 +104,36 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(privacy.listed(base), 256).alias("base_sha256"), privacy.listed(F.col("spans")).alias("spans")
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer lie over each other in every document.
+
+    `tokenizers` is the folder of their files, by default the one that TOKENIZER_DIR names.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokens(
+        read(spark, folder, "documents"), os.path.join(tokenizers, "byte_bpe_50k.json"), os.path.join(tokenizers, "piece_bpe_32k.model")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their 32 main components, each with a deviation of 1."""
+    return whitening.whiten(read(spark, folder, "embeddings"))
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or quotes; the score is the share of a licence text that it holds, 1 if it names one."""
+    found = licences.find_licences(read(spark, folder, "documents"))
+    labels = {name: F.array_sort(F.array_distinct(x)) for name, x in (
+        ("base_labels", F.col("named.label")), ("labels", F.concat("named.label", "spans.label")))}
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("named").cast("bigint").alias("n_base"),
+        F.array_min("named.low").alias("first_word"),
+        F.array_max("named.low").alias("last_word"),
+        *(F.array_join(x, ",").alias(name) for name, x in labels.items()),
+        F.when(F.size("named") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.covered"), F.lit(0.0))).alias("score"),
+        "spans",
+    )
