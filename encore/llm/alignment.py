@@ -32,6 +32,8 @@ from encore.llm.scratch import Scratch, use_checkpoints
 
 # Text bytes that are aligned together; larger blocks share more pieces and take more memory.
 BLOCK_BYTES = 1 << 24
+# Distinct pieces that are aligned in one go, and text bytes whose pairs are counted in one go.
+SLICE_PIECES, SLICE_BYTES = 1 << 15, 1 << 20
 COUNTS = ("n_a", "n_b", "n_groups", "n_overlaps", "n_links")
 _HELD = "array<struct<pair: bigint, docs: int>>"
 
@@ -207,6 +209,18 @@ def align(pieces: pa.Array, with_: Tokenizers) -> Aligned:
     return Aligned(sound, counts, listed, links)
 
 
+def align_in_slices(pieces: pa.Array, with_: Tokenizers) -> Aligned:
+    """`align` for many pieces, with the memory for a few."""
+    found = [align(pieces.slice(low, SLICE_PIECES), with_) for low in range(0, max(1, len(pieces)), SLICE_PIECES)]
+    owners = [x.links.owner + i * SLICE_PIECES for i, x in enumerate(found)]
+    return Aligned(
+        np.concatenate([x.sound for x in found]),
+        {c: np.concatenate([x.counts[c] for x in found]) for c in COUNTS},
+        pa.concat_arrays([x.listed for x in found]),
+        Links(np.concatenate(owners), *(np.concatenate([x.links[i] for x in found]) for i in (1, 2))),
+    )
+
+
 def align_blocks(batches: Iterator[pa.RecordBatch], byte_bpe: bytes, pieces: bytes) -> Iterator[pa.RecordBatch]:
     """A row for each text, and one for each block that lists its linked pairs with the number of texts that hold them.
 
@@ -214,51 +228,49 @@ def align_blocks(batches: Iterator[pa.RecordBatch], byte_bpe: bytes, pieces: byt
     """
     with_ = load(byte_bpe, pieces)
     partition = TaskContext.get().partitionId()
+    names = ["block", "key", *COUNTS, "groups_sha256", "pairs", "times", "held"]
+    held_type = pa.list_(pa.struct([("pair", pa.int64()), ("docs", pa.int32())]))
     for number, block in enumerate(text.blocks(batches, size=BLOCK_BYTES)):
-        rows = len(block.offsets) - 1
         sizes = np.diff(block.offsets)
         starts = word_starts(block.data, block.offsets) if with_.by_words else block.offsets[:-1][sizes > 0]
         coded = as_binary(block.data, np.append(starts, len(block.data))).dictionary_encode()
-        piece = np.asarray(coded.indices).astype(np.int64)
-        owner = np.searchsorted(block.offsets, starts, "right") - 1
-        found = align(coded.dictionary, with_)
-        sound = sizes > 0
-        sound[owner[~found.sound[piece]]] = False
-        kept = sound[owner]
-        piece, owner = piece[kept], owner[kept]
-        counts = [np.bincount(owner, found.counts[c][piece], rows).astype(np.int64) for c in COUNTS]
-        listed, at = buffer_of(found.listed.take(pa.array(piece)))
-        ends = at[np.cumsum(np.bincount(owner, minlength=rows))]
-        listed, begin, digests = memoryview(np.ascontiguousarray(listed)), 0, []
-        for end in ends.tolist():
-            digests.append(hashlib.sha256(listed[begin : end - 1]).hexdigest() if end > begin else "")
-            begin = end
-
-        # Pairs of each text: those of its distinct pieces, added up.
-        pairs, pair = np.unique(found.links.pair, return_inverse=True)
+        piece_of = np.asarray(coded.indices)
+        found = align_in_slices(coded.dictionary, with_)
+        pairs, pair_of = np.unique(found.links.pair, return_inverse=True)
         per_piece = np.bincount(found.links.owner, minlength=len(coded.dictionary))
-        held, often = np.unique(owner * len(per_piece) + piece, return_counts=True)
-        owner, piece = held // max(1, len(per_piece)), held % max(1, len(per_piece))
-        source, link = spread((np.cumsum(per_piece) - per_piece)[piece], per_piece[piece])
-        held, inverse = np.unique(owner[source] * len(pairs) + pair[link], return_inverse=True)
-        times = np.bincount(inverse, often[source] * found.links.times[link], len(held)).astype(np.int64)
-        owner, pair = held // max(1, len(pairs)), held % max(1, len(pairs))
-        docs = np.bincount(pair, minlength=len(pairs))
-        bounds = pa.array(np.searchsorted(owner, np.arange(rows + 1)).astype(np.int32))
-        lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (pair.astype(np.int32), times)]
-        block_id = pa.array(np.full(rows, partition << 32 | number))
-        yield pa.RecordBatch.from_arrays(
-            [block_id, block.rows.column("key"), *map(pa.array, counts), pa.array(digests), *lists, pa.nulls(rows, _held_type())],
-            ["block", "key", *COUNTS, "groups_sha256", "pairs", "times", "held"],
-        )
+        first_link = np.cumsum(per_piece) - per_piece
+        docs = np.zeros(len(pairs), np.int64)
+        block_id, keys, low = partition << 32 | number, block.rows.column("key"), 0
+        while low < len(sizes):
+            high = max(low + 1, int(np.searchsorted(block.offsets, block.offsets[low] + SLICE_BYTES, "right")) - 1)
+            here = slice(*np.searchsorted(starts, block.offsets[[low, high]]))
+            piece, owner = piece_of[here].astype(np.int64), np.searchsorted(block.offsets, starts[here], "right") - 1 - low
+            rows = high - low
+            broken = np.zeros(rows, bool)
+            broken[owner[~found.sound[piece]]] = True
+            piece, owner = piece[~broken[owner]], owner[~broken[owner]]
+            counts = [pa.array(np.bincount(owner, found.counts[c][piece], rows).astype(np.int64)) for c in COUNTS]
+            listed, at = buffer_of(found.listed.take(pa.array(piece)))
+            ends = at[np.cumsum(np.bincount(owner, minlength=rows))].tolist()
+            listed = memoryview(np.ascontiguousarray(listed))
+            digests = [hashlib.sha256(listed[i : j - 1]).hexdigest() if i < j else "" for i, j in zip([0, *ends[:-1]], ends, strict=True)]
+
+            # Pairs of each text: those of its distinct pieces, added up.
+            held, often = np.unique(owner * len(per_piece) + piece, return_counts=True)
+            owner, piece = np.divmod(held, max(1, len(per_piece)))
+            source, link = spread(first_link[piece], per_piece[piece])
+            held, inverse = np.unique(owner[source] * len(pairs) + pair_of[link], return_inverse=True)
+            times = np.bincount(inverse, often[source] * found.links.times[link], len(held)).astype(np.int64)
+            owner, pair = np.divmod(held, max(1, len(pairs)))
+            docs += np.bincount(pair, minlength=len(pairs))
+            bounds = pa.array(np.searchsorted(owner, np.arange(rows + 1)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (pair.astype(np.int32), times)]
+            columns = [keys.slice(low, rows), *counts, pa.array(digests), *lists]
+            yield pa.RecordBatch.from_arrays([pa.array([block_id] * rows), *columns, pa.nulls(rows, held_type)], names)
+            low = high
         values = pa.StructArray.from_arrays([pa.array(pairs), pa.array(docs.astype(np.int32))], ["pair", "docs"])
-        one = pa.ListArray.from_arrays(pa.array([0, len(pairs)], pa.int32()), values)
-        empty = [pa.nulls(1, x.type) for x in (block.rows.column("key"), *map(pa.array, counts), pa.array(digests), *lists)]
-        yield pa.RecordBatch.from_arrays([block_id[:1], *empty, one], ["block", "key", *COUNTS, "groups_sha256", "pairs", "times", "held"])
-
-
-def _held_type() -> pa.DataType:
-    return pa.list_(pa.struct([("pair", pa.int64()), ("docs", pa.int32())]))
+        listed = pa.ListArray.from_arrays(pa.array([0, len(pairs)], pa.int32()), values)
+        yield pa.RecordBatch.from_arrays([pa.array([block_id]), *(pa.nulls(1, x.type) for x in columns), listed], names)
 
 
 def add_counts(texts: pa.Table, pairs: pa.Table) -> pa.Table:
