@@ -31,7 +31,7 @@ from encore.llm import text
 from encore.llm.scratch import Scratch, use_checkpoints
 
 # Text bytes that are aligned together; larger blocks share more pieces and take more memory.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 # Distinct pieces that are aligned in one go, and text bytes whose pairs are counted in one go.
 SLICE_PIECES, SLICE_BYTES = 1 << 15, 1 << 20
 COUNTS = ("n_a", "n_b", "n_groups", "n_overlaps", "n_links")
