@@ -1,8 +1,9 @@
 """Reports and jobs over a folder of tables, one function per question, each `(spark, tables_dir)`.
 
-`tables_dir` holds `play_pages.parquet`, `top_track_pages.parquet` and `staged_plays.parquet`. Most
-functions only build a plan; rankings, sessions, streaks, components and the writing jobs run jobs of
-their own first. Warehouse questions work on the warehouse that a first load of the staged plays builds, stamped with `INITIAL_LOAD_TS`.
+`tables_dir` holds `play_pages.parquet`, `top_track_pages.parquet`, `top_artist_pages.parquet`, `staged_plays.parquet`,
+`play_states.parquet` and `regional_charts.parquet`. Most functions only build a plan; rankings, sessions, streaks,
+components and the writing jobs run jobs of their own first. The writing jobs fill a store of their own, seeded from `tables_dir`,
+and return the table they wrote; `encore.runs` has the same jobs for a store that lasts. Warehouse questions work on the warehouse that a first load of the staged plays builds, stamped with `INITIAL_LOAD_TS`.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import runs
+from encore.functions.time import utc_date
 from encore.plans import (
     analytics,
     approximate,
@@ -19,12 +21,13 @@ from encore.plans import (
     ingest,
     listening,
     quality,
+    regional,
     top_lists,
     warehouse,
 )
 from encore.session import checkpoint_dir
 from encore.sources import landed
-from encore.store import Store, initialise_staging, shared_dir
+from encore.store import Store, initialise_staging, temporary_store
 from encore.streaming import landing
 
 # Load time of the first warehouse load over the staging table (the start of the landed history).
@@ -87,7 +90,14 @@ def normalize_plays(spark: SparkSession, root: str) -> DataFrame:
     return _deliveries(spark, root, distinct=True).drop("fetched_at")
 
 
-def ingest_recently_played(spark: SparkSession, root: str) -> DataFrame:
+def unreadable_pages(spark: SparkSession, root: str) -> DataFrame:
+    return landed.unreadable_pages(
+        landed.play_pages(spark, root), landed.top_track_pages(spark, root), landed.top_artist_pages(spark, root)
+    )
+
+
+def staging_after_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """What `ingest_recently_played` leaves in staging, as a plan that writes nothing."""
     return ingest.merge_staged_plays(landed.staged_plays(spark, root), _merge_input(spark, root))
 
 
@@ -236,6 +246,10 @@ def artist_first_plays(spark: SparkSession, root: str) -> DataFrame:
     return analytics.artist_first_plays(warehouse_of(spark, root))
 
 
+def plays_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.plays_by_genre(warehouse_of(spark, root), top_lists.artist_snapshot_rows(landed.top_artist_pages(spark, root)))
+
+
 def artist_track_counts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.artist_track_counts(warehouse_of(spark, root))
 
@@ -243,10 +257,6 @@ def artist_track_counts(spark: SparkSession, root: str) -> DataFrame:
 # Top-track snapshots -----------------------------------------------------------------------------
 
 
-def ingest_top_tracks(spark: SparkSession, root: str) -> DataFrame:
-    return top_lists.snapshot_rows(landed.top_track_pages(spark, root))
-
-
 def top_track_rank_history(spark: SparkSession, root: str) -> DataFrame:
     return top_lists.rank_history(landed.top_track_pages(spark, root))
 
@@ -280,7 +290,8 @@ def dim_track_history(spark: SparkSession, root: str) -> DataFrame:
     return quality.dim_track_history(warehouse.parse_payloads(landed.staged_plays(spark, root)))
 
 
-def daily_run(spark: SparkSession, root: str) -> DataFrame:
+def fact_after_daily_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The fact that `daily_run` leaves, computed for all days at once by a plan that writes nothing."""
     return daily.daily_fact(
         landed.play_pages(spark, root), landed.top_track_pages(spark, root), landed.staged_plays(spark, root),
         INITIAL_LOAD_TS,
@@ -288,7 +299,7 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging_fact_context_diffs(spark: SparkSession, root: str) -> DataFrame:
-    return quality.context_diffs(ingest_recently_played(spark, root), daily_run(spark, root))
+    return quality.context_diffs(staging_after_ingest(spark, root), fact_after_daily_runs(spark, root))
 
 
 # Listening behaviour and estimates ---------------------------------------------------------------
@@ -302,6 +313,10 @@ def context_sessions(spark: SparkSession, root: str) -> DataFrame:
     return listening.context_sessions(warehouse_of(spark, root).fact_play)
 
 
+def track_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return listening.track_transitions(warehouse_of(spark, root).fact_play)
+
+
 def repeat_streaks(spark: SparkSession, root: str) -> DataFrame:
     return listening.repeat_streaks(warehouse_of(spark, root).fact_play)
 
@@ -326,23 +341,90 @@ def artist_collab_components(spark: SparkSession, root: str) -> DataFrame:
     return collaboration.artist_components(warehouse_of(spark, root))
 
 
-# Jobs that write tables (under the session's shared checkpoint folder) ---------------------------
+# The listener and the country ---------------------------------------------------------------------
+
+
+def heard_before_charts(spark: SparkSession, root: str) -> DataFrame:
+    return regional.heard_before_charts(warehouse_of(spark, root), landed.regional_charts(spark, root))
+
+
+def regional_trend_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return regional.regional_trends(warehouse_of(spark, root), landed.regional_charts(spark, root))
+
+
+def artist_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return regional.artist_affinity(warehouse_of(spark, root), landed.regional_charts(spark, root))
+
+
+def artist_state_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    return regional.artist_state_heatmap(warehouse_of(spark, root), landed.play_states(spark, root))
+
+
+# Jobs that write tables --------------------------------------------------------------------------
+
+
+def ingest_recently_played(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the landed play pages into a table partitioned by play date."""
+    with temporary_store(spark) as store:
+        initialise_staging(store, landed.staged_plays(spark, root))
+        runs.ingest_play_pages(spark, store, landed.play_pages(spark, root))
+        return store.read("staged_plays").checkpoint()
+
+
+def recover_rejected_plays(spark: SparkSession, root: str) -> DataFrame:
+    """After the ingest, stage what only rejected batches delivered and quarantine their failing items."""
+    with temporary_store(spark) as store:
+        pages = landed.play_pages(spark, root)
+        initialise_staging(store, landed.staged_plays(spark, root))
+        runs.ingest_play_pages(spark, store, pages)
+        return runs.recover_rejected_plays(spark, store, pages).checkpoint()
+
+
+def ingest_top_tracks(spark: SparkSession, root: str) -> DataFrame:
+    with temporary_store(spark) as store:
+        runs.ingest_top_track_pages(spark, store, landed.top_track_pages(spark, root))
+        return store.read("top_track_snapshots").checkpoint()
+
+
+def top_artist_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    with temporary_store(spark) as store:
+        runs.ingest_top_artist_pages(spark, store, landed.top_artist_pages(spark, root))
+        return store.read("top_artist_snapshots").checkpoint()
 
 
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Load the staged plays into a fresh warehouse (under the shared folder) and report its sizes."""
-    scratch, _ = landing.scratch_store(spark, shared_dir(spark), "load")
-    store = Store(spark, scratch.root, inputs={"staged_plays": landed.table_path(root, "staged_plays")})
-    return runs.load_warehouse(spark, store, INITIAL_LOAD_TS)
+    """Load the staged plays into a new warehouse and report its sizes."""
+    with temporary_store(spark, inputs={"staged_plays": landed.table_path(root, "staged_plays")}) as store:
+        return runs.load_warehouse(spark, store, INITIAL_LOAD_TS).checkpoint()
 
 
-def _streamed_store(spark: SparkSession, root: str, name: str, load: bool = False) -> tuple[Store, str]:
-    """A fresh store seeded with the staged plays (and, with `load`, their first warehouse load)."""
-    store, checkpoint = landing.scratch_store(spark, shared_dir(spark), name)
+def _run_landed_days(spark: SparkSession, root: str, store: Store) -> None:
+    """Load the staged plays, then run every landed day as the daily job does."""
+    plays, tops = landed.play_pages(spark, root), landed.top_track_pages(spark, root)
     initialise_staging(store, landed.staged_plays(spark, root))
-    if load:
-        runs.load_warehouse(spark, store, INITIAL_LOAD_TS)
-    return store, checkpoint
+    runs.load_warehouse(spark, store, INITIAL_LOAD_TS)
+    for day in runs.fetch_days(plays.select("fetched_at").unionByName(tops.select("fetched_at"))):
+        runs.run_day(spark, store, plays, tops, day)
+
+
+def daily_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily job for every landed day; returns the play fact that it wrote."""
+    with temporary_store(spark) as store:
+        _run_landed_days(spark, root, store)
+        return store.read("fact_play").checkpoint()
+
+
+def load_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily job for every landed day; returns which warehouse rows each load added or changed."""
+    with temporary_store(spark) as store:
+        _run_landed_days(spark, root, store)
+        changes = store.read("load_changes")
+        return changes.select(utc_date("loaded_at").alias("load_date"), *changes.columns[1:]).checkpoint()
+
+
+def dashboard_totals(spark: SparkSession, root: str) -> DataFrame:
+    with temporary_store(spark) as store:
+        return runs.publish_dashboard(store, warehouse_of(spark, root), landed.play_states(spark, root)).checkpoint()
 
 
 def _landed_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -351,27 +433,28 @@ def _landed_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
-    store, checkpoint = _streamed_store(spark, root, "ingest-stream")
-    landing.ingest_stream(spark, _landed_stream(spark, root, "play_pages"), store, checkpoint)
-    return store.read("staged_plays")
+    with temporary_store(spark) as store:
+        initialise_staging(store, landed.staged_plays(spark, root))
+        landing.ingest_stream(spark, _landed_stream(spark, root, "play_pages"), store, f"{store.root}/_progress")
+        return store.read("staged_plays").checkpoint()
 
 
 def stream_plays_per_day(spark: SparkSession, root: str) -> DataFrame:
-    store, checkpoint = _streamed_store(spark, root, "plays-per-day")
-    landing.seed_plays_per_day(store)
-    landing.plays_per_day_stream(spark, _landed_stream(spark, root, "play_pages"), store, checkpoint)
-    return landing.read_plays_per_day(spark, store)
+    with temporary_store(spark) as store:
+        initialise_staging(store, landed.staged_plays(spark, root))
+        landing.seed_plays_per_day(store)
+        landing.plays_per_day_stream(spark, _landed_stream(spark, root, "play_pages"), store, f"{store.root}/_progress")
+        return landing.read_plays_per_day(spark, store).checkpoint()
 
 
 def stream_top_tracks(spark: SparkSession, root: str) -> DataFrame:
-    store, checkpoint = _streamed_store(spark, root, "top-tracks")
-    landing.top_tracks_stream(spark, _landed_stream(spark, root, "play_pages"), store, checkpoint)
-    return landing.read_top_tracks(spark, store, 20)
+    with temporary_store(spark) as store:
+        initialise_staging(store, landed.staged_plays(spark, root))
+        landing.top_tracks_stream(spark, _landed_stream(spark, root, "play_pages"), store, f"{store.root}/_progress")
+        return landing.read_top_tracks(spark, store, 20).checkpoint()
 
 
 def ingest_top_tracks_stream(spark: SparkSession, root: str) -> DataFrame:
-    store, checkpoint = landing.scratch_store(spark, shared_dir(spark), "top-stream")
-    landing.ingest_top_tracks_stream(
-        spark, _landed_stream(spark, root, "top_track_pages"), store, checkpoint
-    )
-    return store.read("top_track_snapshots")
+    with temporary_store(spark) as store:
+        landing.ingest_top_tracks_stream(spark, _landed_stream(spark, root, "top_track_pages"), store, f"{store.root}/_progress")
+        return store.read("top_track_snapshots").checkpoint()

@@ -13,15 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Column, columns: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    df: DataFrame, keys: Sequence[str], order: Column, columns: Sequence[str], order_name: str | None = None
+) -> DataFrame:
     """One row per key: the values of `columns` from the row with the greatest `order`.
 
     `order` must be unique within a key (add tie-breakers to it); rows with a null order are ignored.
     Whole rows are taken from the winner, so a null in the winner stays null. Each column is its
     own `max_by` over the same total order, so all pick the same row, and a column no later step
-    reads is pruned from the aggregation instead of being carried through the shuffle.
+    reads is pruned from the aggregation instead of being carried through the shuffle. `order_name`
+    adds the winner's order.
     """
-    return df.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in columns])
+    kept = [F.max(order).alias(order_name)] if order_name else []
+    return df.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in columns], *kept)
 
 
 def absent_rows(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

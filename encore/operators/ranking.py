@@ -24,27 +24,40 @@ from encore.session import checkpoint_dir
 _PARTITION_SHIFT = 33
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None) -> DataFrame:
+def global_rank(
+    df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None, groups: Sequence[str] = ()
+) -> DataFrame:
     """Add `name` = 1, 2, 3 ... following `order`, which must be a total order (end it with a key).
 
-    Equivalent to `row_number().over(Window.orderBy(*order))`, without the single-partition window.
+    Equivalent to `row_number().over(Window.orderBy(*order))`, without the single-partition window. With
+    `groups` the numbers start anew in each group, and a large group is spread over many partitions too.
     """
     checkpoint_dir(df.sparkSession)
+    keys = [*(F.col(g).asc_nulls_first() for g in groups), *order]
     # Without an explicit count adaptive execution may merge neighbouring ranges of a small input;
     # merged partitions stay contiguous and in order, which is all the numbering needs.
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    ranged = ranged.sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*keys)
     ranged = (
         ranged.withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", _PARTITION_SHIFT))
         .checkpoint()
     )
-    counts = ranged.groupBy("_pid").agg(F.count("*").alias("_rows"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    numbered = ranged.join(F.broadcast(offsets), "_pid")
-    local = F.col("_mid") - F.shiftleft(F.col("_pid"), _PARTITION_SHIFT)
-    return numbered.withColumn(name, (F.col("_offset") + local + 1).cast("bigint")).drop("_mid", "_pid", "_offset")
+    # One row per partition and group in it; each group's rows stand side by side.
+    counts = ranged.groupBy("_pid", *groups).agg(F.count("*").alias("_rows"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col("_pid").alias("_part"),
+        *(F.col(g).alias(f"_group_{g}") for g in groups),
+        (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_offset"),
+    )
+    same = F.col("_pid") == F.col("_part")
+    for g in groups:
+        same &= F.col(g).eqNullSafe(F.col(f"_group_{g}"))
+    # Without groups there is one row per partition.
+    numbered = ranged.join(offsets if groups else F.broadcast(offsets), same)
+    rank = (F.col("_offset") + F.col("_mid") + 1).cast("bigint")
+    return numbered.withColumn(name, rank).drop("_mid", "_pid", "_offset", "_part", *(f"_group_{g}" for g in groups))
 
 
 def top_per_group(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.time import iso_weekday, utc_date, utc_hour, utc_month, zoned_date
+from encore.operators.merge import latest_per_key
 from encore.operators.ranking import global_rank, top_per_group
 from encore.plans.warehouse import Warehouse
 
@@ -296,13 +297,8 @@ def monthly_top_artists(w: Warehouse, k: int = 5) -> DataFrame:
 
 def artist_rank_changes(w: Warehouse) -> DataFrame:
     """Every artist name's rank per month and its rank in the calendar month before."""
-    per = monthly_artist_totals(w)
-    ranked = per.withColumn(
-        "artist_rank",
-        F.row_number()
-        .over(Window.partitionBy("month").orderBy(F.desc("total_plays"), F.asc("artist_name")))
-        .cast("bigint"),
-    )
+    order = [F.desc("total_plays"), F.asc("artist_name")]
+    ranked = global_rank(monthly_artist_totals(w), order, "artist_rank", groups=["month"])
     prev = ranked.select(
         F.add_months("month", 1).alias("month"), "artist_name", F.col("artist_rank").alias("previous_rank")
     )
@@ -311,6 +307,28 @@ def artist_rank_changes(w: Warehouse) -> DataFrame:
     )
 
 
+def plays_by_genre(w: Warehouse, artist_snapshots: DataFrame) -> DataFrame:
+    """Plays per genre, and the artists who bring it; plays without a genre count in one row whose genre is null.
+
+    An artist's genres are those of the latest snapshot row. A play counts once for each distinct genre of
+    its track's artists.
+    """
+    latest = latest_per_key(
+        artist_snapshots, ["artist_id"], F.struct("ingested_at", "batch_id", "time_range", "rank"), ["payload_json"]
+    )
+    genres = F.from_json("payload_json", "struct<genres: array<string>>")["genres"]
+    genres = latest.select("artist_id", F.explode(F.array_distinct(genres)).alias("genre")).where("genre is not null")
+    per_track = w.fact_play.groupBy("track_id").agg(F.count("*").alias("plays"))
+    linked = per_track.join(w.bridge_track_artist.select("track_id", "artist_id"), "track_id").join(genres, "artist_id")
+    tracks = linked.groupBy("genre", "track_id").agg(F.first("plays").alias("plays"))
+    plays = tracks.groupBy("genre").agg(F.sum("plays").alias("total_plays"))
+    artists = linked.groupBy("genre").agg(F.count_distinct("artist_id").alias("artists"))
+    without = per_track.join(tracks, "track_id", "left_anti").agg(F.sum("plays").alias("total_plays")).where("total_plays > 0")
+    return plays.join(artists, "genre").unionByName(
+        without.select(F.lit(None).cast("string").alias("genre"), "total_plays", F.lit(0).cast("bigint").alias("artists"))
+    )
+
+
 def track_discoveries(fact: DataFrame) -> DataFrame:
     """Per UTC month: tracks first played in it, all plays, and plays of those new tracks."""
     per = fact.groupBy("track_id", utc_month("played_at").alias("month")).agg(F.count("*").alias("plays"))

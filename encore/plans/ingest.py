@@ -115,7 +115,21 @@ def normalize_plays(checked: DataFrame, rejected: DataFrame, keep_parse: bool =
     survive. `keep_parse` adds the typed parse `_p` and failure reason `_reason`, which the staging
     table stores so later loads need not parse the JSON again.
     """
-    kept = checked.where(F.col("usable")).join(rejected.select("batch_id"), "batch_id", "left_anti")
+    return _as_deliveries(checked.where(F.col("usable")).join(rejected.select("batch_id"), "batch_id", "left_anti"), keep_parse)
+
+
+def recoverable_plays(checked: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Sound, usable items of rejected batches, like the deliveries of accepted ones (with their parse)."""
+    sound = checked.where(F.col("usable") & F.col("reason").isNull())
+    return _as_deliveries(sound.join(rejected.select("batch_id"), "batch_id", "left_semi"), keep_parse=True)
+
+
+def failing_items(checked: DataFrame) -> DataFrame:
+    """`malformed_items` with the item's text."""
+    return checked.where(F.col("reason").isNotNull()).select(*ITEM_KEY, "reason", "item").dropDuplicates(ITEM_KEY)
+
+
+def _as_deliveries(kept: DataFrame, keep_parse: bool) -> DataFrame:
     extra = [F.col("p").alias("_p"), F.col("reason").alias("_reason")] if keep_parse else []
     return kept.select(
         "batch_id",

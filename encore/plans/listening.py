@@ -61,6 +61,23 @@ def context_sessions(fact: DataFrame, gap_minutes: int = 30, buckets: int | None
     )
 
 
+def track_transitions(fact: DataFrame, gap_minutes: int = 30, buckets: int | None = None) -> DataFrame:
+    """How often each track follows another without a longer pause, and the share among all that follow it."""
+    rows = fact.select(*ORDER)
+    bucket = balanced_bucket(rows, "played_at", buckets)
+    rows = with_previous(rows, [], ORDER, F.struct(*ORDER), bucket, "_prev")
+    gap = F.unix_micros("played_at") - F.unix_micros("_prev.played_at")
+    pairs = (
+        rows.where(gap <= gap_minutes * 60 * 1_000_000)
+        .groupBy(F.col("_prev.track_id").alias("from_id"), F.col("track_id").alias("next_track_id"))
+        .agg(F.count("*").alias("transitions"))
+    )
+    starts = pairs.groupBy(F.col("from_id").alias("track_id")).agg(F.sum("transitions").alias("_all"))
+    return pairs.join(starts, F.col("from_id") == F.col("track_id")).select(
+        "track_id", "next_track_id", "transitions", (F.col("transitions") / F.col("_all")).alias("share")
+    )
+
+
 def repeat_streaks(fact: DataFrame, min_plays: int = 3, buckets: int | None = None) -> DataFrame:
     """Maximal runs of consecutive plays of one track (however far apart), of at least `min_plays`."""
     rows = fact.select(*ORDER)

@@ -79,7 +79,7 @@ def _ts(run_ts: datetime | str | Column) -> Column:
     return F.lit(run_ts).cast("timestamp") if isinstance(run_ts, str) else F.lit(run_ts)
 
 
-def dim_album(plays: DataFrame, run_ts: datetime | str) -> DataFrame:
+def dim_album(plays: DataFrame, run_ts: datetime | str, order_name: str | None = None) -> DataFrame:
     """One row per album id; the payload with the greatest (played_at, track_id) wins."""
     albums = plays.where(I.non_empty(F.col("track.album.id"))).select(
         F.col("track.album.id").alias("album_id"),
@@ -89,7 +89,7 @@ def dim_album(plays: DataFrame, run_ts: datetime | str) -> DataFrame:
         F.struct("played_at", "track_id").alias("_order"),
     )
     won = latest_per_key(
-        albums, ["album_id"], F.col("_order"), ["album_name", "release_date", "release_date_precision"]
+        albums, ["album_id"], F.col("_order"), ["album_name", "release_date", "release_date_precision"], order_name
     )
     return won.withColumn("last_seen_at", _ts(run_ts))
 
@@ -97,7 +97,7 @@ def dim_album(plays: DataFrame, run_ts: datetime | str) -> DataFrame:
 TRACK_ATTRIBUTES = ("track_name", "album_id", "duration_ms", "explicit", "track_number", "disc_number", "is_local")
 
 
-def dim_track(plays: DataFrame, run_ts: datetime | str) -> DataFrame:
+def dim_track(plays: DataFrame, run_ts: datetime | str, order_name: str | None = None) -> DataFrame:
     """One row per track id with the attributes of its latest play; nulls in the winner stay null."""
     flat = plays.select(
         "track_id",
@@ -110,7 +110,8 @@ def dim_track(plays: DataFrame, run_ts: datetime | str) -> DataFrame:
         F.col("track.disc_number").alias("disc_number"),
         F.col("track.is_local").alias("is_local"),
     )
-    won = latest_per_key(flat, ["track_id"], F.col("played_at"), TRACK_ATTRIBUTES)
+    order = F.struct("played_at", "track_id") if order_name else F.col("played_at")
+    won = latest_per_key(flat, ["track_id"], order, TRACK_ATTRIBUTES, order_name)
     return won.withColumn("last_seen_at", _ts(run_ts))
 
 
@@ -139,20 +140,20 @@ def artist_credits(plays: DataFrame) -> DataFrame:
     )
 
 
-def dim_artist(credits: DataFrame, run_ts: datetime | str) -> DataFrame:
+def dim_artist(credits: DataFrame, run_ts: datetime | str, order_name: str | None = None) -> DataFrame:
     """One row per artist id; the credit with the greatest (played_at, track_id, position) names it."""
     won = latest_per_key(
-        credits, ["artist_id"], F.struct("played_at", "track_id", "position"), ["artist_name"]
+        credits, ["artist_id"], F.struct("played_at", "track_id", "position"), ["artist_name"], order_name
     )
     return won.withColumn("last_seen_at", _ts(run_ts))
 
 
-def bridge_track_artist(credits: DataFrame) -> DataFrame:
+def bridge_track_artist(credits: DataFrame, order_name: str | None = None) -> DataFrame:
     """Every (track, artist) pair ever credited; the position comes from the latest credit."""
-    won = credits.groupBy("track_id", "artist_id").agg(
-        F.max_by("position", F.struct("played_at", "position")).alias("artist_order")
-    )
-    return won.select("track_id", "artist_id", F.col("artist_order").cast("int"))
+    order = F.struct("played_at", "track_id", "position")
+    won = latest_per_key(credits, ["track_id", "artist_id"], order, ["position"], order_name)
+    kept = [order_name] if order_name else []
+    return won.select("track_id", "artist_id", F.col("position").cast("int").alias("artist_order"), *kept)
 
 
 def fact_rows(plays: DataFrame, run_ts: datetime | str) -> DataFrame:
@@ -173,14 +174,17 @@ def build_warehouse(staged: DataFrame, run_ts: datetime | str) -> Warehouse:
     return build_warehouse_from_plays(parse_payloads(staged), run_ts)
 
 
-def build_warehouse_from_plays(plays: DataFrame, run_ts: datetime | str) -> Warehouse:
-    """All five tables from parsed payloads (see `parse_payloads`); the fact holds every play."""
+def build_warehouse_from_plays(plays: DataFrame, run_ts: datetime | str, order_name: str | None = None) -> Warehouse:
+    """All five tables from parsed payloads (see `parse_payloads`); the fact holds every play.
+
+    `order_name` adds to all but the fact which play (and credit) each row comes from.
+    """
     credits = artist_credits(plays)
     return Warehouse(
-        dim_album=dim_album(plays, run_ts),
-        dim_artist=dim_artist(credits, run_ts),
-        dim_track=dim_track(plays, run_ts),
-        bridge_track_artist=bridge_track_artist(credits),
+        dim_album=dim_album(plays, run_ts, order_name),
+        dim_artist=dim_artist(credits, run_ts, order_name),
+        dim_track=dim_track(plays, run_ts, order_name),
+        bridge_track_artist=bridge_track_artist(credits, order_name),
         fact_play=fact_rows(plays, run_ts),
     )
 

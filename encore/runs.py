@@ -12,11 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore import schemas
 from encore.functions.time import utc_date
-from encore.operators.merge import replace_by_key
-from encore.plans import ingest, quality, top_lists, warehouse
+from encore.operators.merge import absent_rows
+from encore.plans import dashboard, increment, ingest, quality, top_lists, warehouse
 from encore.session import checkpoint_dir
-from encore.store import Store, staging_in_dates, touched_dates
+from encore.sources.landed import unreadable
+from encore.store import Store, in_dates, staging_in_dates, touched_dates
 
 
 @dataclass(frozen=True)
@@ -29,84 +31,120 @@ class IngestResult:
 def ingest_play_pages(spark: SparkSession, store: Store, pages: DataFrame) -> IngestResult:
     """Stage every accepted batch of `pages`; rejected batches write nothing.
 
+    A response that claims success but cannot be read stops the job before it writes anything.
+
     The parsed, checked items are checkpointed once; verdicts and deliveries both read that copy.
     Re-landed copies of a response are not removed from the pages (that would shuffle the raw
     text): they cannot change the merge, and the counts remove them on the item key.
     """
     checkpoint_dir(spark)
+    quality.require_empty(unreadable(pages), "unreadable responses")
     checked = ingest.checked_items(ingest.play_items(pages, distinct=False)).checkpoint()
     rejected = ingest.rejected_batches(pages, checked).checkpoint()
     deliveries = ingest.normalize_plays(checked, rejected, keep_parse=True)
     dates = touched_dates(deliveries).checkpoint()
     existing = ingest.parsed_staging(staging_in_dates(store, dates))
     merged = ingest.merge_staged_plays(existing, deliveries, keep_state=True)
+    # Noted first: a play that is pending without need costs nothing, one that is not would never be loaded.
+    store.append("pending_plays", deliveries.select("played_at", "track_id").distinct())
     store.replace_dates("staged_plays", merged)
     counts = ingest.delivered_keys(deliveries).groupBy("batch_id").agg(F.count("*").alias("rows_processed"))
     return IngestResult(rows_processed=counts, rejected=rejected, touched_dates=dates)
 
 
 def ingest_top_track_pages(spark: SparkSession, store: Store, pages: DataFrame) -> DataFrame:
-    """Append the ranked rows of accepted runs not yet appended; returns rows per time range."""
+    """Append the ranked rows of accepted runs not yet appended; returns rows per run and time range.
+
+    A response that claims success but cannot be read stops the job before it writes anything.
+    """
+    quality.require_empty(unreadable(pages), "unreadable responses")
+    return _append_snapshots(spark, store, "top_track_snapshots", top_lists.snapshot_rows(pages))
+
+
+def ingest_top_artist_pages(spark: SparkSession, store: Store, pages: DataFrame) -> DataFrame:
+    """The same for top-artist responses; a run with an unreadable response is rejected like one with a failed one."""
+    return _append_snapshots(spark, store, "top_artist_snapshots", top_lists.artist_snapshot_rows(pages))
+
+
+def _append_snapshots(spark: SparkSession, store: Store, table: str, rows: DataFrame) -> DataFrame:
     checkpoint_dir(spark)
-    rows = top_lists.snapshot_rows(pages)
-    new = top_lists.new_snapshot_rows(store.read("top_track_snapshots"), rows).checkpoint()
-    store.append("top_track_snapshots", new)
+    new = top_lists.new_snapshot_rows(store.read(table), rows).checkpoint()
+    store.append(table, new)
     return new.groupBy("batch_id", "time_range").agg(F.count("*").alias("rows"))
 
 
 def load_warehouse(spark: SparkSession, store: Store, run_ts: str | Column) -> DataFrame:
-    """Rebuild dimensions and bridge from all staging, insert new plays, then report table sizes.
+    """Bring the warehouse up to date with staging, then report table sizes.
 
-    Every check runs before the first write: malformed payloads, duplicate keys, required columns
-    and foreign keys. Tables are written parents first (album, artist, track, bridge, fact), so the
-    foreign keys hold after each step.
+    Only plays staged since the last load are read (see `encore.plans.increment`), or all of staging if it was
+    seeded since, or is kept by someone else. Every check runs before the first write: malformed payloads,
+    duplicate keys, required columns and foreign keys. Tables are written parents first (album, artist, track, bridge,
+    fact), so the foreign keys hold after each step. What changed is added to `load_changes` before that, except by
+    the first load of all. Running a load again changes nothing.
     """
     checkpoint_dir(spark)
-    raw = store.read("staged_plays", with_state=True)
-    staged = ingest.parsed_staging(raw)
-    if "_p" not in raw.columns:
-        # Staging written elsewhere carries no parse: parse once and cut the lineage there.
-        staged = staged.checkpoint()
+    ts = (F.lit(run_ts) if isinstance(run_ts, str) else run_ts).cast("timestamp")
+    pending = store.read("pending_plays").distinct().checkpoint()
+    first = not store.exists("fact_play")
+    whole = first or "staged_plays" in store.inputs or not pending.where("track_id is null").isEmpty()
+    everything = store.read("staged_plays", with_state=True)
+    raw = everything
+    if not whole:
+        dates = touched_dates(pending)
+        raw = in_dates(everything, dates).join(pending, ["played_at", "track_id"], "left_semi")
+    # Read by every branch below: parsed or picked out once.
+    staged = ingest.parsed_staging(raw).select("played_at", "track_id", "_p", "_reason").checkpoint()
     quality.require_empty(
         staged.where(F.col("_reason").isNotNull()).select("played_at", "track_id", F.col("_reason").alias("reason")),
         "malformed staged payloads",
     )
-    plays = warehouse.plays_from_parsed(staged.select("payload_json", F.col("_p").alias("p")))
-    existing = warehouse_of_store(store)
-    # The rebuilt tables (one row per track, album, artist or pair) are materialised once, so the
-    # checks and the writes below read them instead of recomputing each aggregation.
-    rebuilt = warehouse.build_warehouse_from_plays(plays, run_ts)
-    built = warehouse.Warehouse(
-        dim_album=rebuilt.dim_album.checkpoint(),
-        dim_artist=rebuilt.dim_artist.checkpoint(),
-        dim_track=rebuilt.dim_track.checkpoint(),
-        bridge_track_artist=rebuilt.bridge_track_artist.checkpoint(),
-        fact_play=rebuilt.fact_play,
-    )
-    # Dimensions and bridge are upserts that never delete: rows rebuilt from staging replace theirs,
-    # rows no longer produced by any staged payload stay as they were.
-    w = warehouse.Warehouse(
-        dim_album=replace_by_key(existing.dim_album, built.dim_album, ["album_id"]),
-        dim_artist=replace_by_key(existing.dim_artist, built.dim_artist, ["artist_id"]),
-        dim_track=replace_by_key(existing.dim_track, built.dim_track, ["track_id"]),
-        bridge_track_artist=replace_by_key(
-            existing.bridge_track_artist, built.bridge_track_artist, ["track_id", "artist_id"]
-        ),
-        fact_play=warehouse.new_fact_plays(existing.fact_play, plays, run_ts).checkpoint(),
-    )
-    # Fact rows never change once inserted and were checked then, so only this load's new rows are
-    # checked; the check grows with the day's plays, not with the history.
-    quality.check_warehouse(w)
-    for name in ("dim_album", "dim_artist", "dim_track", "bridge_track_artist"):
-        if store.exists(name):
-            store.publish(name, getattr(w, name))
-        else:
-            # First load: nothing to keep, so the rebuilt table is written directly.
-            store.overwrite(name, getattr(built, name))
-    store.append("fact_play", w.fact_play)
+    plays = _plays(staged)
+    found = warehouse.build_warehouse_from_plays(plays, run_ts, increment.ORDER)
+
+    def merged(table: str) -> DataFrame:
+        def rebuild(keys: DataFrame) -> DataFrame:
+            built = warehouse.build_warehouse_from_plays(_plays(ingest.parsed_staging(everything)), run_ts, increment.ORDER)
+            return getattr(built, table).join(keys, keys.columns, "left_semi")
+
+        existing = store.read(table, with_state=True)
+        fresh = getattr(found, table)
+        if increment.ORDER not in existing.columns:
+            existing = existing.withColumn(increment.ORDER, F.lit(None).cast(fresh.schema[increment.ORDER].dataType))
+        return increment.merge(table, existing, fresh, None if whole else pending, rebuild).checkpoint()
+
+    rows = {table: merged(table) for table in increment.MAINTAINED}
+    updated = {table: increment.as_table(table, rows[table], ts) for table in increment.MAINTAINED}
+    fact = store.read("fact_play", with_state=True)
+    new_plays = warehouse.new_fact_plays(fact if whole else in_dates(fact, dates), plays, run_ts).checkpoint()
+    # Fact rows never change once inserted and were checked then, so only this load's new rows are checked.
+    quality.check_warehouse(warehouse.Warehouse(**{t: df.drop(increment.ORDER) for t, df in updated.items()}, fact_play=new_plays))
+    if not first:
+        changed = increment.as_changes("fact_play", new_plays, F.lit("insert"), ts)
+        for table in increment.MAINTAINED:
+            changed = changed.unionByName(increment.changes(table, rows[table], ts))
+        _add_changes(store, changed)
+    for table, df in updated.items():
+        store.publish(table, df)
+    store.append("fact_play", new_plays)
+    if "staged_plays" not in store.inputs:
+        store.overwrite("pending_plays", schemas.empty_table(spark, "pending_plays"))
     return table_sizes(store)
 
 
+def _plays(staged: DataFrame) -> DataFrame:
+    return warehouse.plays_from_parsed(staged.select(F.lit(None).cast("string").alias("payload_json"), F.col("_p").alias("p")))
+
+
+def _add_changes(store: Store, changed: DataFrame) -> None:
+    """Add changes that an interrupted run of the same load did not already note."""
+    known = store.read("load_changes")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in known.columns if c != "change"]
+    condition = same[0]
+    for column in same[1:]:
+        condition &= column
+    store.append("load_changes", changed.alias("new").join(known.alias("known"), condition, "left_anti").checkpoint())
+
+
 def table_sizes(store: Store) -> DataFrame:
     """Row count of each published warehouse table."""
     out = None
@@ -120,6 +158,37 @@ def warehouse_of_store(store: Store) -> warehouse.Warehouse:
     return warehouse.Warehouse(*(store.read(n) for n in ("dim_album", "dim_artist", "dim_track", "bridge_track_artist", "fact_play")))
 
 
+def recover_rejected_plays(spark: SparkSession, store: Store, pages: DataFrame) -> DataFrame:
+    """Stage the sound plays that only rejected batches delivered, and set the failing items aside; returns what was added.
+
+    Run it after the accepted batches are staged: a key that is staged already never changes. Failing items go to
+    `quarantined_items` with their reasons. A rerun adds nothing to either table.
+    """
+    checkpoint_dir(spark)
+    checked = ingest.checked_items(ingest.play_items(pages, distinct=False)).checkpoint()
+    rejected = ingest.rejected_batch_ids(pages, checked).checkpoint()
+    failing = ingest.failing_items(checked)
+    store.append("quarantined_items", absent_rows(store.read("quarantined_items"), failing, ingest.ITEM_KEY).checkpoint())
+    candidates = ingest.recoverable_plays(checked, rejected)
+    dates = touched_dates(candidates).checkpoint()
+    existing = ingest.parsed_staging(staging_in_dates(store, dates))
+    new = absent_rows(existing, candidates, ingest.PLAY_KEY).checkpoint()
+    store.append("pending_plays", new.select("played_at", "track_id").distinct())
+    store.replace_dates("staged_plays", ingest.merge_staged_plays(existing, new, keep_state=True))
+    return ingest.merge_staged_plays(schemas.empty_table(spark, "staged_plays"), new)
+
+
+def publish_dashboard(store: Store, w: warehouse.Warehouse, states: DataFrame) -> DataFrame:
+    """Write the totals that the dashboard reads, and return them as written."""
+    store.publish("dashboard_totals", dashboard.totals(w, states))
+    return store.read("dashboard_totals")
+
+
+def fetch_days(pages: DataFrame) -> list[str]:
+    """The UTC days on which pages were fetched, in order: one per daily run."""
+    return sorted(r["day"].isoformat() for r in pages.select(utc_date("fetched_at").alias("day")).distinct().collect())
+
+
 def run_day(
     spark: SparkSession, store: Store, play_pages: DataFrame, top_pages: DataFrame, day: str
 ) -> bool:

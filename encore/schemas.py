@@ -34,7 +34,7 @@ TRACK = (
     f"disc_number: int, is_local: boolean, album: {ALBUM}, artists: array<{ARTIST}>>"
 )
 PLAY_ITEM = f"struct<played_at: string, track: {TRACK}, context: struct<type: string, uri: string>>"
-TOP_TRACK_ITEM = "struct<id: string>"
+TOP_ITEM = "struct<id: string>"
 
 STAGED_PLAYS = T.StructType(
     [
@@ -47,6 +47,12 @@ STAGED_PLAYS = T.StructType(
         T.StructField("payload_json", T.StringType()),
     ]
 )
+PLAY_STATES = "played_at timestamp, track_id string, state string"
+REGIONAL_CHARTS = (
+    "place_id string, place_name string, state string, chart_date date, rank int, track_id string, track_name string, "
+    "artist_ids array<string>, artist_names array<string>, plays bigint"
+)
+
 STAGED_PLAYS_KEY = ("played_at", "track_id")
 
 TOP_TRACK_SNAPSHOTS = T.StructType(
@@ -145,6 +151,52 @@ TABLES: dict[str, tuple[T.StructType, tuple[str, ...], tuple[str, ...]]] = {
     "fact_play": (FACT_PLAY, ("played_at", "track_id"), ("played_at", "track_id", "ingested_at")),
 }
 
+# Which rows each load added or changed: the changed row's key, null where its table has no such key column.
+LOAD_CHANGES = T.StructType(
+    [
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("change", T.StringType()),
+        T.StructField("track_id", T.StringType()),
+        T.StructField("artist_id", T.StringType()),
+        T.StructField("album_id", T.StringType()),
+        T.StructField("played_at", T.TimestampType()),
+    ]
+)
+
+# Plays staged since the last load. A row of nulls stands for the whole staging table.
+PENDING_PLAYS = T.StructType([T.StructField("played_at", T.TimestampType()), T.StructField("track_id", T.StringType())])
+
+# Items of rejected batches that would break staging or a load.
+QUARANTINED_ITEMS = T.StructType(
+    [
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("page_no", T.IntegerType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("item", T.StringType()),
+    ]
+)
+
+# Listening totals at every level of detail; the first three columns tell which dimensions a row keeps.
+DASHBOARD_TOTALS = T.StructType(
+    [
+        *(T.StructField(c, T.BooleanType()) for c in ("by_month", "by_state", "by_context")),
+        T.StructField("month", T.DateType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("context_type", T.StringType()),
+        *(T.StructField(c, T.LongType()) for c in ("total_plays", "tracks", "artists", "listened_ms")),
+    ]
+)
+
+# Tables that jobs keep beside the model.
+JOB_TABLES = {
+    "load_changes": LOAD_CHANGES,
+    "pending_plays": PENDING_PLAYS,
+    "quarantined_items": QUARANTINED_ITEMS,
+    "dashboard_totals": DASHBOARD_TOTALS,
+}
+
 # Foreign keys of the warehouse: (child, column, parent, parent column).
 FOREIGN_KEYS = (
     ("fact_play", "track_id", "dim_track", "track_id"),
@@ -158,7 +210,11 @@ WAREHOUSE_TABLES = ("dim_album", "dim_artist", "dim_track", "bridge_track_artist
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A table that was never written reads as an empty DataFrame of its schema."""
-    return spark.createDataFrame([], TABLES[name][0])
+    return spark.createDataFrame([], table_schema(name))
+
+
+def table_schema(name: str) -> T.StructType:
+    return JOB_TABLES[name] if name in JOB_TABLES else TABLES[name][0]
 
 
 def table_schemas(spark: SparkSession) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas
@@ -40,10 +40,24 @@ def top_track_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_pages(spark, table_path(root, "top_track_pages"))
 
 
+def top_artist_pages(spark: SparkSession, root: str) -> DataFrame:
+    return read_pages(spark, table_path(root, "top_artist_pages"))
+
+
 def staged_plays(spark: SparkSession, root: str) -> DataFrame:
     return read_staged_plays(spark, table_path(root, "staged_plays"))
 
 
+def play_states(spark: SparkSession, root: str) -> DataFrame:
+    """Where the listener was at each play."""
+    return spark.read.schema(schemas.PLAY_STATES).parquet(table_path(root, "play_states"))
+
+
+def regional_charts(spark: SparkSession, root: str) -> DataFrame:
+    """Daily track charts of towns."""
+    return spark.read.schema(schemas.REGIONAL_CHARTS).parquet(table_path(root, "regional_charts"))
+
+
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """Landed responses with exact copies removed.
 
@@ -57,3 +71,29 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 def ok_pages(pages: DataFrame) -> DataFrame:
     """Distinct responses whose final HTTP status was 200."""
     return distinct_pages(pages.where(F.col("status_code") == 200))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one complete JSON object, with nothing but white space around it.
+
+    Spark's JSON functions stop reading where the first value ends. Put into a list and into an object, a text
+    with anything after that value makes one of the two invalid or longer.
+    """
+    strict = {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false"}
+    listed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    nested = F.size(F.json_object_keys(F.concat(F.lit('{"body":'), text, F.lit("}"))))
+    broken = F.from_json(text, "struct<broken: string>", strict)["broken"]
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & (listed == 1) & (nested == 1) & broken.isNull(), F.lit(False))
+
+
+def unreadable(pages: DataFrame) -> DataFrame:
+    """Distinct responses with status 200 whose body is neither empty nor a JSON object; without the body."""
+    body = F.coalesce("data", F.lit(""))
+    bad = pages.where((F.col("status_code") == 200) & (body != "") & ~is_json_object(body))
+    return bad.select("batch_id", "page_no", "time_range", "fetched_at").distinct()
+
+
+def unreadable_pages(play: DataFrame, top: DataFrame, top_artist: DataFrame) -> DataFrame:
+    """`unreadable` over all landed responses, with the `source` of each."""
+    parts = [unreadable(df).select(F.lit(name).alias("source"), "*") for name, df in (("play", play), ("top", top), ("top_artist", top_artist))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

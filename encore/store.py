@@ -2,22 +2,24 @@
 
 Plain Parquet has no MERGE and no multi-table transaction, so writes follow three rules:
 
-* Dimensions and the bridge are small (one row per track, album, artist or pair). They are upserted
-  from a rebuild over staging and published whole (`publish`): written to a scratch folder first,
-  because the new version reads the old one, then copied over it.
+* Dimensions and the bridge are small (one row per track, album, artist or pair). They are published
+  whole (`publish`): the new version reads the old one, so it is written beside it first, then copied over it.
 * The fact and the snapshot history only gain rows: new rows are found with an anti-join and
   appended. Rerunning finds nothing new.
-* Staging is rewritten only in the UTC play dates a run touches. Spark cannot overwrite data the same
-  plan reads, so the merged dates are first written to a scratch folder made for this run, then
-  swapped in with dynamic partition overwrite, and the scratch folder is removed.
+* Staging is rewritten only in the UTC play dates a run touches: the merged dates are written beside the
+  table, then swapped in with dynamic partition overwrite.
 
-A crash between table writes is repaired by rerunning: every step is idempotent.
+New versions lie at a fixed place, `<root>/_next/<name>`. If a job dies while it copies one over its table, the
+next job that uses the table copies it again before anything else, so no row is lost. A crash between table
+writes is repaired by rerunning: every step is idempotent.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +29,40 @@ from encore.functions.time import utc_date
 from encore.plans.ingest import parsed_staging
 from encore.session import checkpoint_dir
 
+# Spark lists the folders of a partitioned table with one task each; a few for every core do the same sooner.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Small dates are written by many tasks side by side instead of one after another by few.
+_MERGE_SMALL = "spark.sql.adaptive.coalescePartitions.enabled"
+
 PARTITIONED = {"staged_plays": "play_date_utc", "fact_play": "play_date_utc"}
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, which scratch data uses (see `checkpoint_dir`)."""
-    return checkpoint_dir(spark)
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """A session setting for the length of a `with` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table that may have a folder for every date."""
+    with setting(spark, _LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism):
+        return spark.read.parquet(path)
+
+
+def write_by_date(df: DataFrame, part: str, path: str, mode: str) -> None:
+    """Write a table with a folder for every date; `overwrite` replaces only the dates that `df` has.
+
+    Rows are grouped by date first. A rebalance, unlike a plain repartition, splits a date that is too large for one
+    task, so each date gets few files and no task is oversized.
+    """
+    with setting(df.sparkSession, _MERGE_SMALL, "false"):
+        writer = df.hint("rebalance", part).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(part).parquet(path)
 
 
 class Store:
@@ -46,26 +76,30 @@ class Store:
         self.spark = spark
         self.root = root
         self.inputs = dict(inputs or {})
+        self._whole: set[str] = set()  # tables known to have no interrupted swap
 
     def path(self, name: str) -> str:
         return self.inputs.get(name) or os.path.join(self.root, name)
 
+    def _entries(self, folder: str) -> list[str]:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+
     def exists(self, name: str) -> bool:
         """Whether the table was written; what a killed first write leaves (`_temporary`) does not count."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name), "_SUCCESS")) or (
-            fs.exists(hpath) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(hpath))
-        )
+        self.recover(name)
+        return any(entry == "_SUCCESS" or not entry.startswith(("_", ".")) for entry in self._entries(self.path(name)))
 
     def read(self, name: str, with_state: bool = False) -> DataFrame:
         """A table, or an empty one of its schema if never written; hidden columns only on request."""
-        schema = schemas.TABLES[name][0]
-        if not self.exists(name):
+        self.recover(name)
+        path = self.path(name)
+        # A partitioned table without rows has no file that could tell its columns.
+        if name not in self.inputs and all(entry.startswith(("_", ".")) for entry in self._entries(path)):
             return schemas.empty_table(self.spark, name)
-        df = self.spark.read.parquet(self.path(name))
-        return df if with_state else df.select(*schema.fieldNames())
+        df = read_folder(self.spark, path)
+        return df if with_state else df.select(*schemas.table_schema(name).fieldNames())
 
     def _writable(self, name: str) -> str:
         if name in self.inputs:
@@ -78,76 +112,83 @@ class Store:
     def append(self, name: str, df: DataFrame) -> None:
         part = PARTITIONED.get(name)
         if part:
-            by_date(df.withColumn(part, utc_date("played_at")), part).write.mode("append").partitionBy(part).parquet(
-                self._writable(name)
-            )
+            write_by_date(df.withColumn(part, utc_date("played_at")), part, self._writable(name), "append")
         else:
             df.write.mode("append").parquet(self._writable(name))
 
     def publish(self, name: str, df: DataFrame) -> None:
-        """Overwrite a table with `df`, which may read that same table.
-
-        `df` is written to a scratch folder made for this call, then copied over the table, and the
-        scratch folder is removed. For tables of catalogue size (dimensions, bridge).
-        """
-        scratch = os.path.join(shared_dir(self.spark), f"encore-{name}-{uuid.uuid4().hex}")
-        df.write.mode("overwrite").parquet(scratch)
-        self.spark.read.schema(df.schema).parquet(scratch).write.mode("overwrite").parquet(self._writable(name))
-        self._remove(scratch)
+        """Overwrite a table with `df`, which may read that same table. For tables of catalogue size."""
+        df.write.mode("overwrite").parquet(self._next(name))
+        self._swap(name)
 
     def replace_dates(self, name: str, merged: DataFrame) -> None:
         """Replace the play-date partitions present in `merged` (which may read this table)."""
         part = PARTITIONED[name]
-        scratch = os.path.join(shared_dir(self.spark), f"encore-{name}-{uuid.uuid4().hex}")
-        by_date(merged, part).write.mode("overwrite").partitionBy(part).parquet(scratch)
-        # Read back with the known schema: a run that touched no date leaves the folder empty.
-        staged = self.spark.read.schema(merged.schema).parquet(scratch)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part)
-            .parquet(self._writable(name))
-        )
-        self._remove(scratch)
-
-    def _remove(self, path: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
-def by_date(df: DataFrame, part: str) -> DataFrame:
-    """Group rows by their date partition before a partitioned write.
-
-    A rebalance, unlike a plain repartition, lets adaptive execution coalesce small dates into one
-    task and split a date that is too large, so each date gets few files and no task is oversized.
-    """
-    return df.hint("rebalance", part)
+        merged.write.mode("overwrite").parquet(self._next(name))
+        self._swap(name)
+
+    def _next(self, name: str) -> str:
+        self._writable(name)
+        self.recover(name)
+        return os.path.join(self.root, "_next", name)
+
+    def recover(self, name: str) -> None:
+        """Finish a swap that an earlier job began and did not end."""
+        if name not in self._whole and name not in self.inputs:
+            self._whole.add(name)
+            entries = self._entries(os.path.join(self.root, "_next", name))
+            if "_SUCCESS" in entries and "_swapped" not in entries:
+                self._swap(name)
+
+    def _swap(self, name: str) -> None:
+        """Copy the complete new version over the table, or over its dates, and mark it as done."""
+        copy, part = os.path.join(self.root, "_next", name), PARTITIONED.get(name)
+        if any(not entry.startswith(("_", ".")) for entry in self._entries(copy)):
+            new = self.spark.read.parquet(copy)
+            if part:
+                write_by_date(new, part, self.path(name), "overwrite")
+            else:
+                new.write.mode("overwrite").parquet(self.path(name))
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(copy, "_swapped")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(path).close()
+
+
+@contextmanager
+def temporary_store(spark: SparkSession, inputs: dict[str, str] | None = None) -> Iterator[Store]:
+    """A new store in the cluster's shared folder, removed at the end: save what is to be kept with `checkpoint()`."""
+    root = f"{checkpoint_dir(spark)}/encore-{uuid.uuid4().hex}"
+    try:
+        yield Store(spark, root, inputs)
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def initialise_staging(store: Store, staged: DataFrame) -> None:
     """Seed the staging table from an existing one (e.g. earlier runs' output).
 
-    Each payload is parsed here, once, and the typed parse is stored beside it for later loads.
+    Each payload is parsed here, once, and the typed parse is stored beside it for later loads. The next load
+    reads the whole table.
     """
     seeded = parsed_staging(staged).withColumn("play_date_utc", utc_date("played_at"))
-    by_date(seeded, "play_date_utc").write.mode("overwrite").partitionBy("play_date_utc").parquet(
-        store.path("staged_plays")
-    )
+    store.overwrite("pending_plays", store.spark.createDataFrame([(None, None)], schemas.PENDING_PLAYS))
+    write_by_date(seeded, "play_date_utc", store.path("staged_plays"), "overwrite")
 
 
 def touched_dates(deliveries: DataFrame) -> DataFrame:
     return deliveries.select(utc_date("played_at").alias("play_date_utc")).distinct()
 
 
-def staging_in_dates(store: Store, dates: DataFrame) -> DataFrame:
-    """Staged rows (with merge state) in the given play dates; prunes to those partitions.
+def in_dates(df: DataFrame, dates: DataFrame) -> DataFrame:
+    """Rows of a table with a play date (or a `played_at`) in the given dates; prunes to those partitions.
 
-    `dates` holds the distinct play dates of one run's deliveries, at most one row per calendar day
-    of the history, so broadcasting it is bounded; the semi-join on the partition column lets Spark
-    prune the scan to those dates.
+    `dates` has at most one row per calendar day of the history, so broadcasting it is bounded.
     """
-    existing = store.read("staged_plays", with_state=True)
-    if "play_date_utc" not in existing.columns:
-        existing = existing.withColumn("play_date_utc", utc_date("played_at"))
-    return existing.join(F.broadcast(dates), "play_date_utc", "left_semi").drop("play_date_utc")
+    if "play_date_utc" not in df.columns:
+        df = df.withColumn("play_date_utc", utc_date("played_at"))
+    return df.join(F.broadcast(dates), "play_date_utc", "left_semi").drop("play_date_utc")
+
+
+def staging_in_dates(store: Store, dates: DataFrame) -> DataFrame:
+    """Staged rows (with merge state) in the play dates of one run's deliveries."""
+    return in_dates(store.read("staged_plays", with_state=True), dates)

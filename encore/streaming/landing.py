@@ -10,9 +10,6 @@ is order-independent, the fact and the snapshots only gain absent keys).
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,9 +148,3 @@ def read_top_tracks(spark: SparkSession, store: Store, n: int = 20) -> DataFrame
 def ingest_top_tracks_stream(spark: SparkSession, stream: DataFrame, store: Store, checkpoint: str) -> None:
     """Append every accepted top-track run of a stream exactly once."""
     _run(stream, checkpoint, lambda df, _epoch: None if df.isEmpty() else ingest_top_track_pages(spark, store, df))
-
-
-def scratch_store(spark: SparkSession, shared: str, name: str) -> tuple[Store, str]:
-    """A fresh store and stream checkpoint under the shared folder."""
-    root = os.path.join(shared, f"encore-{name}-{uuid.uuid4().hex}")
-    return Store(spark, os.path.join(root, "tables")), os.path.join(root, "checkpoint")

@@ -240,37 +240,113 @@ def utc_day(us: int) -> int:
     return us // 86_400_000_000
 
 
-def daily_fact(folder: str) -> dict[tuple, tuple]:
-    """Run every landed day in order: ingest plays and top tracks, load only if both accepted."""
-    staging = initial_staging(folder)
-    fact = payload_fact(folder)
-    rej = rejected(folder)
-    plays = distinct(load(folder, "play_pages"))
-    tops = load(folder, "top_track_pages")
-    dels = deliveries(folder)
+def landed_days(folder: str):
+    """Stage every landed day in order; yields the day, staging after it, and the load time if it loads."""
+    staging, rej, dels = initial_staging(folder), rejected(folder), deliveries(folder)
     play_batches: dict[int, dict[str, int]] = {}
-    for p in plays:
+    for p in distinct(load(folder, "play_pages")):
         play_batches.setdefault(utc_day(p["fetched_at"]), {})[p["batch_id"]] = p["fetched_at"]
     top_runs: dict[int, dict[str, bool]] = {}
-    for t in tops:
+    for t in load(folder, "top_track_pages"):
         runs = top_runs.setdefault(utc_day(t["fetched_at"]), {})
         runs[t["batch_id"]] = runs.get(t["batch_id"], True) and t["status_code"] == 200
     for day in sorted(set(play_batches) | set(top_runs)):
-        batches = play_batches.get(day, {})
+        batches, runs = play_batches.get(day, {}), top_runs.get(day, {})
         for b in sorted(batches, key=lambda b: (batches[b], b)):
             if b not in rej:
                 apply(staging, [r for r in dels if r["batch_id"] == b])
-        plays_ok = bool(batches) and all(b not in rej for b in batches)
-        runs = top_runs.get(day, {})
-        tops_ok = bool(runs) and all(runs.values())
-        if plays_ok and tops_ok:
-            t = max(batches.values())
+        both = bool(batches) and all(b not in rej for b in batches) and bool(runs) and all(runs.values())
+        yield day, staging, max(batches.values()) if both else None
+
+
+def daily_fact(folder: str) -> dict[tuple, tuple]:
+    """Run every landed day in order: ingest plays and top tracks, load only if both accepted."""
+    fact = payload_fact(folder)
+    for _, staging, loaded_at in landed_days(folder):
+        if loaded_at:
             for k, v in staging.items():
                 if k not in fact:
-                    fact[k] = (v["context_type"], v["context_uri"], t)
+                    fact[k] = (v["context_type"], v["context_uri"], loaded_at)
     return fact
 
 
+def warehouse_rows(staging: dict[tuple, dict]) -> dict[tuple, tuple]:
+    """All rows that staging gives, keyed (table, track, artist, album, played_at), with their attributes; later plays win."""
+    rows: dict[tuple, tuple] = {}
+    for (played_at, track_id), staged in sorted(staging.items()):
+        t = staged["payload"]["track"]
+        album = t.get("album") if isinstance(t.get("album"), dict) else {}
+        rows["dim_track", track_id, None, None, None] = (
+            t.get("name"), album.get("id"), *(t.get(c) for c in ("duration_ms", "explicit", "track_number", "disc_number", "is_local")))
+        if album.get("id"):
+            day = album.get("release_date") if album.get("release_date_precision") == "day" else None
+            rows["dim_album", None, None, album["id"], None] = (album.get("name"), day, album.get("release_date_precision"))
+        for position, artist in enumerate(t.get("artists") or []):
+            if artist and artist.get("id"):
+                rows["dim_artist", None, artist["id"], None, None] = (artist.get("name"),)
+                rows["bridge_track_artist", track_id, artist["id"], None, None] = (position,)
+    return rows
+
+
+def load_changes(folder: str) -> list[tuple]:
+    """Every row that a daily load adds or changes: day, table, kind, key."""
+    known = warehouse_rows(initial_staging(folder))
+    fact = set(payload_fact(folder))
+    out = []
+    for day, staging, loaded_at in landed_days(folder):
+        if loaded_at:
+            for key, value in warehouse_rows(staging).items():
+                if known.get(key) != value:
+                    out.append((day, key[0], "update" if key in known else "insert", *key[1:]))
+                known[key] = value
+            for played_at, track_id in set(staging) - fact:
+                out.append((day, "fact_play", "insert", track_id, None, None, played_at))
+            fact |= set(staging)
+    return out
+
+
+def is_object(text: str) -> bool:
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+def unreadable(folder: str) -> set[tuple]:
+    return {
+        (source, p["batch_id"], p["page_no"], p["time_range"], p["fetched_at"])
+        for source, table in (("play", "play_pages"), ("top", "top_track_pages"), ("top_artist", "top_artist_pages"))
+        for p in load(folder, table)
+        if p["status_code"] == 200 and p["data"] and not is_object(p["data"])
+    }
+
+
+def artist_rows(folder: str) -> list[tuple]:
+    """Ranked rows of accepted top-artist runs, with each item."""
+    pages = load(folder, "top_artist_pages")
+    bad = {p["batch_id"] for p in pages if p["status_code"] != 200 or (p["data"] and not is_object(p["data"]))}
+    return [
+        (p["batch_id"], p["fetched_at"], p["time_range"], rank, item["id"], item)
+        for p in distinct(pages)
+        if p["batch_id"] not in bad and p["data"]
+        for rank, item in enumerate(items_of(p["data"]), 1)
+        if item and item.get("id")
+    ]
+
+
+def recovered(folder: str) -> dict[tuple, dict]:
+    """Sound items of rejected batches whose keys staging lacks after the ingest."""
+    rej, staged, out = rejected(folder), staging_after_ingest(folder), {}
+    found = [r for r in play_items(folder) if r["batch_id"] in rej and usable(r["item"]) and reason(r["item"]) is None]
+    for r in sorted(found, key=lambda r: (r["fetched_at"], r["batch_id"], r["page_no"], r["position"])):
+        item, context = r["item"], r["item"].get("context") or {}
+        key = (parse_instant(item["played_at"]), item["track"]["id"])
+        if key not in staged:
+            first = out.get(key, {"batch_id": r["batch_id"], "ingested_at": r["fetched_at"]})
+            out[key] = {**first, "context_type": context.get("type"), "context_uri": context.get("uri"), "payload": item}
+    return out
+
+
 def top_rows(folder: str) -> list[tuple]:
     pages = load(folder, "top_track_pages")
     bad = {p["batch_id"] for p in pages if p["status_code"] != 200}

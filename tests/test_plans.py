@@ -9,7 +9,11 @@ import pytest
 
 from encore import jobs
 
-WRITING = {"load_warehouse", "ingest_stream", "stream_plays_per_day", "stream_top_tracks", "ingest_top_tracks_stream"}
+# Jobs that return a saved table. `staging_after_ingest` and `fact_after_daily_runs` are the plans behind two of them.
+WRITING = {
+    "load_warehouse", "ingest_stream", "stream_plays_per_day", "stream_top_tracks", "ingest_top_tracks_stream", "ingest_recently_played",
+    "ingest_top_tracks", "top_artist_snapshots", "recover_rejected_plays", "daily_run", "load_changes", "dashboard_totals",
+}
 REPORTS = sorted(
     name
     for name, fn in inspect.getmembers(jobs, inspect.isfunction)
