@@ -132,7 +132,7 @@ def test_regional_trends_compare_whole_lists(spark, folder, warehouse):
             a, b = top(own[month]), top(scored)
             shared = {t: max(a.index(t), b.index(t)) for t in set(a) & set(b)}
             best = min(shared, key=lambda t: (shared[t], t), default=None)
-            want.append((month, state, round(sum(weights[r] for r in shared.values()), 9), len(shared), best))
+            want.append((month, state, round(sum((weights[r] for r in shared.values()), 0.0), 9), len(shared), best))
     assert same_rows(spark_rows(jobs.regional_trend_comparison(spark, folder)), want)
 
 
