@@ -53,8 +53,8 @@ def regional_trends(w: Warehouse, charts: DataFrame, depth: int = 20, persistenc
     order = [F.desc("score"), F.asc("track_id")]
     own = top_per_group(own, ["month"], order, depth, "own_rank").drop("score")
     regional = top_per_group(regional, ["month", "state"], order, depth, "state_rank").drop("score")
-    worse = F.when(F.col("own_rank").isNotNull(), F.greatest("own_rank", "state_rank"))
-    gain = F.element_at(F.array(*map(F.lit, depth_weights(depth, persistence))), worse)
+    shared, worse = F.col("own_rank").isNotNull(), F.greatest("own_rank", "state_rank")
+    gain = F.when(shared, F.element_at(F.array(*map(F.lit, depth_weights(depth, persistence))), worse))
     months = own.select("month").distinct()
     return (
         regional.join(months, "month")
@@ -63,7 +63,7 @@ def regional_trends(w: Warehouse, charts: DataFrame, depth: int = 20, persistenc
         .agg(
             F.coalesce(F.sum(gain), F.lit(0.0)).alias("similarity"),
             F.count("own_rank").alias("shared_tracks"),
-            F.min_by("track_id", F.when(worse.isNotNull(), F.struct(worse, "track_id"))).alias("highest_shared_track_id"),
+            F.min_by("track_id", F.when(shared, F.struct(worse, "track_id"))).alias("highest_shared_track_id"),
         )
     )
 
