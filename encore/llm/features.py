@@ -27,22 +27,35 @@ def word_patterns(block: text.Block, bits: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(numbers).astype(np.int32), np.concatenate(rows)
 
 
-def repetition_patterns(block: text.Block, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Feature numbers of words and of runs of other signs, each with how often the text repeats it.
+_UPPER = (np.arange(256) >= 65) & (np.arange(256) <= 90)
+_LOWER = ((np.arange(256) >= 97) & (np.arange(256) <= 122)) | (np.arange(256) >= 128)
 
-    How often is rounded down to a power of two, so that a text of one word over and over differs from
-    a text that uses it once.
+
+def style_patterns(block: text.Block, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Feature numbers of words, runs of other signs, and runs of capital and small letters, each with how dense it is.
+
+    How dense is the number of the text's words for each time that it occurs, rounded down to a power of two; so a sign after
+    every word is one feature in a short text and in a long one. What occurs twice or more also counts without
+    its spelling, so that a text of one word over and over is like any other such text.
     """
-    numbers, rows = [], []
-    for is_word in (text.ALPHANUMERIC, ~text.ALPHANUMERIC & ~text.SPACES):
-        found = text.words(block, is_word)
-        owner = text.owners(found.bounds)
-        order = np.lexsort((found.hashes, owner))
-        h, owner = found.hashes[order], owner[order]
+    words = np.diff(text.words(block).bounds)
+    numbers, rows, shift = [], [], np.uint64(64 - bits)
+    for kind, signs in enumerate((text.ALPHANUMERIC, ~text.ALPHANUMERIC & ~text.SPACES, _UPPER, _LOWER)):
+        if signs is _UPPER or signs is _LOWER:  # these count by their length alone
+            starts, ends = text.word_ranges(block.data, block.offsets, signs)
+            h, owner = np.minimum(ends - starts, 3).astype(np.uint64), np.searchsorted(block.offsets, starts, "right") - 1
+        else:
+            found = text.words(block, signs)
+            h, owner = found.hashes, text.owners(found.bounds)
+        order = np.lexsort((h, owner))
+        h, owner = h[order], owner[order]
         first = np.flatnonzero(np.concatenate([[True], (h[1:] != h[:-1]) | (owner[1:] != owner[:-1])])[: len(h)])
-        often = np.log2(np.diff(np.append(first, len(h)))).astype(np.uint64)
-        numbers.append(text.mix(h[first] + often) >> np.uint64(64 - bits))
-        rows.append(owner[first])
+        often, owner = np.diff(np.append(first, len(h))), owner[first]
+        each = np.log2(np.maximum(1, words[owner] / often)).astype(np.uint64)
+        for spelled, kept in ((h[first], slice(None)), (np.zeros(len(first), np.uint64), often > 1)):
+            own = text.mix(spelled + np.uint64(kind)) + each
+            numbers.append(text.mix(own[kept]) >> shift)
+            rows.append(owner[kept])
     return np.concatenate(numbers).astype(np.int32), np.concatenate(rows)
 
 

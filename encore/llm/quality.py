@@ -67,16 +67,22 @@ def fit_ordinal(examples: list[np.ndarray], levels: np.ndarray, count: int, size
 
 def train(
     docs: DataFrame, ratings: DataFrame, rating: str = "rating", key: str = "doc_id", column: str = "text", *,
-    max_rows: int = 20_000, bits: int = 18, rate: float = 0.1, l2: float = 1e-4, epochs: int = 3,
+    max_rows: int = 20_000, bits: int = 18, common: float = 0.005, rate: float = 1.0, l2: float = 1e-4, epochs: int = 5,
 ) -> QualityModel:
-    """Fit on at most `max_rows` rated documents, chosen by a hash of their key; ratings are whole numbers."""
+    """Fit on at most `max_rows` rated documents, chosen by a hash of their key; ratings are whole numbers.
+
+    Features that less than the share `common` of these documents have are left out: they would learn single texts by heart.
+    The defaults did best in cross-validation.
+    """
     size = 1 << bits
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples, known = features.read_sample(batches, features.repetition_patterns, bits)
+        examples, known = features.read_sample(batches, features.style_patterns, bits)
         grades, levels = np.unique(known, return_inverse=True)
         weights, cuts = np.zeros(size), np.zeros(0)
         if len(grades) > 1:
+            held = np.bincount(np.concatenate(examples), minlength=size) >= common * len(examples)
+            examples = [found[held[found]] for found in examples]
             weights, cuts = fit_ordinal(examples, levels, len(grades), size, rate, l2, epochs)
         # Rows -1, -3, ... carry the grades, rows -2, -4, ... the thresholds above them.
         extra = {-1 - 2 * i: float(g) for i, g in enumerate(grades)} | {-2 - 2 * i: float(c) for i, c in enumerate(cuts)}
@@ -99,8 +105,9 @@ def rate(docs: DataFrame, model: QualityModel, at_least: int, key: str = "doc_id
         weights[known.numbers] = known.weights
         for block in text.blocks(batches):
             n = block.rows.num_rows
-            numbers, rows = features.repetition_patterns(block, known.bits)
-            found = np.unique(rows.astype(np.int64) << 32 | numbers)
+            numbers, rows = features.style_patterns(block, known.bits)
+            learned = weights[numbers] != 0
+            found = np.unique(rows[learned].astype(np.int64) << 32 | numbers[learned])
             count = np.bincount(found >> 32, minlength=n)
             scores = np.bincount(found >> 32, weights[found & 0xFFFFFFFF], minlength=n) / np.sqrt(np.maximum(count, 1))
             above = np.hstack([np.ones((n, 1)), 1 - sigmoid(known.thresholds[None, :] - scores[:, None])])

@@ -4,8 +4,8 @@ FTRL-proximal gives every coordinate its own learning rate and sets weights that
 exactly zero, so the model that is broadcast holds a small share of the feature space. It is fitted on
 a bounded sample of labelled texts in one task; scoring reads whole texts on all executors.
 
-Cases: null and empty texts score by the bias alone; without labelled rows every score is 0.5 times
-nothing learned, that is 0.0. Repeated rows get equal scores. A document with several different labels
+Cases: null and empty texts score by the bias alone; without labelled rows nothing is learned and
+every score is 0. Repeated rows get equal scores. A document with several different labels
 counts once with each. Columns other than the key and the text are ignored.
 """
 
