@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 
 from encore.llm import features, text
 
+LEAST_TEXTS = 20
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -71,7 +73,8 @@ def train(
 ) -> QualityModel:
     """Fit on at most `max_rows` rated documents, chosen by a hash of their key; ratings are whole numbers.
 
-    Features that less than the share `common` of these documents have are left out: they would learn single texts by heart.
+    Features that less than the share `common` of these documents have, or less than `LEAST_TEXTS` of them, are left out:
+    they would learn single texts by heart.
     The defaults did best in cross-validation.
     """
     size = 1 << bits
@@ -81,7 +84,7 @@ def train(
         grades, levels = np.unique(known, return_inverse=True)
         weights, cuts = np.zeros(size), np.zeros(0)
         if len(grades) > 1:
-            held = np.bincount(np.concatenate(examples), minlength=size) >= common * len(examples)
+            held = np.bincount(np.concatenate(examples), minlength=size) >= max(LEAST_TEXTS, common * len(examples))
             examples = [found[held[found]] for found in examples]
             weights, cuts = fit_ordinal(examples, levels, len(grades), size, rate, l2, epochs)
         # Rows -1, -3, ... carry the grades, rows -2, -4, ... the thresholds above them.
