@@ -32,8 +32,6 @@ from encore.llm.scratch import Scratch, use_checkpoints
 ANCHOR_BYTES = 32
 # Starts in a run, in the rounds after the first.
 RUNS = (32, 1)
-# Up to this many runs (some 20 MB), they reach their texts by a broadcast.
-BROADCAST_RUNS = 500_000
 _RUN = "bucket bigint, covered bigint, anchor int, low int, high int"
 
 
@@ -137,28 +135,28 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", colu
     texts = docs.select(F.col(key).alias("key"), F.xxhash64(column).alias("version"), F.coalesce(column, F.lit("")).alias("text"))
     schema = f"key {kind}, version bigint, {_RUN}"
 
-    def with_runs(runs: DataFrame, how: str) -> DataFrame:
+    def with_runs(texts: DataFrame, runs: DataFrame, how: str) -> DataFrame:
         """Texts with the list of their runs; the list is part of its document and no longer than it."""
-        runs = runs.checkpoint()
         listed = runs.groupBy("key", "version").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("runs"))
-        listed = listed.withColumnRenamed("key", "_key").withColumnRenamed("version", "_version")
-        listed = F.broadcast(listed) if runs.count() <= BROADCAST_RUNS else listed
+        listed = listed.withColumnRenamed("key", "_key").withColumnRenamed("version", "_version").hint("merge")
         same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("version") == F.col("_version"))
         return texts.join(listed, same, how).select("key", "version", "text", "runs")
 
     place = F.struct("key", "version", "anchor", "low", "high")
+    long = texts.where(F.octet_length("text") >= length)
     with Scratch(spark) as scratch:
-        repeated, runs = [], scratch.save(texts.mapInArrow(partial(anchored_runs, length=length), schema), "runs")
-        for size in (*RUNS, None):
+        repeated, runs = [], scratch.save(long.mapInArrow(partial(anchored_runs, length=length), schema), "runs-0")
+        for turn, size in enumerate((*RUNS, None)):
             kinds = runs.groupBy("bucket", "covered").agg(F.count("*").alias("rows"), F.min(place).alias("first"))
-            kinds = scratch.save(kinds, f"kinds-{size}")
+            kinds = scratch.save(kinds, f"kinds-{turn}")
             equal = runs.join(kinds.where("rows > 1").select("bucket", "covered"), ["bucket", "covered"])
-            repeated.append(equal.select("key", "version", "anchor", "low", "high"))
-            if size is None:
-                break
-            several = kinds.groupBy("bucket").count().where("count > 1").select("bucket")
-            cut = with_runs(kinds.join(several, "bucket").select("first.*"), "inner")
-            runs = scratch.save(cut.mapInArrow(partial(shorter_runs, length=length, size=size), schema), f"runs-{size}")
+            repeated.append(scratch.save(equal.select("key", "version", "anchor", "low", "high"), f"repeated-{turn}"))
+            scratch.drop(f"runs-{turn}")
+            if size is not None:
+                several = kinds.groupBy("bucket").count().where("count > 1").select("bucket")
+                cut = with_runs(long, kinds.join(several, "bucket").select("first.*"), "inner")
+                runs = scratch.save(cut.mapInArrow(partial(shorter_runs, length=length, size=size), schema), f"runs-{turn + 1}")
+            scratch.drop(f"kinds-{turn}")
         # Single starts side by side become one run again: their distance to their number among them is the same.
         single = repeated.pop().select("key", "version", "low", F.floor(F.col("low") / 64).alias("part")).distinct()
         number = F.row_number().over(Window.partitionBy("key", "version", "part").orderBy("low"))
@@ -168,7 +166,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", colu
         found = single.select("key", "version", F.col("low").alias("anchor"), "low", "high")
         for runs in repeated:
             found = found.unionByName(runs)
-        marked = with_runs(found, "left")
+        marked = with_runs(texts, found.checkpoint(), "left")
     return marked.mapInArrow(
         partial(without_repeats, length=length), f"key {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     ).withColumnRenamed("key", key)

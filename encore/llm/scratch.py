@@ -41,6 +41,10 @@ class Scratch:
         df.write.parquet(f"{self.root}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
 
+    def drop(self, name: str) -> None:
+        """Remove a saved table that nothing reads any more."""
+        remove(self.spark, f"{self.root}/{name}")
+
     def __enter__(self) -> Scratch:
         return self
 
