@@ -140,7 +140,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", colu
         listed = runs.groupBy("key", "version").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("runs"))
         listed = listed.withColumnRenamed("key", "_key").withColumnRenamed("version", "_version").hint("merge")
         same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("version") == F.col("_version"))
-        return texts.join(listed, same, how).select("key", "version", "text", "runs")
+        return texts.select("key", "version", "text").join(listed, same, how).drop("_key", "_version")
 
     place = F.struct("key", "version", "anchor", "low", "high")
     long = texts.where(F.octet_length("text") >= length)
@@ -154,8 +154,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", colu
             scratch.drop(f"runs-{turn}")
             if size is not None:
                 several = kinds.groupBy("bucket").count().where("count > 1").select("bucket")
-                cut = with_runs(long, kinds.join(several, "bucket").select("first.*"), "inner")
-                runs = scratch.save(cut.mapInArrow(partial(shorter_runs, length=length, size=size), schema), f"runs-{turn + 1}")
+                # The next round needs no other texts than these.
+                long = scratch.save(with_runs(long, kinds.join(several, "bucket").select("first.*"), "inner"), f"texts-{turn}")
+                runs = scratch.save(long.mapInArrow(partial(shorter_runs, length=length, size=size), schema), f"runs-{turn + 1}")
             scratch.drop(f"kinds-{turn}")
         # Single starts side by side become one run again: their distance to their number among them is the same.
         single = repeated.pop().select("key", "version", "low", F.floor(F.col("low") / 64).alias("part")).distinct()
