@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from encore import jobs, runs, schemas
 from encore.plans import quality
-from encore.store import Store, initialise_staging
+from encore.store import Store, initialise_staging, touched_dates
 from tests import brute
 from tests.compare import same_rows, spark_rows
 
@@ -68,6 +68,33 @@ def test_incremental_loads_equal_full_ones(spark, scratch):
     assert same_rows(spark_rows(stores["incremental"].read("load_changes")), changes[0])
 
 
+def test_runs_read_only_the_days_they_need(spark, scratch):
+    store = Store(spark, scratch)
+    pages = landed(spark, 1, [play(0, "t1", "A")]).unionByName(landed(spark, 2, [play(1, "t2", "B")]))
+    pages_of = runs.by_fetch_day(store, "play_pages", pages)
+    for number in (1, 2):
+        day = pages_of(f"2025-07-{number:02d}")
+        assert day.columns == pages.columns and [r.batch_id for r in day.collect()] == [f"batch-{number}"]
+        assert all(f"fetch_day=2025-07-{number:02d}" in name for name in day.inputFiles())
+    assert pages_of("2025-07-03").isEmpty()
+    plays = [(datetime(2025, 7, d, tzinfo=timezone.utc), f"t{d}", None, None, datetime(2025, 7, 9, tzinfo=timezone.utc)) for d in (1, 2, 3)]
+    fact = spark.createDataFrame(plays, schemas.FACT_PLAY)
+    store.append("fact_play", fact)
+    found = store.read_dates("fact_play", touched_dates(fact.where("track_id <> 't2'")))
+    assert {r.track_id for r in found.collect()} == {"t1", "t3"}
+    assert not any("2025-07-02" in name for name in found.inputFiles())
+
+
+def test_a_replayed_page_does_not_replace_a_later_delivery_in_a_seeded_table(spark, scratch):
+    store = Store(spark, scratch)
+    seed = [(f"b{d}", datetime(2025, 6, d), datetime(2025, 6, d), f"t{d}", None, None, json.dumps(play(0, f"t{d}", "A"))) for d in (1, 2)]
+    initialise_staging(store, spark.createDataFrame(seed, schemas.STAGED_PLAYS))
+    for number, name in ((2, "new"), (1, "old")):
+        runs.ingest_play_pages(spark, store, landed(spark, number, [play(0, "t9", name)]))
+    staged = store.read("staged_plays").where("track_id = 't9'").collect()
+    assert [json.loads(r.payload_json)["track"]["name"] for r in staged] == ["new"]
+
+
 def test_load_changes_equal_a_day_by_day_simulation(spark, folder):
     got = [(r[0], *r[1:]) for r in spark_rows(jobs.load_changes(spark, folder))]
     want = [(date(1970, 1, 1) + timedelta(days=r[0]), *r[1:]) for r in brute.load_changes(folder)]
