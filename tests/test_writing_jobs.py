@@ -95,6 +95,19 @@ def test_a_replayed_page_does_not_replace_a_later_delivery_in_a_seeded_table(spa
     assert [json.loads(r.payload_json)["track"]["name"] for r in staged] == ["new"]
 
 
+def test_a_load_of_one_play_starts_few_spark_jobs(spark, scratch):
+    """Most of a small load's time is the fixed cost of its jobs, and a history has a load for every day."""
+    store = Store(spark, scratch)
+    initialise_staging(store, schemas.empty_table(spark, "staged_plays"))
+    for number in (1, 2):
+        runs.ingest_play_pages(spark, store, landed(spark, number, [play(number, f"t{number}", "A", "x", ("p",))]))
+        spark.sparkContext.setJobGroup(f"{scratch}-{number}", "load")
+        runs.load_warehouse(spark, store, f"2025-07-{number:02d}T12:00:00Z")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs_started = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{scratch}-2"))
+    assert 0 < jobs_started <= 75
+
+
 def test_load_changes_equal_a_day_by_day_simulation(spark, folder):
     got = [(r[0], *r[1:]) for r in spark_rows(jobs.load_changes(spark, folder))]
     want = [(date(1970, 1, 1) + timedelta(days=r[0]), *r[1:]) for r in brute.load_changes(folder)]
